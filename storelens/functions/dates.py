@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NTZ_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _ntz_epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: Column | str) -> Column:
@@ -20,7 +21,7 @@ def _col(c: Column | str) -> Column:
 
 def epoch_ms_to_utc(ms: Column | str) -> Column:
     """UTC wall-clock time (``TIMESTAMP_NTZ``) of an epoch-millisecond instant."""
-    return F.timestamp_add("MILLISECOND", _col(ms), _NTZ_EPOCH)
+    return F.timestamp_add("MILLISECOND", _col(ms), _ntz_epoch())
 
 
 def epoch_ms_to_local(ms: Column | str, tz: str) -> Column:

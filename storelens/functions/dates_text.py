@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NTZ_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _ntz_epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 _DATE_TIME = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
     r"(?: ([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.([0-9]+))?)?$"
@@ -50,4 +51,4 @@ def date_text_to_epoch_ms(c: Column | str) -> Column:
         F.when(has_time, g(5).cast("int")).otherwise(F.lit(0)),
         F.coalesce(seconds.cast("decimal(16,6)"), F.lit(0).cast("decimal(16,6)")),
     )
-    return F.when(matches, F.timestamp_diff("MILLISECOND", _NTZ_EPOCH, ts))
+    return F.when(matches, F.timestamp_diff("MILLISECOND", _ntz_epoch(), ts))

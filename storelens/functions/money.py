@@ -29,3 +29,13 @@ def round_money(c: Column | str) -> Column:
     """Round an exact decimal half-up to two places."""
     c = F.col(c) if isinstance(c, str) else c
     return F.round(c, 2)
+
+
+def half_up_mean(c: Column | str) -> Column:
+    """Aggregate: the mean of an exact decimal column rounded half-up to two places.
+
+    ``sum / count`` keeps 12 decimal places before the final rounding (``avg`` keeps only 6,
+    which could round a mean just below a half-cent up).
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    return F.round(F.sum(c) / F.count(c).cast("decimal(20,0)"), 2)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storelens.functions.money import half_up_mean
 from storelens.sources.products_text import PRODUCT_COLUMNS
 
 
@@ -32,7 +33,7 @@ def category_price_stats(products: DataFrame, limit: float = 100) -> DataFrame:
         .agg(
             F.max("productPrice").alias("max_price"),
             F.countDistinct("productID").alias("tot_products"),
-            F.round(F.avg("price_exact"), 2).cast("double").alias("avg_price"),
+            half_up_mean("price_exact").cast("double").alias("avg_price"),
             F.min("productPrice").alias("min_price"),
         )
         .orderBy("productCatID")
@@ -43,7 +44,7 @@ CATEGORY_PRICE_STATS_QUERY = """
 SELECT productCatID,
        max(productPrice) AS maximum_price,
        count(DISTINCT productID) AS total_products,
-       CAST(round(avg(price_exact), 2) AS DECIMAL(10,2)) AS average_price,
+       CAST(round(sum(price_exact) / count(*), 2) AS DECIMAL(10,2)) AS average_price,
        min(productPrice) AS minimum_price
 FROM {products}
 WHERE price_exact < :limit

@@ -32,7 +32,10 @@ ITEM_COLUMNS = [
     "order_item_subtotal",
     "order_item_product_price",
 ]
-ZERO = F.lit(0).cast(MONEY)
+
+
+def _zero() -> Column:
+    return F.lit(0).cast(MONEY)
 
 
 def _sum_money(c: Column | str) -> Column:
@@ -170,7 +173,7 @@ def customer_order_summary(orders: DataFrame, items: DataFrame) -> DataFrame:
         F.min(day).alias("first_order_date"),
         F.max(day).alias("last_order_date"),
         F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("items"),
-        F.coalesce(F.sum("amount"), ZERO).cast(MONEY).alias("revenue"),
+        F.coalesce(F.sum("amount"), _zero()).cast(MONEY).alias("revenue"),
     )
 
 
@@ -185,7 +188,7 @@ def top_products_by_month(orders: DataFrame, items: DataFrame, k: int = 5) -> Da
     per = j.groupBy(
         year_month_key(epoch_ms_to_date("order_date")).alias("period"),
         F.col("order_item_product_id").alias("product_id"),
-    ).agg(F.coalesce(_sum_money("order_item_subtotal"), ZERO).alias("revenue"))
+    ).agg(F.coalesce(_sum_money("order_item_subtotal"), _zero()).alias("revenue"))
     w = Window.partitionBy("period").orderBy(F.col("revenue").desc(), F.col("product_id"))
     ranked = per.select("period", F.row_number().over(w).alias("rank"), "product_id", "revenue")
     return ranked.filter(F.col("rank") <= k)
@@ -209,7 +212,7 @@ def status_revenue_share_by_month(orders: DataFrame, items: DataFrame) -> DataFr
     )
     per = j.groupBy(
         year_month_key(epoch_ms_to_date("order_date")).alias("period"), "order_status"
-    ).agg(F.coalesce(F.sum("amount"), ZERO).cast(MONEY).alias("revenue"))
+    ).agg(F.coalesce(F.sum("amount"), _zero()).cast(MONEY).alias("revenue"))
     month = F.sum("revenue").over(Window.partitionBy("period")).cast(MONEY)
     per = per.withColumn("month_revenue", month)
     share = F.when(
@@ -228,7 +231,7 @@ def top_customers_by_revenue(orders: DataFrame, items: DataFrame, n: int = 100)
         items,
     )
     per = j.groupBy("order_customer_id").agg(
-        F.coalesce(F.sum("amount"), ZERO).cast(MONEY).alias("revenue"),
+        F.coalesce(F.sum("amount"), _zero()).cast(MONEY).alias("revenue"),
         F.count(F.lit(1)).alias("orders"),
     )
     order = [F.col("revenue").desc(), F.col("order_customer_id")]
@@ -245,7 +248,7 @@ def daily_revenue_running_total(orders: DataFrame, items: DataFrame) -> DataFram
         orders.filter(F.col("order_date").isNotNull()).select("order_id", "order_date"), items
     )
     per = j.groupBy(epoch_ms_to_date("order_date").alias("order_date")).agg(
-        F.coalesce(F.sum("amount"), ZERO).cast(MONEY).alias("revenue")
+        F.coalesce(F.sum("amount"), _zero()).cast(MONEY).alias("revenue")
     )
     w = Window.partitionBy(F.year("order_date")).orderBy("order_date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -260,7 +263,7 @@ def average_order_value_by_day(orders: DataFrame, items: DataFrame) -> DataFrame
     j = orders_with_totals(orders.select("order_id", "order_date"), items)
     per = j.groupBy(epoch_ms_to_date("order_date").alias("order_date")).agg(
         F.count(F.lit(1)).alias("orders"),
-        F.coalesce(F.sum("amount"), ZERO).cast(MONEY).alias("revenue"),
+        F.coalesce(F.sum("amount"), _zero()).cast(MONEY).alias("revenue"),
     )
     avg = F.round(F.col("revenue") / F.col("orders").cast("decimal(20,0)"), 2).cast(MONEY)
     return per.select("order_date", "orders", "revenue", avg.alias("avg_order_value"))
@@ -324,7 +327,7 @@ def monthly_revenue_by_category(
     # The category list is a fixed, small reference table.
     cats = F.broadcast(categories.select("category_id", "category_name"))
     per_cat = with_cat.groupBy("period", "category_id").agg(
-        F.coalesce(F.sum("amount"), ZERO).cast(MONEY).alias("revenue"),
+        F.coalesce(F.sum("amount"), _zero()).cast(MONEY).alias("revenue"),
         F.sum("lines").alias("item_lines"),
     )
     return per_cat.join(cats, "category_id", "left").select(
@@ -358,7 +361,7 @@ def yearly_revenue_by_department(
     with_dept = per_pair.join(product_dept.select("product_id", "department_id"), "product_id",
                               "left")
     per_dept = with_dept.groupBy("year", "department_id").agg(
-        F.coalesce(F.sum("amount"), ZERO).cast(MONEY).alias("revenue"),
+        F.coalesce(F.sum("amount"), _zero()).cast(MONEY).alias("revenue"),
         F.countDistinct("order_id").alias("orders"),
     )
     depts = F.broadcast(departments.select("department_id", "department_name"))
@@ -372,7 +375,7 @@ def items_without_catalogue(items: DataFrame, products: DataFrame) -> DataFrame:
     """Products sold on item rows that have no accepted catalogue line."""
     per_product = items.groupBy("order_item_product_id").agg(
         F.count(F.lit(1)).alias("item_rows"),
-        F.coalesce(_sum_money("order_item_subtotal"), ZERO).alias("subtotal"),
+        F.coalesce(_sum_money("order_item_subtotal"), _zero()).alias("subtotal"),
     )
     known = products.select(F.col("productID").cast("bigint").alias("order_item_product_id"))
     return per_product.join(known, "order_item_product_id", "left_anti")

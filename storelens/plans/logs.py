@@ -81,3 +81,151 @@ def log_errors_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records written out of time order."""
     return ops.log_late_lines(log_lines(spark, data_dir))
+
+
+# --- DuckDB reference SQL ------------------------------------------------------------------
+# The blocks follow the search literally: each file's first candidate opens a block, and the
+# next opener is the first candidate after the current block's end (a recursive walk).
+
+_NEEDLE_SQL = "contains(line, 'payment')"
+_CANDIDATE_SQL = f"{_NEEDLE_SQL} AND regexp_matches(line, '(?is)error.*exception')"
+
+LOG_BLOCKS_CTE_SQL = f"""
+candidates AS (
+    SELECT file, line_no FROM log_lines WHERE {_CANDIDATE_SQL}
+),
+rule_lines AS (
+    SELECT file, line_no, ROW_NUMBER() OVER (PARTITION BY file ORDER BY line_no) AS ord
+    FROM log_lines WHERE contains(line, repeat('*', 29))
+),
+last_lines AS (SELECT file, MAX(line_no) AS last_line FROM log_lines GROUP BY file),
+cand_rank AS (
+    SELECT c.file, c.line_no AS start_line,
+           (SELECT COUNT(*) FROM rule_lines r WHERE r.file = c.file AND r.line_no <= c.line_no)
+               AS k
+    FROM candidates c
+),
+spans AS (
+    SELECT c.file, c.start_line,
+           LEAST(c.start_line + 200, l.last_line,
+                 COALESCE(r.line_no, c.start_line + 200)) AS end_line
+    FROM cand_rank c
+    JOIN last_lines l ON l.file = c.file
+    LEFT JOIN rule_lines r ON r.file = c.file AND r.ord = c.k + 4
+),
+linked AS (
+    SELECT s.*, (SELECT MIN(n.start_line) FROM spans n
+                 WHERE n.file = s.file AND n.start_line > s.end_line) AS next_start
+    FROM spans s
+),
+blocks AS (
+    WITH RECURSIVE chain AS (
+        SELECT * FROM linked s
+        WHERE s.start_line = (SELECT MIN(start_line) FROM spans f WHERE f.file = s.file)
+        UNION ALL
+        SELECT n.* FROM chain c JOIN linked n ON n.file = c.file AND n.start_line = c.next_start
+    )
+    SELECT file, start_line, end_line FROM chain
+),
+bodies AS (
+    SELECT l.file, l.line_no FROM log_lines l JOIN blocks b
+      ON l.file = b.file AND l.line_no > b.start_line AND l.line_no <= b.end_line
+),
+search AS (
+    SELECT l.file, l.line_no,
+           CASE WHEN b.line_no IS NOT NULL THEN 'body' ELSE 'hit' END AS kind, l.line
+    FROM log_lines l LEFT JOIN bodies b ON b.file = l.file AND b.line_no = l.line_no
+    WHERE b.line_no IS NOT NULL OR {_NEEDLE_SQL}
+)"""
+
+LOG_SEARCH_SQL = f"WITH {LOG_BLOCKS_CTE_SQL} SELECT * FROM search"
+
+LOG_EXCEPTION_BLOCKS_SQL = f"""
+WITH {LOG_BLOCKS_CTE_SQL}
+SELECT b.file, b.start_line, b.end_line, b.end_line - b.start_line AS body_lines,
+       (SELECT COUNT(*) FROM rule_lines r
+        WHERE r.file = b.file AND r.line_no > b.start_line AND r.line_no <= b.end_line)
+           AS rule_lines
+FROM blocks b
+"""
+
+LOG_HITS_BY_FILE_SQL = f"""
+WITH {LOG_BLOCKS_CTE_SQL}
+SELECT file, COUNT(*) AS hits FROM search WHERE kind = 'hit' GROUP BY 1
+"""
+
+LOG_HITS_TOTAL_SQL = f"""
+WITH {LOG_BLOCKS_CTE_SQL}
+SELECT COUNT(*) AS total_hits FROM search WHERE kind = 'hit'
+"""
+
+LOG_HITS_BY_DIRECTORY_SQL = f"""
+WITH {LOG_BLOCKS_CTE_SQL},
+per_file AS (SELECT file, COUNT(*) AS hits FROM search WHERE kind = 'hit' GROUP BY 1),
+dirs AS (
+    SELECT hits, unnest(list_filter(
+        list_transform(range(1, len(string_split(file, '/'))),
+                       lambda i: array_to_string(string_split(file, '/')[1:i], '/')),
+        lambda d: d <> '')) AS directory
+    FROM per_file
+)
+SELECT directory, CAST(SUM(hits) AS BIGINT) AS hits, COUNT(*) AS files FROM dirs GROUP BY 1
+"""
+
+LOG_FILE_SUMMARY_SQL = f"""
+WITH {LOG_BLOCKS_CTE_SQL},
+base AS (
+    SELECT file, COUNT(*) AS lines, COUNT(*) FILTER (WHERE {_NEEDLE_SQL}) AS needle_lines,
+           MAX(line_no) AS max_line_no
+    FROM log_lines GROUP BY 1
+),
+h AS (SELECT file, COUNT(*) AS hits FROM search WHERE kind = 'hit' GROUP BY 1),
+b AS (SELECT file, COUNT(*) AS blocks, SUM(end_line - start_line) AS body_lines
+      FROM blocks GROUP BY 1)
+SELECT base.file, lines, needle_lines, COALESCE(hits, 0) AS hits, COALESCE(blocks, 0) AS blocks,
+       CAST(COALESCE(body_lines, 0) AS BIGINT) AS body_lines, max_line_no
+FROM base LEFT JOIN h USING (file) LEFT JOIN b USING (file)
+"""
+
+LOG_GREP_SQL = f"SELECT file, line_no, line FROM log_lines WHERE {_NEEDLE_SQL}"
+
+LOG_HIGHLIGHT_SQL = f"""
+SELECT file, line_no, line,
+       replace(regexp_replace(line, '\\s+$', ''), 'payment', '[payment]') AS highlighted
+FROM log_lines WHERE {_NEEDLE_SQL}
+"""
+
+LOG_EXCEPTION_CANDIDATES_SQL = f"SELECT file, line_no, line FROM log_lines WHERE {_CANDIDATE_SQL}"
+
+EXCEPTION_TYPES_BY_FILE_SQL = """
+SELECT file,
+       list_filter(regexp_extract_all(line, '[A-Za-z0-9._$]+'),
+                   lambda t: suffix(t, 'Exception'))[1] AS exception_type,
+       COUNT(*) AS lines
+FROM log_lines WHERE regexp_matches(line, '(?is)error.*exception')
+GROUP BY 1, 2
+"""
+
+_RECORD = "^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}):[0-9]{2}:[0-9]{2},[0-9]{3} "
+
+LOG_ERRORS_PER_HOUR_SQL = f"""
+SELECT substr(line, 1, 13) AS hour, COUNT(*) AS error_lines, COUNT(DISTINCT file) AS files
+FROM log_lines
+WHERE upper(regexp_extract(line, '{_RECORD}(\\S+)', 2)) = 'ERROR'
+GROUP BY 1
+"""
+
+LOG_LATE_LINES_SQL = f"""
+WITH records AS (
+    SELECT file, line_no, substr(line, 1, 23) AS ts FROM log_lines
+    WHERE regexp_matches(line, '{_RECORD}')
+), prior AS (
+    SELECT *, MAX(ts) OVER (PARTITION BY file ORDER BY line_no
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+    FROM records
+)
+SELECT file, line_no, ts, prior_max,
+       epoch_ms(CAST(replace(prior_max, ',', '.') AS TIMESTAMP))
+         - epoch_ms(CAST(replace(ts, ',', '.') AS TIMESTAMP)) AS lag_ms
+FROM prior WHERE ts < prior_max
+"""

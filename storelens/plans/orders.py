@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from storelens.functions.dates_text import date_text_to_epoch_ms
 from storelens.operators import orders as ops
-from storelens.plans.inputs import parsed_order_text, shop_orders, text_orders
+from storelens.plans.inputs import (
+    ORDER_TEXT_CTE_SQL,
+    parsed_order_text,
+    shop_orders,
+    text_orders,
+)
 from storelens.sinks.writers import sink_parquet
 from storelens.sources.orders_text import accepted_orders, rejected_orders
 from storelens.workspace import fresh_dir
@@ -122,3 +127,169 @@ def order_dump_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("order_status") != "", F.col("order_status")).alias("order_status"),
     )
     return ops.order_dump_reconciliation(text, shop_orders(spark, data_dir))
+
+
+# --- DuckDB reference SQL ------------------------------------------------------------------
+
+ORDER_STATUS_COUNTS_SQL = f"""
+WITH {ORDER_TEXT_CTE_SQL}
+SELECT order_status, COUNT(*) AS total_orders FROM text_orders
+GROUP BY 1 ORDER BY total_orders DESC, order_status
+"""
+
+_PERIOD_COUNTS = """
+WITH {cte}
+SELECT substr(order_date, 1, {n}) AS period, COUNT(*) AS total_orders FROM text_orders
+WHERE regexp_matches(order_date, '{pattern}')
+GROUP BY 1 ORDER BY period DESC
+"""
+_DAY = "^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_MONTH = "^[0-9]{4}-[0-9]{2}"
+
+ORDERS_PER_DAY_SQL = _PERIOD_COUNTS.format(cte=ORDER_TEXT_CTE_SQL, n=10, pattern=_DAY)
+ORDERS_PER_MONTH_SQL = _PERIOD_COUNTS.format(cte=ORDER_TEXT_CTE_SQL, n=7, pattern=_MONTH)
+ORDERS_PER_YEAR_SQL = _PERIOD_COUNTS.format(cte=ORDER_TEXT_CTE_SQL, n=4, pattern=_MONTH)
+
+DAILY_STATUS_BREAKDOWN_SQL = f"""
+WITH {ORDER_TEXT_CTE_SQL},
+per AS (
+    SELECT substr(order_date, 1, 10) AS period, order_status, COUNT(*) AS status_orders
+    FROM text_orders
+    WHERE regexp_matches(order_date, '{_DAY}') AND contains(substr(order_date, 1, 10), '2014-07')
+    GROUP BY 1, 2
+)
+SELECT period, CAST(SUM(status_orders) OVER (PARTITION BY period) AS BIGINT) AS total_orders,
+       order_status, status_orders
+FROM per ORDER BY period DESC, status_orders DESC, order_status
+"""
+
+ORDERS_IN_PERIOD_SQL = f"""
+WITH {ORDER_TEXT_CTE_SQL}
+SELECT * FROM text_orders WHERE contains(order_date, '2014-07')
+"""
+
+ORDER_STATUS_REPORT_SQL = f"""
+WITH {ORDER_TEXT_CTE_SQL},
+periods AS (
+    SELECT 'month' AS grain, substr(order_date, 1, 7) AS period, order_status FROM text_orders
+    WHERE regexp_matches(order_date, '{_MONTH}')
+    UNION ALL
+    SELECT 'year', substr(order_date, 1, 4), order_status FROM text_orders
+    WHERE regexp_matches(order_date, '{_MONTH}')
+),
+per AS (
+    SELECT grain, period, order_status, COUNT(*) AS status_orders FROM periods GROUP BY 1, 2, 3
+),
+nested AS (
+    SELECT grain, period, CAST(SUM(status_orders) AS BIGINT) AS total_orders,
+           list({{'order_status': order_status, 'status_orders': status_orders}}
+                ORDER BY status_orders DESC, order_status) AS statuses
+    FROM per GROUP BY 1, 2
+)
+SELECT grain, period, total_orders, statuses,
+       'Fecha ' || period || ', Total ' || total_orders || chr(10) ||
+       array_to_string(list_transform(statuses,
+           lambda s: chr(9) || chr(9) || ' ' || printf('%-20s', s.order_status) || ' ' || chr(9) || ' '
+                || s.status_orders), chr(10))
+       || chr(10) || repeat('-', 45) AS report
+FROM nested ORDER BY grain, period DESC
+"""
+
+MONTHLY_STATUS_BREAKDOWN_SQL = """
+WITH per AS (
+    SELECT strftime(epoch_ms(order_date), '%Y-%m') AS period, order_status,
+           COUNT(*) AS status_orders
+    FROM shop_orders WHERE order_date IS NOT NULL GROUP BY 1, 2
+)
+SELECT period, CAST(SUM(status_orders) OVER (PARTITION BY period) AS BIGINT) AS total_orders,
+       order_status, status_orders
+FROM per ORDER BY period DESC, status_orders DESC, order_status NULLS LAST
+"""
+
+ORDER_DATES_BY_ZONE_SQL = """
+SELECT order_id,
+       CAST(epoch_ms(order_date) AS DATE) AS date_utc,
+       CAST(timezone('America/New_York', timezone('UTC', epoch_ms(order_date))) AS DATE)
+           AS date_new_york,
+       CAST(timezone('America/Los_Angeles', timezone('UTC', epoch_ms(order_date))) AS DATE)
+           AS date_los_angeles
+FROM shop_orders
+"""
+
+STATUS_SPELLING_VARIANTS_SQL = """
+WITH s AS (
+    SELECT order_status, COUNT(*) AS orders, upper(trim(order_status)) AS normal_status
+    FROM shop_orders WHERE order_status IS NOT NULL GROUP BY order_status
+)
+SELECT normal_status, order_status, orders FROM s
+WHERE normal_status IN (SELECT normal_status FROM s GROUP BY 1 HAVING COUNT(*) >= 2)
+"""
+
+REPEAT_CUSTOMERS_BY_MONTH_SQL = """
+WITH a AS (
+    SELECT DISTINCT order_customer_id AS c, strftime(epoch_ms(order_date), '%Y-%m') AS period
+    FROM shop_orders WHERE order_customer_id IS NOT NULL AND order_date IS NOT NULL
+), f AS (SELECT c, MIN(period) AS first_period FROM a GROUP BY c)
+SELECT a.period, COUNT(*) AS active_customers,
+       COUNT(*) FILTER (WHERE a.period = f.first_period) AS new_customers,
+       COUNT(*) FILTER (WHERE a.period <> f.first_period) AS returning_customers
+FROM a JOIN f USING (c) GROUP BY a.period
+"""
+
+DAYS_WITHOUT_ORDERS_SQL = """
+WITH d AS (
+    SELECT DISTINCT CAST(epoch_ms(order_date) AS DATE) AS d FROM shop_orders
+    WHERE order_date IS NOT NULL
+), days AS (
+    SELECT CAST(unnest(generate_series(CAST(MIN(d) AS TIMESTAMP), CAST(MAX(d) AS TIMESTAMP),
+                                       INTERVAL 1 DAY)) AS DATE) AS missing_date
+    FROM d
+)
+SELECT missing_date FROM days WHERE missing_date NOT IN (SELECT d FROM d)
+"""
+
+ORDER_VOLUME_BY_WEEKDAY_HOUR_SQL = """
+SELECT CAST(isodow(epoch_ms(order_date)) AS INTEGER) AS weekday,
+       CAST(hour(epoch_ms(order_date)) AS INTEGER) AS hour,
+       COUNT(*) AS orders, COUNT(DISTINCT order_customer_id) AS customers
+FROM shop_orders WHERE order_date IS NOT NULL GROUP BY 1, 2
+"""
+
+ORDER_DUMP_RECONCILIATION_SQL = f"""
+WITH {ORDER_TEXT_CTE_SQL},
+text_status AS (
+    SELECT TRY_CAST(trim(f[1]) AS BIGINT) AS order_id, MIN(NULLIF(f[4], '')) AS text_status
+    FROM order_text_split
+    WHERE len(f) >= 4 AND coalesce(regexp_full_match(trim(f[1]), '[+-]?[0-9]+')
+                                  AND TRY_CAST(trim(f[1]) AS BIGINT) IS NOT NULL, false)
+    GROUP BY 1
+)
+SELECT COALESCE(t.order_id, o.order_id) AS order_id,
+       CASE WHEN o.order_id IS NULL THEN 'text_only'
+            WHEN t.order_id IS NULL THEN 'export_only'
+            ELSE 'status_differs' END AS issue,
+       t.text_status, o.order_status AS export_status
+FROM text_status t FULL OUTER JOIN shop_orders o ON t.order_id = o.order_id
+WHERE o.order_id IS NULL OR t.order_id IS NULL OR t.text_status IS DISTINCT FROM o.order_status
+"""
+
+ORDER_INGEST_TEXT_SQL = f"""
+WITH {ORDER_TEXT_CTE_SQL}
+SELECT * FROM text_orders
+"""
+
+ORDER_TEXT_TO_EXPORT_FORMAT_SQL = f"""
+WITH {ORDER_TEXT_CTE_SQL}
+SELECT TRY_CAST(trim(f[1]) AS BIGINT) AS order_id,
+       CASE WHEN regexp_full_match(f[2],
+                 '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?)?')
+            THEN epoch_ms(TRY_CAST(f[2] AS TIMESTAMP)) END AS order_date,
+       TRY_CAST(trim(f[3]) AS BIGINT) AS order_customer_id,
+       NULLIF(f[4], '') AS order_status
+FROM order_text_split
+WHERE len(f) >= 4
+  AND coalesce(regexp_full_match(trim(f[1]), '[+-]?[0-9]+')
+               AND TRY_CAST(trim(f[1]) AS BIGINT) IS NOT NULL, false)
+  AND (trim(f[3]) = '' OR coalesce(regexp_full_match(trim(f[3]), '[+-]?[0-9]+')
+                                   AND TRY_CAST(trim(f[3]) AS BIGINT) IS NOT NULL, false))
+"""

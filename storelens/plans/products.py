@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.operators import products as ops
-from storelens.plans.inputs import parsed_products, products
+from storelens.plans.inputs import (
+    PRODUCTS_CTE_SQL,
+    half_up_cents_sql,
+    parsed_products,
+    products,
+)
 from storelens.sinks.writers import sink_parquet
 from storelens.sources.products_text import (
     PRODUCT_COLUMNS,
@@ -71,3 +76,58 @@ def product_catalogue_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_price_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile price per category."""
     return ops.approx_price_quantiles_by_category(products(spark, data_dir))
+
+
+# --- DuckDB reference SQL ------------------------------------------------------------------
+
+_BELOW_100 = "FROM products WHERE price < 100"
+
+CATEGORY_PRICE_REPORT_SQL = f"""
+WITH {PRODUCTS_CTE_SQL}
+SELECT productCatID, MAX(productPrice) AS max_price, COUNT(DISTINCT productID) AS tot_products,
+       CAST({half_up_cents_sql("SUM(price)", "COUNT(*)")} AS DOUBLE) AS avg_price,
+       MIN(productPrice) AS min_price
+{_BELOW_100}
+GROUP BY 1 ORDER BY 1
+"""
+
+CATEGORY_PRICE_STATS_DECIMAL_SQL = f"""
+WITH {PRODUCTS_CTE_SQL}
+SELECT productCatID, MAX(productPrice) AS maximum_price,
+       COUNT(DISTINCT productID) AS total_products,
+       CAST({half_up_cents_sql("SUM(price)", "COUNT(*)")} AS DECIMAL(10,2)) AS average_price,
+       MIN(productPrice) AS minimum_price
+{_BELOW_100}
+GROUP BY 1 ORDER BY 1
+"""
+
+CATEGORY_PRICE_STATS_ROWS_SQL = f"""
+WITH {PRODUCTS_CTE_SQL}
+SELECT productCatID, MAX(productPrice) AS max_price, COUNT(*) AS tot_products,
+       CAST(SUM(price) AS DOUBLE) / COUNT(*) AS avg_price, MIN(productPrice) AS min_price
+{_BELOW_100}
+GROUP BY 1 ORDER BY 1
+"""
+
+PRODUCTS_BELOW_PRICE_SQL = f"""
+WITH {PRODUCTS_CTE_SQL}
+SELECT productID, productCatID, productName, productDesc, productPrice, productImage
+{_BELOW_100}
+"""
+
+PRODUCT_INGEST_TEXT_SQL = f"""
+WITH {PRODUCTS_CTE_SQL}
+SELECT productID, productCatID, productName, productDesc, productPrice, productImage
+FROM products
+"""
+
+PRODUCT_INGEST_REJECTS_SQL = f"""
+WITH {PRODUCTS_CTE_SQL}
+SELECT value, reason FROM product_checked WHERE reason IS NOT NULL
+"""
+
+PRODUCT_PRICE_CONFLICTS_SQL = f"""
+WITH {PRODUCTS_CTE_SQL}
+SELECT productID, COUNT(*) AS lines, list_sort(list(DISTINCT price)) AS prices
+FROM products GROUP BY 1 HAVING COUNT(DISTINCT price) >= 2
+"""

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 from storelens.operators import revenue as rev
-from storelens.plans.inputs import order_items, products, shop_orders
+from storelens.plans.inputs import (
+    PRODUCTS_CTE_SQL,
+    half_up_cents_sql,
+    order_items,
+    products,
+    shop_orders,
+)
 from storelens.sinks.writers import sink_parquet, sink_text_lines, text_to_lines
 from storelens.sources.tables import read_table
 from storelens.workspace import fresh_dir
@@ -127,3 +133,247 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return rev.approx_top_products(order_items(spark, data_dir))
 
 
+
+
+# --- DuckDB reference SQL ------------------------------------------------------------------
+
+_ITEMS_JOINED = """
+    FROM shop_orders o JOIN order_items i ON o.order_id = i.order_item_order_id"""
+_AMOUNT = "CAST(SUM(CAST(i.order_item_subtotal AS DECIMAL(18,2))) AS DECIMAL(18,2))"
+_AMOUNT_OR_ZERO = (
+    "CAST(COALESCE(SUM(CAST(i.order_item_subtotal AS DECIMAL(18,2))), 0) AS DECIMAL(18,2))"
+)
+_REVENUE_ORDER = (
+    "ORDER BY order_date DESC NULLS LAST, order_status NULLS FIRST, "
+    "total_amount DESC NULLS LAST, {count} NULLS FIRST"
+)
+
+DAILY_REVENUE_SQL = f"""
+SELECT order_date, order_status, total_amount, total_orders FROM (
+    SELECT CAST(epoch_ms(o.order_date) AS DATE) AS order_date, o.order_status,
+           {_AMOUNT} AS total_amount, COUNT(DISTINCT o.order_id) AS total_orders
+    {_ITEMS_JOINED}
+    GROUP BY 1, 2
+) {_REVENUE_ORDER.format(count="total_orders")}
+"""
+
+DAILY_REVENUE_NEW_YORK_SQL = f"""
+SELECT CAST(timezone('America/New_York', timezone('UTC', epoch_ms(o.order_date))) AS DATE)
+           AS order_date,
+       o.order_status, {_AMOUNT} AS total_amount, COUNT(DISTINCT o.order_id) AS total_orders
+{_ITEMS_JOINED}
+GROUP BY 1, 2
+"""
+
+DAILY_REVENUE_LINES_SQL = f"""
+SELECT order_date, order_status, total_amount, total_lines FROM (
+    SELECT CAST(epoch_ms(o.order_date) AS DATE) AS order_date, o.order_status,
+           {_AMOUNT} AS total_amount, COUNT(*) AS total_lines
+    {_ITEMS_JOINED}
+    GROUP BY 1, 2
+) {_REVENUE_ORDER.format(count="total_lines")}
+"""
+
+DAILY_REVENUE_DECIMAL_SQL = f"""
+SELECT CAST(epoch_ms(o.order_date) AS DATE) AS order_formatted_date, o.order_status,
+       TRY_CAST(SUM(CAST(i.order_item_subtotal AS DECIMAL(18,2))) AS DECIMAL(10,2))
+           AS total_amount,
+       COUNT(DISTINCT o.order_id) AS total_orders
+{_ITEMS_JOINED}
+GROUP BY 1, 2
+"""
+
+_CSV_FIELD = (
+    "COALESCE(CASE WHEN regexp_matches({c}, '[,\"\\r\\n]') "
+    "THEN '\"' || replace({c}, '\"', '\"\"') || '\"' ELSE {c} END, '')"
+)
+
+REVENUE_CSV_EXPORT_SQL = f"""
+SELECT {_CSV_FIELD.format(c="CAST(order_date AS VARCHAR)")} || ',' ||
+       {_CSV_FIELD.format(c="order_status")} || ',' ||
+       {_CSV_FIELD.format(c="CAST(total_amount AS VARCHAR)")} || ',' ||
+       {_CSV_FIELD.format(c="CAST(total_orders AS VARCHAR)")} AS line
+FROM ({DAILY_REVENUE_SQL})
+"""
+
+REVENUE_PREVIEW_SQL = f"""
+SELECT CAST(ROW_NUMBER() OVER (
+           ORDER BY order_date DESC NULLS LAST, order_status NULLS FIRST,
+                    total_amount DESC NULLS LAST, total_orders) AS INTEGER) AS pos,
+       order_date, order_status, total_amount, total_orders
+FROM ({DAILY_REVENUE_SQL})
+QUALIFY pos <= 20
+"""
+
+ORDER_ITEM_JOIN_SQL = f"""
+SELECT o.order_id, o.order_date, o.order_customer_id, o.order_status,
+       i.order_item_id, i.order_item_order_id, i.order_item_product_id, i.order_item_quantity,
+       i.order_item_subtotal, i.order_item_product_price
+{_ITEMS_JOINED}
+"""
+
+ORDERS_WITHOUT_ITEMS_SQL = """
+SELECT * FROM shop_orders o
+WHERE NOT EXISTS (SELECT 1 FROM order_items i WHERE i.order_item_order_id = o.order_id)
+"""
+
+ORPHAN_ORDER_ITEMS_SQL = """
+SELECT * FROM order_items i
+WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = i.order_item_order_id)
+"""
+
+_PER_ORDER = """
+per_order AS (
+    SELECT order_item_order_id AS oid, COUNT(*) AS n,
+           SUM(CAST(order_item_subtotal AS DECIMAL(18,2))) AS amt
+    FROM order_items GROUP BY 1
+)"""
+
+CUSTOMER_ORDER_SUMMARY_SQL = f"""
+WITH {_PER_ORDER}
+SELECT o.order_customer_id, COUNT(*) AS orders,
+       MIN(CAST(epoch_ms(o.order_date) AS DATE)) AS first_order_date,
+       MAX(CAST(epoch_ms(o.order_date) AS DATE)) AS last_order_date,
+       CAST(COALESCE(SUM(t.n), 0) AS BIGINT) AS items,
+       CAST(COALESCE(SUM(t.amt), 0) AS DECIMAL(18,2)) AS revenue
+FROM shop_orders o LEFT JOIN per_order t ON o.order_id = t.oid
+WHERE o.order_customer_id IS NOT NULL
+GROUP BY 1
+"""
+
+TOP_PRODUCTS_BY_MONTH_SQL = f"""
+WITH per AS (
+    SELECT strftime(epoch_ms(o.order_date), '%Y-%m') AS period,
+           i.order_item_product_id AS product_id, {_AMOUNT_OR_ZERO} AS revenue
+    {_ITEMS_JOINED}
+    WHERE o.order_date IS NOT NULL
+    GROUP BY 1, 2
+)
+SELECT period,
+       CAST(ROW_NUMBER() OVER (PARTITION BY period ORDER BY revenue DESC, product_id)
+            AS INTEGER) AS rank,
+       product_id, revenue
+FROM per
+QUALIFY rank <= 5
+"""
+
+ITEMS_PER_ORDER_HISTOGRAM_SQL = f"""
+WITH {_PER_ORDER}
+SELECT CAST(COALESCE(t.n, 0) AS BIGINT) AS item_rows, COUNT(*) AS orders
+FROM shop_orders o LEFT JOIN per_order t ON o.order_id = t.oid
+GROUP BY 1
+"""
+
+STATUS_REVENUE_SHARE_BY_MONTH_SQL = f"""
+WITH per AS (
+    SELECT strftime(epoch_ms(o.order_date), '%Y-%m') AS period, o.order_status,
+           {_AMOUNT_OR_ZERO} AS revenue
+    {_ITEMS_JOINED}
+    WHERE o.order_date IS NOT NULL
+    GROUP BY 1, 2
+), months AS (
+    SELECT *, CAST(SUM(revenue) OVER (PARTITION BY period) AS DECIMAL(18,2)) AS month_revenue
+    FROM per
+)
+SELECT period, order_status, revenue, month_revenue,
+       CASE WHEN month_revenue <> 0
+            THEN CAST(revenue AS DOUBLE) / CAST(month_revenue AS DOUBLE) END AS share
+FROM months
+"""
+
+TOP_CUSTOMERS_BY_REVENUE_SQL = f"""
+WITH per AS (
+    SELECT o.order_customer_id, {_AMOUNT_OR_ZERO} AS revenue,
+           COUNT(DISTINCT o.order_id) AS orders
+    {_ITEMS_JOINED}
+    WHERE o.order_customer_id IS NOT NULL
+    GROUP BY 1
+)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY revenue DESC, order_customer_id) AS INTEGER) AS rank,
+       order_customer_id, revenue, orders
+FROM per
+QUALIFY rank <= 100
+"""
+
+DAILY_REVENUE_RUNNING_TOTAL_SQL = f"""
+WITH per AS (
+    SELECT CAST(epoch_ms(o.order_date) AS DATE) AS order_date, {_AMOUNT_OR_ZERO} AS revenue
+    {_ITEMS_JOINED}
+    WHERE o.order_date IS NOT NULL
+    GROUP BY 1
+)
+SELECT order_date, revenue,
+       CAST(SUM(revenue) OVER (PARTITION BY year(order_date) ORDER BY order_date
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(18,2)) AS year_to_date
+FROM per
+"""
+
+AVERAGE_ORDER_VALUE_BY_DAY_SQL = f"""
+WITH {_PER_ORDER},
+per AS (
+    SELECT CAST(epoch_ms(o.order_date) AS DATE) AS order_date, COUNT(*) AS orders,
+           CAST(COALESCE(SUM(t.amt), 0) AS DECIMAL(18,2)) AS revenue
+    FROM shop_orders o JOIN per_order t ON o.order_id = t.oid
+    GROUP BY 1
+)
+SELECT order_date, orders, revenue,
+       {half_up_cents_sql("revenue", "orders")} AS avg_order_value
+FROM per
+"""
+
+ORDER_ITEMS_DEDUP_SQL = """
+SELECT * FROM order_items
+QUALIFY ROW_NUMBER() OVER (
+    PARTITION BY order_item_id
+    ORDER BY order_item_order_id NULLS FIRST, order_item_product_id NULLS FIRST,
+             order_item_quantity NULLS FIRST, order_item_subtotal NULLS FIRST,
+             order_item_product_price NULLS FIRST) = 1
+"""
+
+ITEM_SUBTOTAL_MISMATCHES_SQL = """
+SELECT order_item_id, order_item_order_id, order_item_subtotal, expected_subtotal FROM (
+    SELECT *, CAST(order_item_quantity * CAST(order_item_product_price AS DECIMAL(18,2))
+                   AS DECIMAL(18,2)) AS expected_subtotal
+    FROM order_items
+)
+WHERE order_item_subtotal IS NULL
+   OR CAST(order_item_subtotal AS DECIMAL(18,2)) <> expected_subtotal
+"""
+
+_CATALOGUE_CATEGORY = f"""
+WITH {PRODUCTS_CTE_SQL},
+product_category AS (
+    SELECT CAST(productID AS BIGINT) AS product_id, CAST(MIN(productCatID) AS BIGINT) AS category_id
+    FROM products GROUP BY 1
+)"""
+
+MONTHLY_REVENUE_BY_CATEGORY_SQL = f"""
+{_CATALOGUE_CATEGORY}
+SELECT strftime(epoch_ms(o.order_date), '%Y-%m') AS period, pc.category_id, c.category_name,
+       {_AMOUNT_OR_ZERO} AS revenue, COUNT(*) AS item_lines
+{_ITEMS_JOINED}
+LEFT JOIN product_category pc ON pc.product_id = i.order_item_product_id
+LEFT JOIN categories c ON c.category_id = pc.category_id
+WHERE o.order_date IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+YEARLY_REVENUE_BY_DEPARTMENT_SQL = f"""
+{_CATALOGUE_CATEGORY}
+SELECT CAST(year(epoch_ms(o.order_date)) AS INTEGER) AS year, c.category_department_id AS department_id,
+       d.department_name, {_AMOUNT_OR_ZERO} AS revenue, COUNT(DISTINCT o.order_id) AS orders
+{_ITEMS_JOINED}
+LEFT JOIN product_category pc ON pc.product_id = i.order_item_product_id
+LEFT JOIN categories c ON c.category_id = pc.category_id
+LEFT JOIN departments d ON d.department_id = c.category_department_id
+WHERE o.order_date IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+ITEMS_WITHOUT_CATALOGUE_SQL = f"""
+WITH {PRODUCTS_CTE_SQL}
+SELECT i.order_item_product_id, COUNT(*) AS item_rows, {_AMOUNT_OR_ZERO} AS subtotal
+FROM order_items i
+WHERE i.order_item_product_id NOT IN (SELECT CAST(productID AS BIGINT) FROM products)
+GROUP BY 1
+"""
