@@ -76,71 +76,103 @@ def log_exception_candidates(lines: DataFrame, needle: str) -> DataFrame:
     return lines.filter(candidate_flag(needle)).select(*LINE_COLUMNS)
 
 
+def _with_halo(df: DataFrame, order_col: str, width: int, reach: int, forward: bool):
+    """Assign rows to ``(file, _part)`` partitions of ``width`` lines, copying each row that
+    lies within ``reach`` lines of a partition edge into the neighbouring partition as a
+    ``_halo`` row, so a window frame reaching ``reach`` lines ``forward`` (or backward) sees
+    every row it needs without partitioning by the whole file."""
+    home = F.floor(F.col(order_col) / F.lit(width))
+    offset = F.col(order_col) - home * F.lit(width)
+    if forward:
+        # Rows near the start of a bucket are looked ahead at from the previous bucket.
+        extra = F.when(offset < reach, home - 1)
+    else:
+        # Rows near the end of a bucket are looked back at from the next bucket.
+        extra = F.when(offset >= width - reach, home + 1)
+    parts = F.filter(F.array(home, extra), lambda p: p.isNotNull())
+    return df.select("*", F.explode(parts).alias("_part")).withColumn(
+        "_halo", F.col("_part") != home
+    )
+
+
 def log_exception_blocks(
     lines: DataFrame,
     needle: str,
     max_body: int = 200,
     rules_to_close: int = 4,
     rule_width: int = 29,
-    bucket: int = DEFAULT_BUCKET,
+    bucket: int = 1 << 16,
+    fold_limit: int = 1000,
+    clip_to_file: bool = True,
 ) -> DataFrame:
     """Non-overlapping exception blocks: ``file, start_line, end_line, body_lines,
-    rule_lines`` (an empty body has ``end_line = start_line``)."""
+    rule_lines`` (an empty body has ``end_line = start_line``).
+
+    Every bound in the rules is at most ``max_body`` lines long, so all per-candidate facts
+    come from windows with bounded range frames, partitioned by ``(file, bucket)`` with a
+    ``max_body``-line halo from the neighbouring bucket:
+
+    * looking ahead ``max_body`` lines: the ``rules_to_close``-th rule line (the block's
+      closing line), the number of rule lines, and the next candidate;
+    * looking back ``max_body`` lines over candidates: the greatest earlier end. A candidate
+      past it starts an island; one whose next candidate lies beyond its own end is an island
+      on its own and opens a block outright.
+
+    Only candidates of islands with several members go to the sequential resolution.
+    Without ``clip_to_file`` a body may be reported past the file's last line (callers that
+    join bodies back to the lines do not need the clipping and save a pass over the input).
+    """
+    if bucket <= max_body:
+        raise ValueError("bucket must be wider than max_body")
     flagged = lines.select(
         "file",
         "line_no",
         candidate_flag(needle).alias("_cand"),
         is_rule_line("line", rule_width).alias("_rule"),
     ).filter(F.col("_cand") | F.col("_rule"))
-    counted = running_aggregate(
-        flagged, ["file"], "line_no", F.col("_rule").cast("bigint"), "sum", "_k", True, bucket
-    )
-    rules = counted.filter("_rule").select(
-        "file", F.col("_k").alias("_ord"), F.col("line_no").alias("_rule_line")
-    )
-    cands = counted.filter("_cand").select("file", F.col("line_no").alias("start_line"), "_k")
 
-    # The next `rules_to_close` rule lines after each candidate, by ordinal.
-    offsets = F.array(*[F.lit(i) for i in range(1, rules_to_close + 1)])
-    probes = cands.select("*", F.explode(offsets).alias("_off")).withColumn(
-        "_ord", F.col("_k") + F.col("_off")
+    ahead = Window.partitionBy("file", "_part").orderBy("line_no").rangeBetween(1, max_body)
+    rule_at = F.when(F.col("_rule"), F.col("line_no"))
+    looked = _with_halo(flagged, "line_no", bucket, max_body, forward=True).select(
+        "file",
+        "line_no",
+        "_cand",
+        "_halo",
+        F.nth_value(rule_at, rules_to_close, True).over(ahead).alias("_close"),
+        F.count(rule_at).over(ahead).alias("_rules_ahead"),
+        F.min(F.when(F.col("_cand"), F.col("line_no"))).over(ahead).alias("_next_cand"),
+    ).filter(F.col("_cand") & ~F.col("_halo"))
+
+    # The file's end is applied at the very end: no candidate lies beyond it, so ignoring it
+    # here changes no decision about which candidates open blocks.
+    spans = looked.select(
+        "file",
+        F.col("line_no").alias("start_line"),
+        F.least(F.col("line_no") + F.lit(max_body), F.col("_close")).alias("end_line"),
+        # Within max_body lines, fewer than rules_to_close rules means none closed the body.
+        F.least(F.col("_rules_ahead"), F.lit(rules_to_close)).alias("rule_lines"),
+        "_next_cand",
     )
-    found = probes.join(rules, ["file", "_ord"], "left")
-    nth = found.groupBy("file", "start_line").agg(
-        *[
-            F.max(F.when(F.col("_off") == i, F.col("_rule_line"))).alias(f"_r{i}")
-            for i in range(1, rules_to_close + 1)
-        ]
+
+    behind = Window.partitionBy("file", "_part").orderBy("start_line").rangeBetween(
+        -max_body, -1
     )
-    last_line = lines.groupBy("file").agg(F.max("line_no").alias("_last"))
-    with_end = nth.join(last_line, "file").withColumn(
+    classified = _with_halo(spans, "start_line", bucket, max_body, forward=False).select(
+        "file",
+        "start_line",
         "end_line",
-        F.least(
-            F.col("start_line") + F.lit(max_body),
-            F.col("_last"),
-            F.col(f"_r{rules_to_close}"),
-        ),
-    )
-    in_body = [
-        F.coalesce((F.col(f"_r{i}") <= F.col("end_line")).cast("bigint"), F.lit(0))
-        for i in range(1, rules_to_close + 1)
-    ]
-    rule_lines = in_body[0]
-    for c in in_body[1:]:
-        rule_lines = rule_lines + c
-    spans = with_end.select("file", "start_line", "end_line", rule_lines.alias("rule_lines"))
-
-    # Islands: a candidate starting after every earlier candidate's end starts a new one.
-    prev = running_aggregate(
-        spans, ["file"], "start_line", F.col("end_line"), "max", "_prev_end", False, bucket
-    )
-    head = (F.col("_prev_end").isNull() | (F.col("start_line") > F.col("_prev_end"))).cast(
-        "bigint"
-    )
-    islands = running_aggregate(prev, ["file"], "start_line", head, "sum", "_island", True, bucket)
-    sized = islands.withColumn(
-        "_size", F.count(F.lit(1)).over(Window.partitionBy("file", "_island"))
-    )
+        "rule_lines",
+        "_next_cand",
+        "_halo",
+        F.max("end_line").over(behind).alias("_prev_end"),
+    ).filter(~F.col("_halo"))
+    head = F.col("_prev_end").isNull() | (F.col("start_line") > F.col("_prev_end"))
+    alone = F.col("_next_cand").isNull() | (F.col("_next_cand") > F.col("end_line"))
+    classified = classified.withColumn("_head", head).withColumn("_alone", head & alone)
+
+    cols = ["file", "start_line", "end_line", "rule_lines"]
+    single = classified.filter(F.col("_alone")).select(*cols)
+
     def resolve_island(pdf: pd.DataFrame) -> pd.DataFrame:
         # Openers of one island: scan by start, open when past the last opened block's end.
         # Nested so that it is shipped to the Python workers by value.
@@ -155,10 +187,44 @@ def log_exception_blocks(
                 last_end = ends[i]
         return pdf[keep]
 
-    cols = ["file", "start_line", "end_line", "rule_lines"]
-    single = sized.filter(F.col("_size") == 1).select(*cols)
-    chained = (
-        sized.filter(F.col("_size") > 1)
+    crowded = classified.filter(~F.col("_alone"))
+    # The island of a crowded candidate is named by its head: the latest head at or before it.
+    named = running_aggregate(
+        crowded.select(*cols, "_head"),
+        ["file"],
+        "start_line",
+        F.when(F.col("_head"), F.col("start_line")),
+        "max",
+        "_island",
+        True,
+        bucket,
+    ).withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy("file", "_island")))
+
+    # Islands up to `fold_limit` members: a fold over the sorted members inside the JVM
+    # (its cost grows with the square of the island size). Larger ones: the linear scan above,
+    # one island per pandas group.
+    member = F.struct("start_line", "end_line", "rule_lines")
+    members = named.filter(F.col("_size") <= fold_limit).groupBy("file", "_island").agg(
+        F.array_sort(F.collect_list(member)).alias("_members")
+    )
+    start = F.struct(
+        F.lit(None).cast("bigint").alias("last"),
+        F.array().cast("array<struct<start_line:bigint,end_line:bigint,rule_lines:bigint>>")
+        .alias("open"),
+    )
+
+    def step(acc, x):
+        opens = acc["last"].isNull() | (x["start_line"] > acc["last"])
+        return F.when(
+            opens,
+            F.struct(x["end_line"].alias("last"), F.array_append(acc["open"], x).alias("open")),
+        ).otherwise(acc)
+
+    folded = members.select(
+        "file", F.explode(F.aggregate("_members", start, step)["open"]).alias("_b")
+    ).select("file", "_b.start_line", "_b.end_line", "_b.rule_lines")
+    scanned = (
+        named.filter(F.col("_size") > fold_limit)
         .select(*cols, "_island")
         .groupBy("file", "_island")
         .applyInPandas(
@@ -167,7 +233,15 @@ def log_exception_blocks(
         )
         .select(*cols)
     )
-    return single.unionByName(chained).select(
+    chained = folded.unionByName(scanned)
+    # Bodies never run past the file's last line.
+    blocks = single.unionByName(chained)
+    if clip_to_file:
+        last_line = lines.groupBy("file").agg(F.max("line_no").alias("_last"))
+        blocks = blocks.join(last_line, "file").withColumn(
+            "end_line", F.least(F.col("end_line"), F.col("_last"))
+        )
+    return blocks.select(
         "file",
         "start_line",
         "end_line",
@@ -183,12 +257,34 @@ def block_body_lines(blocks: DataFrame) -> DataFrame:
     )
 
 
+def _block_marks(lines: DataFrame, needle: str, **block_options) -> DataFrame:
+    """``(file, line_no, _mark)``: ``start`` for each block's opening line, ``body`` for each
+    line of its body. Bodies may reach past a file's end; joining back to the lines drops
+    those positions."""
+    blocks = log_exception_blocks(lines, needle, clip_to_file=False, **block_options)
+    positions = F.sequence(F.col("start_line"), F.col("end_line"))
+    return blocks.select("file", "start_line", F.explode(positions).alias("line_no")).select(
+        "file",
+        "line_no",
+        F.when(F.col("line_no") == F.col("start_line"), F.lit("start"))
+        .otherwise(F.lit("body"))
+        .alias("_mark"),
+    )
+
+
+def _marked_lines(lines: DataFrame, needle: str, **block_options) -> DataFrame:
+    """Every line with its block mark (null outside blocks) and its needle flag: one join of
+    the lines with the marks, keyed by (file, line_no)."""
+    marks = _block_marks(lines, needle, **block_options)
+    return lines.join(marks, ["file", "line_no"], "left").withColumn(
+        "_needle", has_needle("line", needle)
+    )
+
+
 def log_search(lines: DataFrame, needle: str, **block_options) -> DataFrame:
     """Hits and body lines: ``file, line_no, kind ('hit' | 'body'), line``."""
-    blocks = log_exception_blocks(lines, needle, **block_options)
-    bodies = block_body_lines(blocks).withColumn("_body", F.lit(True))
-    marked = lines.join(bodies, ["file", "line_no"], "left")
-    kind = F.when(F.col("_body"), F.lit("body")).when(has_needle("line", needle), F.lit("hit"))
+    marked = _marked_lines(lines, needle, **block_options)
+    kind = F.when(F.col("_mark") == "body", F.lit("body")).when(F.col("_needle"), F.lit("hit"))
     return marked.select("file", "line_no", kind.alias("kind"), "line").filter(
         F.col("kind").isNotNull()
     )
@@ -196,9 +292,9 @@ def log_search(lines: DataFrame, needle: str, **block_options) -> DataFrame:
 
 def search_hits(lines: DataFrame, needle: str, **block_options) -> DataFrame:
     """Hit lines only (needle lines outside block bodies): ``file, line_no``."""
-    blocks = log_exception_blocks(lines, needle, **block_options)
     needle_lines = lines.filter(has_needle("line", needle)).select("file", "line_no")
-    return needle_lines.join(block_body_lines(blocks), ["file", "line_no"], "left_anti")
+    bodies = _block_marks(lines, needle, **block_options).filter(F.col("_mark") == "body")
+    return needle_lines.join(bodies, ["file", "line_no"], "left_anti")
 
 
 def log_hits_by_file(lines: DataFrame, needle: str, **block_options) -> DataFrame:
@@ -226,36 +322,20 @@ def log_hits_by_directory(lines: DataFrame, needle: str, **block_options) -> Dat
 
 
 def log_file_summary(lines: DataFrame, needle: str, **block_options) -> DataFrame:
-    """Per file: lines, needle lines, hits, blocks, lines swallowed by bodies, last line."""
-    base = lines.groupBy("file").agg(
+    """Per file: lines, needle lines, hits, blocks, lines swallowed by bodies, last line.
+
+    One pass over the lines joined with the block marks; bodies reaching past a file's end
+    find no line there and so are counted only up to the end."""
+    marked = _marked_lines(lines, needle, **block_options)
+    is_body = F.coalesce(F.col("_mark") == "body", F.lit(False))
+    return marked.groupBy("file").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(has_needle("line", needle)).alias("needle_lines"),
+        F.count_if(F.col("_needle")).alias("needle_lines"),
+        F.count_if(F.col("_needle") & ~is_body).alias("hits"),
+        F.count_if(F.col("_mark") == "start").alias("blocks"),
+        F.count_if(is_body).alias("body_lines"),
         F.max("line_no").alias("max_line_no"),
     )
-    blocks = log_exception_blocks(lines, needle, **block_options)
-    per_blocks = blocks.groupBy("file").agg(
-        F.count(F.lit(1)).alias("blocks"), F.sum("body_lines").alias("body_lines")
-    )
-    needle_lines = lines.filter(has_needle("line", needle)).select("file", "line_no")
-    hits = (
-        needle_lines.join(block_body_lines(blocks), ["file", "line_no"], "left_anti")
-        .groupBy("file")
-        .agg(F.count(F.lit(1)).alias("hits"))
-    )
-    zero = F.lit(0).cast("bigint")
-    return (
-        base.join(hits, "file", "left")
-        .join(per_blocks, "file", "left")
-        .select(
-            "file",
-            "lines",
-            "needle_lines",
-            F.coalesce("hits", zero).alias("hits"),
-            F.coalesce("blocks", zero).alias("blocks"),
-            F.coalesce("body_lines", zero).cast("bigint").alias("body_lines"),
-            "max_line_no",
-        )
-    )
 
 
 def exception_types_by_file(lines: DataFrame) -> DataFrame:

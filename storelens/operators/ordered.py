@@ -35,10 +35,14 @@ def running_aggregate(
     if how not in ("sum", "max"):
         raise ValueError("how must be 'sum' or 'max'")
     agg = F.sum if how == "sum" else F.max
-    b = df.withColumn("_v", value).withColumn(
-        "_bucket", F.floor(F.col(order_col) / F.lit(bucket))
-    )
     keys = [*partition_cols, "_bucket"]
+    # One hash exchange on (partition, bucket) feeds both the per-bucket totals and the
+    # in-bucket window, so the input is computed once and neither needs another shuffle.
+    b = (
+        df.withColumn("_v", value)
+        .withColumn("_bucket", F.floor(F.col(order_col) / F.lit(bucket)))
+        .repartition(*keys)
+    )
     per_bucket = b.groupBy(*keys).agg(agg("_v").alias("_bv"))
     earlier = Window.partitionBy(*partition_cols).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1
