@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -14,6 +14,42 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path)
 
 
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Number the lines of a text scan ``(_path, _block, line)`` 1-based within each file.
+
+    ``raw`` must come straight from a text file scan (or a micro-batch of a text file
+    stream), before any filter or shuffle, so that rows of one split are consecutive within a
+    partition. Returns ``(_path, line_no, line)``.
+    """
+    raw = raw.withColumn("_rid", F.monotonically_increasing_id())
+    splits = raw.groupBy("_path", "_block").agg(
+        F.min("_rid").alias("_first_rid"), F.count(F.lit(1)).alias("_rows")
+    )
+    before = Window.partitionBy("_path").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = splits.select(
+        "_path",
+        "_block",
+        "_first_rid",
+        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
+    )
+    return raw.join(offsets, ["_path", "_block"]).select(
+        "_path",
+        (F.col("_offset") + F.col("_rid") - F.col("_first_rid") + 1).alias("line_no"),
+        "line",
+    )
+
+
+def relative_path(path: Column, root: str) -> Column:
+    """The part of a file URI below ``root``, starting with ``/`` (the URI when not below)."""
+    prefix = root.rstrip("/")
+    if "://" not in prefix and prefix.startswith("file:"):
+        prefix = prefix[len("file:"):]
+    pos = F.locate(prefix, path)
+    return F.when(pos > 0, F.substring(path, pos + F.lit(len(prefix)), 1 << 30)).otherwise(path)
+
+
 def scan_text_tree(
     spark: SparkSession, root: str, path_glob: str | None = None, relative: bool = True
 ) -> DataFrame:
@@ -34,37 +70,15 @@ def scan_text_tree(
     reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
-    raw = reader.text(root).select(
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_rid"),
-        F.col("value").alias("line"),
-    )
-    splits = raw.groupBy("_path", "_block").agg(
-        F.min("_rid").alias("_first_rid"), F.count(F.lit(1)).alias("_rows")
-    )
-    before = Window.partitionBy("_path").orderBy("_block").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = splits.select(
-        "_path",
-        "_block",
-        "_first_rid",
-        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
-    )
-    numbered = raw.join(offsets, ["_path", "_block"]).select(
-        "_path",
-        (F.col("_offset") + F.col("_rid") - F.col("_first_rid") + 1).alias("line_no"),
-        "line",
+    numbered = number_lines(
+        reader.text(root).select(
+            F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.col("value").alias("line"),
+        )
     )
     if relative:
-        prefix = root.rstrip("/")
-        if "://" not in prefix and prefix.startswith("file:"):
-            prefix = prefix[len("file:"):]
-        pos = F.locate(prefix, F.col("_path"))
-        file_col = F.when(
-            pos > 0, F.substring(F.col("_path"), pos + F.lit(len(prefix)), 1 << 30)
-        ).otherwise(F.col("_path"))
+        file_col = relative_path(F.col("_path"), root)
     else:
         file_col = F.col("_path")
     return numbered.select(file_col.alias("file"), "line_no", "line")
