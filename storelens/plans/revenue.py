@@ -377,3 +377,17 @@ FROM order_items i
 WHERE i.order_item_product_id NOT IN (SELECT CAST(productID AS BIGINT) FROM products)
 GROUP BY 1
 """
+
+
+def fraud_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud risk of every order not marked SUSPECTED_FRAUD, learned from those marked."""
+    from storelens.operators.models import fraud_risk_scores as score
+
+    return score(shop_orders(spark, data_dir), order_items(spark, data_dir))
+
+
+def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next 28 days of daily revenue per order status."""
+    from storelens.operators.models import daily_revenue_forecast as forecast
+
+    return forecast(shop_orders(spark, data_dir), order_items(spark, data_dir))
