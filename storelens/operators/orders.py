@@ -224,17 +224,18 @@ def order_volume_by_weekday_hour(orders: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_customers_by_month(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per UTC month, distinct customers estimated by HyperLogLog++ (relative std ``rsd``)."""
+def approx_distinct_customers_by_month(orders: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per UTC month, distinct customers estimated by an HLL sketch (exact while a month is
+    small, relative error about 1.04 / 2^(lg_k/2) beyond). Months without a customer are
+    left out."""
     return (
-        orders.filter(F.col("order_date").isNotNull())
+        orders.filter(F.col("order_date").isNotNull() & F.col("order_customer_id").isNotNull())
         .groupBy(year_month_key(epoch_ms_to_date("order_date")).alias("period"))
         .agg(
-            F.approx_count_distinct("order_customer_id", rsd)
+            F.hll_sketch_estimate(F.hll_sketch_agg("order_customer_id", lg_k))
             .cast("double")
             .alias("customers_estimate")
         )
-        .filter(F.col("customers_estimate") > 0)
     )
 
 

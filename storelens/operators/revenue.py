@@ -269,15 +269,19 @@ def average_order_value_by_day(orders: DataFrame, items: DataFrame) -> DataFrame
     return per.select("order_date", "orders", "revenue", avg.alias("avg_order_value"))
 
 
-def approx_daily_orders(orders: DataFrame, items: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Daily revenue with the distinct order count estimated by HyperLogLog++.
+def approx_daily_orders(orders: DataFrame, items: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Daily revenue with the distinct order count estimated by an HLL sketch.
 
-    One shuffle of fixed-size sketches per (day, status) instead of the exact report's
-    per-order pre-aggregation; ``rsd`` is the relative standard deviation of the estimate.
+    One shuffle of bounded-size sketches per (day, status) instead of the exact report's
+    per-order pre-aggregation. The DataSketches HLL keeps exact hash lists while a group is
+    small and switches to 2^lg_k registers (relative error about 1.04 / 2^(lg_k/2), 0.8% at
+    14) when it grows.
     """
     j = _items_with_order(orders, items, "order_date", "order_status")
     return j.groupBy(epoch_ms_to_date("order_date").alias("order_date"), "order_status").agg(
-        F.approx_count_distinct("order_id", rsd).cast("double").alias("orders_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("order_id", lg_k))
+        .cast("double")
+        .alias("orders_estimate"),
         _sum_money("order_item_subtotal").alias("total_amount"),
     )
 
