@@ -65,3 +65,15 @@ def csv_field(c: Column | str) -> Column:
 def csv_line(*cols: Column | str) -> Column:
     """Render several values as one comma-delimited line (see ``csv_field``)."""
     return F.concat_ws(",", *[csv_field(c) for c in cols])
+
+
+def parsed_once(df, *cols):
+    """``df.select(*cols)``, computed once per row even when later filtered.
+
+    Catalyst pushes a filter on a derived column below the projection that derives it and
+    inlines the expression, so a filter such as ``reason IS NULL`` would split and test every
+    line again. Passing the row through a one-element ``inline`` stops that: a predicate on
+    generated columns stays above the generator.
+    """
+    exprs = [F.col(c) if isinstance(c, str) else c for c in cols]
+    return df.select(F.inline(F.array(F.struct(*exprs))))

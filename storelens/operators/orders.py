@@ -97,21 +97,18 @@ def status_report_text(period, total, statuses):
 def nested_status_report(orders: DataFrame, grains: tuple[str, ...] = ("month", "year")):
     """One row per grain and period: total orders, the per-status counts as a sorted array
     (count descending, then status) and the printable report text."""
-    parts = []
-    for grain in grains:
-        per_status = (
-            orders.select(
-                date_text_prefix("order_date", grain).alias("period"), "order_status"
-            )
-            .filter(F.col("period").isNotNull())
-            .groupBy("period", "order_status")
-            .agg(F.count(F.lit(1)).alias("status_orders"))
-            .withColumn("grain", F.lit(grain))
-        )
-        parts.append(per_status)
-    per_status = parts[0]
-    for p in parts[1:]:
-        per_status = per_status.unionByName(p)
+    # One pass over the orders: each order yields one (grain, period) row per grain.
+    periods = F.array(*[
+        F.struct(F.lit(g).alias("grain"), date_text_prefix("order_date", g).alias("period"))
+        for g in grains
+    ])
+    per_status = (
+        orders.select(F.explode(periods).alias("_p"), "order_status")
+        .select("_p.grain", "_p.period", "order_status")
+        .filter(F.col("period").isNotNull())
+        .groupBy("grain", "period", "order_status")
+        .agg(F.count(F.lit(1)).alias("status_orders"))
+    )
     # Sorting (-count, status) pairs gives count descending, then status ascending.
     nested = per_status.groupBy("grain", "period").agg(
         F.sum("status_orders").alias("total_orders"),

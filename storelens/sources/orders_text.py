@@ -11,7 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.functions.text import field, is_int64_text, split_fields, strip_one_cr
+from storelens.functions.text import (
+    field,
+    is_int64_text,
+    parsed_once,
+    split_fields,
+    strip_one_cr,
+)
 
 ORDER_TEXT_COLUMNS = ["order_id", "order_date", "order_customer_id", "order_status"]
 
@@ -23,22 +29,31 @@ def parse_order_text(lines: DataFrame, allow_empty_customer: bool = False) -> Da
     (field 1), ``bad_customer`` (field 3). With ``allow_empty_customer`` an empty field 3 is
     accepted as a null customer. Every input column is carried along.
     """
-    parts = split_fields(strip_one_cr("value"), ",")
-    f1, f2, f3, f4 = (field(parts, i) for i in (1, 2, 3, 4))
-    customer_ok = is_int64_text(f3)
+    # Split once and trim the id fields once; later expressions refer to these columns.
+    split = lines.select("*", split_fields(strip_one_cr("value"), ",").alias("_f"))
+    fields = split.select(
+        "*",
+        F.size("_f").alias("_n"),
+        F.trim(field("_f", 1)).alias("_id"),
+        field("_f", 2).alias("order_date"),
+        F.trim(field("_f", 3)).alias("_customer"),
+        field("_f", 4).alias("order_status"),
+    )
+    customer_ok = is_int64_text("_customer")
     if allow_empty_customer:
-        customer_ok = customer_ok | (F.trim(f3) == "")
+        customer_ok = customer_ok | (F.col("_customer") == "")
     reason = (
-        F.when(F.size(parts) < 4, F.lit("short"))
-        .when(~is_int64_text(f1), F.lit("bad_id"))
+        F.when(F.col("_n") < 4, F.lit("short"))
+        .when(~is_int64_text("_id"), F.lit("bad_id"))
         .when(~customer_ok, F.lit("bad_customer"))
     )
-    return lines.select(
-        "*",
-        F.trim(f1).try_cast("bigint").alias("order_id"),
-        f2.alias("order_date"),
-        F.trim(f3).try_cast("bigint").alias("order_customer_id"),
-        f4.alias("order_status"),
+    return parsed_once(
+        fields,
+        *lines.columns,
+        F.col("_id").try_cast("bigint").alias("order_id"),
+        "order_date",
+        F.col("_customer").try_cast("bigint").alias("order_customer_id"),
+        "order_status",
         reason.alias("reason"),
     )
 

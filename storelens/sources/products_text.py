@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.money import MONEY
 from storelens.functions.text import (
+    parsed_once,
     field,
     is_decimal_text,
     is_int32_text,
@@ -37,23 +38,30 @@ def parse_product_text(lines: DataFrame) -> DataFrame:
     value as a 32-bit float. ``reason`` is null for accepted lines, else the first failing
     check: ``short``, ``bad_id`` or ``bad_price``. Every input column is carried along.
     """
-    parts = split_fields(strip_one_cr("value"), "|")
-    f = {i: field(parts, i) for i in range(1, 7)}
+    # Split once and trim the numeric fields once; later expressions refer to these columns.
+    split = lines.select("*", split_fields(strip_one_cr("value"), "|").alias("_f"))
+    fields = split.select(
+        "*",
+        F.size("_f").alias("_n"),
+        F.trim(field("_f", 1)).alias("_id"),
+        F.trim(field("_f", 2)).alias("_cat"),
+        F.trim(field("_f", 5)).alias("_price"),
+    )
     reason = (
-        F.when(F.size(parts) < 6, F.lit("short"))
-        .when(~(is_int32_text(f[1]) & is_int32_text(f[2])), F.lit("bad_id"))
-        .when(~is_decimal_text(f[5]), F.lit("bad_price"))
+        F.when(F.col("_n") < 6, F.lit("short"))
+        .when(~(is_int32_text("_id") & is_int32_text("_cat")), F.lit("bad_id"))
+        .when(~is_decimal_text("_price"), F.lit("bad_price"))
     )
-    price = F.trim(f[5])
-    return lines.select(
-        "*",
-        F.trim(f[1]).try_cast("int").alias("productID"),
-        F.trim(f[2]).try_cast("int").alias("productCatID"),
-        f[3].alias("productName"),
-        f[4].alias("productDesc"),
-        price.try_cast("float").alias("productPrice"),
-        f[6].alias("productImage"),
-        price.try_cast(MONEY).alias("price_exact"),
+    return parsed_once(
+        fields,
+        *lines.columns,
+        F.col("_id").try_cast("int").alias("productID"),
+        F.col("_cat").try_cast("int").alias("productCatID"),
+        field("_f", 3).alias("productName"),
+        field("_f", 4).alias("productDesc"),
+        F.col("_price").try_cast("float").alias("productPrice"),
+        field("_f", 6).alias("productImage"),
+        F.col("_price").try_cast(MONEY).alias("price_exact"),
         reason.alias("reason"),
     )
 
