@@ -48,6 +48,7 @@ from storelens.functions.logs import (
     stamp_to_ms,
 )
 from storelens.operators.ordered import DEFAULT_BUCKET, running_aggregate
+from storelens.workspace import shared_dir
 
 LINE_COLUMNS = ["file", "line_no", "line"]
 BLOCK_COLUMNS = ["file", "start_line", "end_line", "body_lines", "rule_lines"]
@@ -118,7 +119,8 @@ def log_exception_blocks(
       past it starts an island; one whose next candidate lies beyond its own end is an island
       on its own and opens a block outright.
 
-    Only candidates of islands with several members go to the sequential resolution.
+    Only candidates of islands with several members go to the sequential resolution. The
+    classified candidates are checkpointed (eagerly) so the lines are scanned once.
     Without ``clip_to_file`` a body may be reported past the file's last line (callers that
     join bodies back to the lines do not need the clipping and save a pass over the input).
     """
@@ -168,7 +170,15 @@ def log_exception_blocks(
     ).filter(~F.col("_halo"))
     head = F.col("_prev_end").isNull() | (F.col("start_line") > F.col("_prev_end"))
     alone = F.col("_next_cand").isNull() | (F.col("_next_cand") > F.col("end_line"))
-    classified = classified.withColumn("_head", head).withColumn("_alone", head & alone)
+    # Written once to the shared checkpoint folder: the branches below all start here, and
+    # without the cut each of them would scan and test the log lines again.
+    shared_dir(lines.sparkSession)
+    classified = (
+        classified.withColumn("_head", head)
+        .withColumn("_alone", head & alone)
+        .drop("_halo", "_prev_end")
+        .checkpoint(eager=True)
+    )
 
     cols = ["file", "start_line", "end_line", "rule_lines"]
     single = classified.filter(F.col("_alone")).select(*cols)
@@ -198,13 +208,13 @@ def log_exception_blocks(
         "_island",
         True,
         bucket,
-    ).withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy("file", "_island")))
+    )
 
     # Islands up to `fold_limit` members: a fold over the sorted members inside the JVM
     # (its cost grows with the square of the island size). Larger ones: the linear scan above,
     # one island per pandas group.
     member = F.struct("start_line", "end_line", "rule_lines")
-    members = named.filter(F.col("_size") <= fold_limit).groupBy("file", "_island").agg(
+    islands = named.groupBy("file", "_island").agg(
         F.array_sort(F.collect_list(member)).alias("_members")
     )
     start = F.struct(
@@ -220,12 +230,15 @@ def log_exception_blocks(
             F.struct(x["end_line"].alias("last"), F.array_append(acc["open"], x).alias("open")),
         ).otherwise(acc)
 
-    folded = members.select(
-        "file", F.explode(F.aggregate("_members", start, step)["open"]).alias("_b")
-    ).select("file", "_b.start_line", "_b.end_line", "_b.rule_lines")
+    folded = (
+        islands.filter(F.size("_members") <= fold_limit)
+        .select("file", F.explode(F.aggregate("_members", start, step)["open"]).alias("_b"))
+        .select("file", "_b.start_line", "_b.end_line", "_b.rule_lines")
+    )
     scanned = (
-        named.filter(F.col("_size") > fold_limit)
-        .select(*cols, "_island")
+        islands.filter(F.size("_members") > fold_limit)
+        .select("file", "_island", F.explode("_members").alias("_m"))
+        .select("file", "_m.start_line", "_m.end_line", "_m.rule_lines", "_island")
         .groupBy("file", "_island")
         .applyInPandas(
             resolve_island,
@@ -257,27 +270,59 @@ def block_body_lines(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _block_marks(lines: DataFrame, needle: str, **block_options) -> DataFrame:
-    """``(file, line_no, _mark)``: ``start`` for each block's opening line, ``body`` for each
-    line of its body. Bodies may reach past a file's end; joining back to the lines drops
-    those positions."""
-    blocks = log_exception_blocks(lines, needle, clip_to_file=False, **block_options)
-    positions = F.sequence(F.col("start_line"), F.col("end_line"))
-    return blocks.select("file", "start_line", F.explode(positions).alias("line_no")).select(
-        "file",
-        "line_no",
-        F.when(F.col("line_no") == F.col("start_line"), F.lit("start"))
-        .otherwise(F.lit("body"))
-        .alias("_mark"),
+# Blocks are broadcast to the lines when there are at most this many (two index rows each, a
+# few tens of MB); beyond it the join falls back to a shuffle on (file, line bucket).
+MAX_BROADCAST_BLOCKS = 200_000
+# Width of the line buckets the block index is keyed by; a block spans at most two.
+INDEX_BUCKET = 256
+
+
+def block_index(lines: DataFrame, needle: str, **block_options) -> DataFrame:
+    """The blocks of ``lines`` keyed by ``(_ifile, _ibucket)`` for joining back to lines.
+
+    The blocks are computed once and written to the session's shared checkpoint folder, which
+    cuts the long plan behind them and gives their exact count. That count decides whether
+    the index is broadcast: then the lines are never shuffled to find their block.
+    """
+    shared_dir(lines.sparkSession)
+    blocks = log_exception_blocks(lines, needle, clip_to_file=False, **block_options).select(
+        "file", "start_line", "end_line"
+    ).checkpoint(eager=True)
+    width = F.lit(INDEX_BUCKET)
+    index = blocks.select(
+        F.col("file").alias("_ifile"),
+        F.col("start_line").alias("_istart"),
+        F.col("end_line").alias("_iend"),
+        F.explode(
+            F.sequence(F.floor(F.col("start_line") / width), F.floor(F.col("end_line") / width))
+        ).alias("_ibucket"),
+    )
+    if blocks.count() <= MAX_BROADCAST_BLOCKS:
+        index = F.broadcast(index)
+    return index
+
+
+def _in_block(lines: DataFrame, index: DataFrame, body_only: bool):
+    bucket = F.floor(lines["line_no"] / F.lit(INDEX_BUCKET))
+    first = index["_istart"] + 1 if body_only else index["_istart"]
+    return (
+        (lines["file"] == index["_ifile"])
+        & (bucket == index["_ibucket"])
+        & (lines["line_no"] >= first)
+        & (lines["line_no"] <= index["_iend"])
     )
 
 
 def _marked_lines(lines: DataFrame, needle: str, **block_options) -> DataFrame:
-    """Every line with its block mark (null outside blocks) and its needle flag: one join of
-    the lines with the marks, keyed by (file, line_no)."""
-    marks = _block_marks(lines, needle, **block_options)
-    return lines.join(marks, ["file", "line_no"], "left").withColumn(
-        "_needle", has_needle("line", needle)
+    """Every line with its block mark (``start``, ``body`` or null) and its needle flag.
+    Blocks do not overlap, so a line matches at most one index row."""
+    index = block_index(lines, needle, **block_options)
+    joined = lines.join(index, _in_block(lines, index, body_only=False), "left")
+    mark = F.when(F.col("line_no") == F.col("_istart"), F.lit("start")).when(
+        F.col("_istart").isNotNull(), F.lit("body")
+    )
+    return joined.select(
+        *lines.columns, mark.alias("_mark"), has_needle("line", needle).alias("_needle")
     )
 
 
@@ -292,9 +337,11 @@ def log_search(lines: DataFrame, needle: str, **block_options) -> DataFrame:
 
 def search_hits(lines: DataFrame, needle: str, **block_options) -> DataFrame:
     """Hit lines only (needle lines outside block bodies): ``file, line_no``."""
+    index = block_index(lines, needle, **block_options)
     needle_lines = lines.filter(has_needle("line", needle)).select("file", "line_no")
-    bodies = _block_marks(lines, needle, **block_options).filter(F.col("_mark") == "body")
-    return needle_lines.join(bodies, ["file", "line_no"], "left_anti")
+    return needle_lines.join(
+        index, _in_block(needle_lines, index, body_only=True), "left_anti"
+    ).select("file", "line_no")
 
 
 def log_hits_by_file(lines: DataFrame, needle: str, **block_options) -> DataFrame:
@@ -324,7 +371,7 @@ def log_hits_by_directory(lines: DataFrame, needle: str, **block_options) -> Dat
 def log_file_summary(lines: DataFrame, needle: str, **block_options) -> DataFrame:
     """Per file: lines, needle lines, hits, blocks, lines swallowed by bodies, last line.
 
-    One pass over the lines joined with the block marks; bodies reaching past a file's end
+    One pass over the lines joined with the block index; bodies reaching past a file's end
     find no line there and so are counted only up to the end."""
     marked = _marked_lines(lines, needle, **block_options)
     is_body = F.coalesce(F.col("_mark") == "body", F.lit(False))
