@@ -88,13 +88,13 @@ def fraud_model(features: DataFrame, max_iter: int = 25) -> Pipeline:
 
 
 def with_class_weights(features: DataFrame) -> DataFrame:
-    """Weight each row by the inverse frequency of its class (computed in one aggregate)."""
-    share = features.agg(F.avg("label").alias("_p"))
-    return features.join(F.broadcast(share), how="inner", on=F.lit(True)).withColumn(
-        "weight",
-        F.when(F.col("label") == 1.0, 0.5 / F.greatest(F.col("_p"), F.lit(1e-9)))
-        .otherwise(0.5 / F.greatest(1 - F.col("_p"), F.lit(1e-9))),
-    ).drop("_p")
+    """Weight each row by the inverse frequency of its class (one scalar aggregate)."""
+    p = features.agg(F.avg("label")).first()[0] or 0.0
+    fraud = 0.5 / max(p, 1e-9)
+    other = 0.5 / max(1.0 - p, 1e-9)
+    return features.withColumn(
+        "weight", F.when(F.col("label") == 1.0, F.lit(fraud)).otherwise(F.lit(other))
+    )
 
 
 def fraud_risk_scores(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -146,10 +146,15 @@ def daily_revenue_forecast(
         .groupBy("order_status", epoch_ms_to_date("order_date").alias("day"))
         .agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("double").alias("revenue"))
     )
-    last = daily.agg(F.max("day").alias("_last"))
-    span = daily.join(F.broadcast(last), how="inner", on=F.lit(True)).groupBy(
-        "order_status", "_last"
-    ).agg(F.min("day").alias("_first"))
+    last_day = daily.agg(F.max("day")).first()[0]
+    if last_day is None:
+        return daily.sparkSession.createDataFrame(
+            [], "order_status string, forecast_date date, revenue_forecast decimal(18,2), "
+            "trend double, weekday_effect double"
+        )
+    span = daily.groupBy("order_status").agg(F.min("day").alias("_first")).withColumn(
+        "_last", F.lit(last_day)
+    )
     span = span.withColumn(
         "_first", F.greatest("_first", F.date_sub("_last", history_days - 1))
     )

@@ -388,18 +388,13 @@ def items_without_catalogue(items: DataFrame, products: DataFrame) -> DataFrame:
 def approx_top_products(items: DataFrame, share: float = 0.01) -> DataFrame:
     """Products on at least ``share`` of all item rows, with their row counts.
 
-    One scan: counts per product are combined map-side (so a product on a tenth of all rows
-    costs no more than any other), and the total is the sum of those counts, read from the
-    same shuffle. Counts are exact, which meets any error bound asked of an estimate.
+    Counts per product are combined map-side, so a product on a tenth of all rows costs no
+    more than any other. The row total is one scalar aggregate read before the filter. Counts
+    are exact, which meets any error bound asked of an estimate.
     """
-    counts = items.groupBy("order_item_product_id").agg(F.count(F.lit(1)).alias("rows_estimate"))
-    total = counts.agg(F.sum("rows_estimate").alias("_n")).withColumn("_k", F.lit(1))
-    # The total is exactly one row.
+    total = items.agg(F.count(F.lit(1))).first()[0]
     return (
-        counts.withColumn("_k", F.lit(1))
-        .join(F.broadcast(total), "_k")
-        .filter(F.col("rows_estimate") >= F.lit(share) * F.col("_n"))
-        .select("order_item_product_id", "rows_estimate")
+        items.groupBy("order_item_product_id")
+        .agg(F.count(F.lit(1)).alias("rows_estimate"))
+        .filter(F.col("rows_estimate") >= F.lit(share * total))
     )
-
-
