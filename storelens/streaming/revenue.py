@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,9 +12,36 @@ from storelens.functions.dates import epoch_ms_to_date
 from storelens.functions.money import MONEY, money
 from storelens.streaming.batches import trigger_options
 
-RESULT_SCHEMA = (
-    "order_date DATE, order_status STRING, total_amount DECIMAL(18,2), total_orders BIGINT"
-)
+KEYS = ["order_date", "order_status"]
+
+
+def _upsert(table_dir: str, value_cols: list[str]):
+    """A ``foreachBatch`` function keeping a small keyed table current.
+
+    An update-mode aggregation hands each batch the new values of the keys it changed.
+    Version ``v=<batch>`` of the table is the previous version with those keys replaced.
+    It is written in full, so a replayed batch rebuilds the same version from the one before.
+    """
+    table = table_dir.rstrip("/")
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        changed = changed.select(*KEYS, *value_cols)
+        if batch_id > 0:
+            previous = spark.read.parquet(f"{table}/v={batch_id - 1}")
+            current = _without_keys(previous, changed).unionByName(changed)
+        else:
+            current = changed
+        current.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
+
+    return upsert
+
+
+def _without_keys(previous: DataFrame, changed: DataFrame) -> DataFrame:
+    """Rows of ``previous`` whose key is not in ``changed`` (null keys match null keys)."""
+    c = changed.select(*[F.col(k).alias(f"_c_{k}") for k in KEYS])
+    cond = reduce(lambda a, b: a & b, [previous[k].eqNullSafe(c[f"_c_{k}"]) for k in KEYS])
+    return previous.join(c, cond, "left_anti")
 
 
 def start_daily_revenue(
@@ -21,46 +50,63 @@ def start_daily_revenue(
     out_dir: str,
     checkpoint_dir: str,
     trigger: dict | None = None,
-) -> StreamingQuery:
-    """Start keeping daily revenue per UTC day and status current.
-
-    ``items`` is a streaming DataFrame of item rows, ``orders`` the static order export. Each
-    item row is joined to its order (a stream-static join) and summed per order in Spark's
-    checkpointed state store, so rows arriving in any order and any batch split give the same
-    per-order totals, and a restart resumes from the last committed batch. After each batch
-    the per-order state is rolled up to (day, status) and published to ``out_dir/result``,
-    replacing the previous version: order ids are unique, so orders are counted with a plain
-    count.
+) -> list[StreamingQuery]:
+    """Start keeping daily revenue per UTC day and status current; returns two queries.
+
+    ``items`` is a streaming DataFrame of item rows, ``orders`` the static order export. Item
+    rows are joined to their orders (a stream-static join), then:
+
+    * the revenue of each (day, status) is a running sum in Spark's checkpointed state;
+    * its order count comes from ``dropDuplicates`` on the order id (each order is counted
+      the first time any of its items arrives, also across restarts) and a running count.
+
+    Both run in update mode: per batch, only the (day, status) keys that changed are written,
+    merged into small versioned tables under ``out_dir``. Work per batch follows the batch
+    size and the result size, not the number of orders seen so far.
     """
     o = orders.select(
-        "order_id",
-        epoch_ms_to_date("order_date").alias("order_date"),
-        "order_status",
+        "order_id", epoch_ms_to_date("order_date").alias("order_date"), "order_status"
     )
     joined = items.select("order_item_order_id", "order_item_subtotal").join(
         o, F.col("order_item_order_id") == F.col("order_id"), "inner"
     )
-    per_order = joined.groupBy("order_id", "order_date", "order_status").agg(
-        F.sum(money("order_item_subtotal")).alias("amount")
+    amounts = joined.groupBy(*KEYS).agg(
+        F.sum(money("order_item_subtotal")).cast(MONEY).alias("total_amount")
     )
-    result_dir = f"{out_dir.rstrip('/')}/result"
-
-    def publish(state: DataFrame, batch_id: int) -> None:
-        rolled = state.groupBy("order_date", "order_status").agg(
-            F.sum("amount").cast(MONEY).alias("total_amount"),
-            F.count(F.lit(1)).alias("total_orders"),
-        )
-        rolled.write.mode("overwrite").parquet(result_dir)
-
-    return (
-        per_order.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(**trigger_options(trigger))
-        .start()
+    counts = (
+        joined.select("order_id", *KEYS)
+        .dropDuplicates(["order_id"])
+        .groupBy(*KEYS)
+        .agg(F.count(F.lit(1)).alias("total_orders"))
     )
+    out, cp = out_dir.rstrip("/"), checkpoint_dir.rstrip("/")
+    queries = []
+    for name, df, cols in (
+        ("amounts", amounts, ["total_amount"]),
+        ("orders", counts, ["total_orders"]),
+    ):
+        queries.append(
+            df.writeStream.outputMode("update")
+            .foreachBatch(_upsert(f"{out}/{name}", cols))
+            .option("checkpointLocation", f"{cp}/{name}")
+            .trigger(**trigger_options(trigger))
+            .start()
+        )
+    return queries
+
+
+def _latest(spark: SparkSession, table_dir: str) -> DataFrame:
+    versions = spark.read.parquet(table_dir)
+    newest = versions.agg(F.max("v")).first()[0]
+    return versions.filter(F.col("v") == newest).drop("v")
 
 
 def published_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The last published daily revenue."""
-    return spark.read.schema(RESULT_SCHEMA).parquet(f"{out_dir.rstrip('/')}/result")
+    """The current daily revenue: the newest versions of both tables, joined on the key."""
+    out = out_dir.rstrip("/")
+    amounts = _latest(spark, f"{out}/amounts")
+    counts = _latest(spark, f"{out}/orders").select(
+        *[F.col(k).alias(f"_o_{k}") for k in KEYS], "total_orders"
+    )
+    cond = reduce(lambda a, b: a & b, [amounts[k].eqNullSafe(counts[f"_o_{k}"]) for k in KEYS])
+    return amounts.join(counts, cond, "inner").select(*KEYS, "total_amount", "total_orders")
