@@ -67,3 +67,12 @@ def rejected_orders(parsed: DataFrame) -> DataFrame:
     """The lines of a parsed dump that were not accepted, with their reason."""
     keep = [c for c in ("file", "value") if c in parsed.columns]
     return parsed.filter(F.col("reason").isNotNull()).select(*keep, "reason")
+
+
+def ingest_orders(spark, path: str, **options) -> DataFrame:
+    """Read comma-delimited order dump files at ``path`` (a file, folder or glob) and parse
+    them: ``file, value`` plus the typed order columns and ``reason``."""
+    from storelens.sources.text import scan_text
+
+    lines = scan_text(spark, path).select(F.col("_metadata.file_path").alias("file"), "value")
+    return parse_order_text(lines, **options)

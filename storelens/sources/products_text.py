@@ -75,3 +75,11 @@ def accepted_products(parsed: DataFrame, exact: bool = True) -> DataFrame:
 def rejected_products(parsed: DataFrame) -> DataFrame:
     """Catalogue lines that were not accepted, unchanged, with their reason."""
     return parsed.filter(F.col("reason").isNotNull()).select("value", "reason")
+
+
+def ingest_products(spark, path: str) -> DataFrame:
+    """Read pipe-delimited catalogue files at ``path`` and parse them: ``value`` plus the six
+    product fields, ``price_exact`` and ``reason``."""
+    from storelens.sources.text import scan_text
+
+    return parse_product_text(scan_text(spark, path))

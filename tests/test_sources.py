@@ -124,3 +124,16 @@ def test_order_parse_accepts_and_rejects(spark):
     ])
     relaxed = accepted_orders(parse_order_text(lines, allow_empty_customer=True))
     assert relaxed.filter(F.col("order_id") == 3).count() == 1
+
+
+def test_ingest_from_text_files(spark):
+    root = tempfile.mkdtemp(prefix="dump-")
+    write(root, "orders/part-0", "\n".join(ORDER_LINES) + "\n")
+    write(root, "products/part-0", "\n".join(PRODUCT_LINES[:9]) + "\r\n")
+    from storelens.sources import ingest_orders, ingest_products
+
+    orders = ingest_orders(spark, f"{root}/orders")
+    assert accepted_orders(orders).count() == 5
+    assert orders.filter(F.col("file").endswith("orders/part-0")).count() == len(ORDER_LINES)
+    products = ingest_products(spark, f"{root}/products")
+    assert accepted_products(products).count() == 9
