@@ -185,3 +185,35 @@ def test_directory_rollup(spark):
         "/var/log/a": (3, 2),
         "/var/log/a/b": (1, 1),
     }
+
+
+LINE_KINDS = [
+    "INFO ok",
+    "payment ok",
+    "ERROR payment BadException",
+    "error payment x exception",
+    "exception before error payment",
+    RULE,
+    "*" * 28,
+    "ERROR payment Exception " + RULE,
+    "",
+]
+
+
+def test_property_search_matches_model(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    file_lines = st.lists(st.sampled_from(LINE_KINDS), min_size=0, max_size=700)
+
+    @settings(
+        max_examples=4,
+        deadline=None,
+        suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow],
+    )
+    @given(st.lists(file_lines, min_size=1, max_size=6))
+    def check(contents):
+        files = {f"/logs/d{i % 2}/f{i}.log": lines for i, lines in enumerate(contents)}
+        assert run(spark, files, bucket=256, fold_limit=3) == model(files)
+
+    check()
