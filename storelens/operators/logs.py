@@ -12,19 +12,20 @@ Rules of the search, per file in line order:
 Whether a candidate opens a block depends on where the previous block ended, which looks like
 a sequential scan. It is computed without one:
 
-1. Only candidate and rule lines are kept (a small share of the input).
-2. Each keeps the running number ``k`` of rule lines in its file up to itself. A candidate's
-   block end does not depend on other candidates: the least of ``start + max_body``, the file's
-   last line and the rule line numbered ``k + rules_to_close`` (an equi-join on the ordinal).
-3. Candidates are cut into *islands*: a new island starts where a candidate starts after every
-   earlier candidate's end. Islands are independent: the first candidate of each opens a block.
-4. A lone candidate is an opener outright. Islands of several candidates, which need the
-   sequential rule "open if you start after the last opened block's end", are resolved one
-   island per group with a vectorised pandas function.
-
-Running counts and maxima go through ``running_aggregate``, which splits a file into
-line-number buckets, so a file holding much of the data never sits in one task. Hits and body
-lines are joined back on ``(file, line_no)``, which spreads every file over all partitions.
+1. Only candidate and rule lines are kept, a small share of the input, in one scan.
+2. Every bound in the rules is at most ``max_body`` lines long. A window looking
+   ``max_body`` lines ahead gives each candidate its block end (and rule count) on its own.
+   A window looking back gives the greatest earlier end: a candidate past it starts an
+   *island*, and one whose next candidate lies beyond its own end opens a block outright.
+   Both windows run per ``(file, line bucket)`` with a halo of ``max_body`` lines copied from
+   the neighbouring bucket, so a file holding much of the data never sits in one task.
+3. Candidates of islands with several members are grouped by island (named through a
+   bucketed running maximum, ``operators.ordered``) and resolved by the sequential rule: open
+   when past the last opened block's end. This is a fold in the JVM for islands of up to
+   ``fold_limit`` members, and a pandas scan beyond that.
+4. Lines are joined back to the blocks through an index keyed by ``(file, 256-line bucket)``.
+   It is broadcast when the candidate count bounds it small enough, so the log lines are not
+   shuffled.
 
 Line numbers are taken to be consecutive positions within a file (as ``scan_text_tree``
 produces them); the ``max_body``-th body line is ``start + max_body``.
@@ -96,7 +97,13 @@ def _with_halo(df: DataFrame, order_col: str, width: int, reach: int, forward: b
     )
 
 
-def log_exception_blocks(
+def log_exception_blocks(lines: DataFrame, needle: str, **block_options) -> DataFrame:
+    """Non-overlapping exception blocks: ``file, start_line, end_line, body_lines,
+    rule_lines`` (an empty body has ``end_line = start_line``). See ``_exception_blocks``."""
+    return _exception_blocks(lines, needle, **block_options)[0]
+
+
+def _exception_blocks(
     lines: DataFrame,
     needle: str,
     max_body: int = 200,
@@ -105,8 +112,10 @@ def log_exception_blocks(
     bucket: int = 1 << 16,
     fold_limit: int = 1000,
     clip_to_file: bool = True,
-) -> DataFrame:
-    """Non-overlapping exception blocks: ``file, start_line, end_line, body_lines,
+) -> tuple[DataFrame, int]:
+    """The blocks and the number of candidate lines (an upper bound on the blocks).
+
+    Non-overlapping exception blocks: ``file, start_line, end_line, body_lines,
     rule_lines`` (an empty body has ``end_line = start_line``).
 
     Every bound in the rules is at most ``max_body`` lines long, so all per-candidate facts
@@ -179,6 +188,7 @@ def log_exception_blocks(
         .drop("_halo", "_prev_end")
         .checkpoint(eager=True)
     )
+    candidates = classified.count()
 
     cols = ["file", "start_line", "end_line", "rule_lines"]
     single = classified.filter(F.col("_alone")).select(*cols)
@@ -254,13 +264,14 @@ def log_exception_blocks(
         blocks = blocks.join(last_line, "file").withColumn(
             "end_line", F.least(F.col("end_line"), F.col("_last"))
         )
-    return blocks.select(
+    result = blocks.select(
         "file",
         "start_line",
         "end_line",
         (F.col("end_line") - F.col("start_line")).alias("body_lines"),
         "rule_lines",
     )
+    return result, candidates
 
 
 def block_body_lines(blocks: DataFrame) -> DataFrame:
@@ -280,14 +291,11 @@ INDEX_BUCKET = 256
 def block_index(lines: DataFrame, needle: str, **block_options) -> DataFrame:
     """The blocks of ``lines`` keyed by ``(_ifile, _ibucket)`` for joining back to lines.
 
-    The blocks are computed once and written to the session's shared checkpoint folder, which
-    cuts the long plan behind them and gives their exact count. That count decides whether
-    the index is broadcast: then the lines are never shuffled to find their block.
+    The candidates behind the blocks are written once to the session's shared checkpoint
+    folder (see ``_exception_blocks``); their count bounds the number of blocks and decides
+    whether the index is broadcast: then the lines are never shuffled to find their block.
     """
-    shared_dir(lines.sparkSession)
-    blocks = log_exception_blocks(lines, needle, clip_to_file=False, **block_options).select(
-        "file", "start_line", "end_line"
-    ).checkpoint(eager=True)
+    blocks, candidates = _exception_blocks(lines, needle, clip_to_file=False, **block_options)
     width = F.lit(INDEX_BUCKET)
     index = blocks.select(
         F.col("file").alias("_ifile"),
@@ -297,7 +305,7 @@ def block_index(lines: DataFrame, needle: str, **block_options) -> DataFrame:
             F.sequence(F.floor(F.col("start_line") / width), F.floor(F.col("end_line") / width))
         ).alias("_ibucket"),
     )
-    if blocks.count() <= MAX_BROADCAST_BLOCKS:
+    if candidates <= MAX_BROADCAST_BLOCKS:
         index = F.broadcast(index)
     return index
 
