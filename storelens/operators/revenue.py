@@ -15,13 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.dates import (
-    epoch_ms_to_date,
-    epoch_ms_to_utc,
-    year_key,
-    year_month_key,
-)
-from storelens.functions.money import MONEY, money, narrow_money
+from storelens.functions.dates import epoch_ms_to_date, year_month_key
+from storelens.functions.money import MONEY, money
+from storelens.sinks.writers import text_to_lines
 
 ORDER_COLUMNS = ["order_id", "order_date", "order_customer_id", "order_status"]
 ITEM_COLUMNS = [
@@ -136,8 +132,6 @@ def revenue_preview(orders: DataFrame, items: DataFrame, n: int = 20) -> DataFra
 
 def daily_revenue_csv_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The daily revenue report rendered as headerless comma-delimited ``line`` values."""
-    from storelens.sinks.writers import text_to_lines
-
     return text_to_lines(daily_revenue(orders, items))
 
 

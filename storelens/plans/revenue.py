@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -17,6 +19,8 @@ from storelens.sinks.writers import sink_parquet, sink_text_lines, text_to_lines
 from storelens.sources.tables import read_table
 from storelens.workspace import fresh_dir
 
+log = logging.getLogger(__name__)
+
 
 def daily_revenue_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -47,30 +51,79 @@ def revenue_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.option("lineSep", "\n").text(out).withColumnRenamed("value", "line")
 
 
-def _two(fn):
-    def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return fn(shop_orders(spark, data_dir), order_items(spark, data_dir))
+def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day and status: revenue and distinct orders, sorted newest first."""
+    return rev.daily_revenue(shop_orders(spark, data_dir), order_items(spark, data_dir))
+
+
+def daily_revenue_decimal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily revenue report in Spark SQL, the total as DECIMAL(10,2)."""
+    return rev.daily_revenue_decimal(shop_orders(spark, data_dir), order_items(spark, data_dir))
+
+
+def daily_revenue_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue per status counting item rows instead of orders."""
+    return rev.daily_revenue_lines(shop_orders(spark, data_dir), order_items(spark, data_dir))
+
+
+def revenue_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 20 rows of the sorted daily revenue report, numbered."""
+    return rev.revenue_preview(shop_orders(spark, data_dir), order_items(spark, data_dir))
+
+
+def order_item_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order joined to each of its item rows."""
+    return rev.order_item_pairs(shop_orders(spark, data_dir), order_items(spark, data_dir))
+
+
+def orders_without_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that no item row points to."""
+    return rev.orders_without_items(shop_orders(spark, data_dir), order_items(spark, data_dir))
+
+
+def orphan_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item rows whose order is missing from the export."""
+    return rev.orphan_order_items(shop_orders(spark, data_dir), order_items(spark, data_dir))
+
+
+def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: orders, first and last day, items and revenue."""
+    return rev.customer_order_summary(shop_orders(spark, data_dir), order_items(spark, data_dir))
+
+
+def top_products_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five products with the highest revenue in each UTC month."""
+    return rev.top_products_by_month(shop_orders(spark, data_dir), order_items(spark, data_dir))
+
+
+def items_per_order_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders have 0, 1, 2, ... item rows."""
+    return rev.items_per_order_histogram(shop_orders(spark, data_dir), order_items(spark, data_dir))
+
+
+def status_revenue_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC month and status: revenue and its share of the month."""
+    return rev.status_revenue_share_by_month(shop_orders(spark, data_dir), order_items(spark, data_dir))
+
+
+def top_customers_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 customers with the highest item revenue."""
+    return rev.top_customers_by_revenue(shop_orders(spark, data_dir), order_items(spark, data_dir))
+
+
+def daily_revenue_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day: revenue and its year-to-date running total."""
+    return rev.daily_revenue_running_total(shop_orders(spark, data_dir), order_items(spark, data_dir))
+
 
-    job.__name__ = fn.__name__
-    job.__doc__ = fn.__doc__
-    return job
+def average_order_value_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day: orders with items, revenue and average order value."""
+    return rev.average_order_value_by_day(shop_orders(spark, data_dir), order_items(spark, data_dir))
 
 
-daily_revenue = _two(rev.daily_revenue)
-daily_revenue_decimal = _two(rev.daily_revenue_decimal)
-daily_revenue_lines = _two(rev.daily_revenue_lines)
-revenue_preview = _two(rev.revenue_preview)
-order_item_join = _two(rev.order_item_pairs)
-orders_without_items = _two(rev.orders_without_items)
-orphan_order_items = _two(rev.orphan_order_items)
-customer_order_summary = _two(rev.customer_order_summary)
-top_products_by_month = _two(rev.top_products_by_month)
-items_per_order_histogram = _two(rev.items_per_order_histogram)
-status_revenue_share_by_month = _two(rev.status_revenue_share_by_month)
-top_customers_by_revenue = _two(rev.top_customers_by_revenue)
-daily_revenue_running_total = _two(rev.daily_revenue_running_total)
-average_order_value_by_day = _two(rev.average_order_value_by_day)
-approx_daily_orders = _two(rev.approx_daily_orders)
+def approx_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue with sketch-estimated distinct orders."""
+    return rev.approx_daily_orders(shop_orders(spark, data_dir), order_items(spark, data_dir))
 
 
 def daily_revenue_new_york(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +135,7 @@ def daily_revenue_new_york(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_items_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None):
     """Publish the item export with one row per item id, replacing earlier output; returns
-    the published table. The number of removed rows is in ``removed_rows`` of the returned
-    DataFrame's job report (see ``order_items_dedup_report``)."""
+    the published table. ``order_items_dedup_report`` also returns the removed row count."""
     return order_items_dedup_report(spark, data_dir, out_dir)[0]
 
 
@@ -94,6 +146,7 @@ def order_items_dedup_report(spark: SparkSession, data_dir: str, out_dir: str |
     sink_parquet(rev.order_items_dedup(items), out, "snappy")
     published = spark.read.parquet(out)
     removed = items.count() - published.count()
+    log.info("order_items_dedup removed %d repeated item rows", removed)
     return published, removed
 
 
