@@ -124,8 +124,14 @@ def test_published_rows_match_reference_sql(spark, sf001, scratch_dir, name):
     assert_same(job(spark, sf001, out_dir=scratch_dir), sql, sf001)
 
 
-@pytest.mark.parametrize("name", ["daily_revenue", "log_search", "order_status_report",
-                                  "category_price_stats_rows", "log_file_summary"])
+@pytest.mark.parametrize("name", sorted(CASES))
 def test_odd_rows_match_reference_sql(spark, odd_dir, name):
-    job, sql = {**CASES, **PUBLISHING}[name]
+    """The small tables with nulls, repeated rows and repeated keys."""
+    job, sql = CASES[name]
     assert_same(job(spark, odd_dir), sql, odd_dir)
+
+
+@pytest.mark.parametrize("name", ["log_search", "order_ingest_text", "category_price_report"])
+def test_odd_rows_published(spark, odd_dir, scratch_dir, name):
+    job, sql = PUBLISHING[name]
+    assert_same(job(spark, odd_dir, out_dir=scratch_dir), sql, odd_dir)
