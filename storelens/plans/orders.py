@@ -293,3 +293,22 @@ WHERE len(f) >= 4
   AND (trim(f[3]) = '' OR coalesce(regexp_full_match(trim(f[3]), '[+-]?[0-9]+')
                                    AND TRY_CAST(trim(f[3]) AS BIGINT) IS NOT NULL, false))
 """
+
+
+def yearly_status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year of the text dump's dates and status: the year's and the status's orders."""
+    return ops.status_breakdown(text_orders(spark, data_dir), "year")
+
+
+YEARLY_STATUS_BREAKDOWN_SQL = f"""
+WITH {ORDER_TEXT_CTE_SQL},
+per AS (
+    SELECT substr(order_date, 1, 4) AS period, order_status, COUNT(*) AS status_orders
+    FROM text_orders
+    WHERE regexp_matches(order_date, '{_MONTH}')
+    GROUP BY 1, 2
+)
+SELECT period, CAST(SUM(status_orders) OVER (PARTITION BY period) AS BIGINT) AS total_orders,
+       order_status, status_orders
+FROM per ORDER BY period DESC, status_orders DESC, order_status
+"""

@@ -52,6 +52,9 @@ CASES = {
     "orders_per_month": (orders.orders_per_month, orders.ORDERS_PER_MONTH_SQL),
     "orders_per_year": (orders.orders_per_year, orders.ORDERS_PER_YEAR_SQL),
     "daily_status_breakdown": (orders.daily_status_breakdown, orders.DAILY_STATUS_BREAKDOWN_SQL),
+    "yearly_status_breakdown": (
+        orders.yearly_status_breakdown, orders.YEARLY_STATUS_BREAKDOWN_SQL
+    ),
     "orders_in_period": (orders.orders_in_period, orders.ORDERS_IN_PERIOD_SQL),
     "order_status_report": (orders.order_status_report, orders.ORDER_STATUS_REPORT_SQL),
     "monthly_status_breakdown": (
