@@ -55,6 +55,7 @@ def run(spark, files, partitions=None, **options):
     return found, blocks
 
 
+# A made-up log file covering each rule of the search.
 HAND = {
     "/logs/app/a.log": [
         "INFO payment payment",
@@ -94,6 +95,7 @@ def test_cap_and_chain(spark):
 
 
 def random_files(seed: int, count: int = 25, max_len: int = 1200):
+    """Made-up log files drawn from a few line kinds, weighted so blocks overlap often."""
     rnd = random.Random(seed)
     kinds = [
         ("INFO all good", 30),
@@ -187,6 +189,7 @@ def test_directory_rollup(spark):
     }
 
 
+# Made-up log line kinds for the property test.
 LINE_KINDS = [
     "INFO ok",
     "payment ok",

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from storelens.sinks.writers import sink_delimited, sink_parquet
 from storelens.sources.tables import AVRO_FORMAT, scan_avro
 
+# Made-up report rows with values that need quoting.
 ROWS = [
     (1, "plain", Decimal("10.50")),
     (2, "with, comma", Decimal("0.00")),
