@@ -14,13 +14,24 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path)
 
 
+# The split table is broadcast to the lines when it has at most this many rows (one per file
+# split, a few tens of MB); beyond it the lines are joined to it by a shuffle.
+MAX_BROADCAST_SPLITS = 500_000
+
+
 def number_lines(raw: DataFrame) -> DataFrame:
     """Number the lines of a text scan ``(_path, _block, line)`` 1-based within each file.
 
     ``raw`` must come straight from a text file scan (or a micro-batch of a text file
     stream), before any filter or shuffle, so that rows of one split are consecutive within a
     partition. Returns ``(_path, line_no, line)``.
+
+    The per-split offsets (one row per split) are computed first and written to the shared
+    checkpoint folder. Their count is exact, and when it is small enough the table is broadcast,
+    so the lines themselves are never shuffled.
     """
+    from storelens.workspace import shared_dir
+
     raw = raw.withColumn("_rid", F.monotonically_increasing_id())
     splits = raw.groupBy("_path", "_block").agg(
         F.min("_rid").alias("_first_rid"), F.count(F.lit(1)).alias("_rows")
@@ -28,12 +39,15 @@ def number_lines(raw: DataFrame) -> DataFrame:
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1
     )
+    shared_dir(raw.sparkSession)
     offsets = splits.select(
         "_path",
         "_block",
         "_first_rid",
         F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
-    )
+    ).checkpoint(eager=True)
+    if offsets.count() <= MAX_BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
     return raw.join(offsets, ["_path", "_block"]).select(
         "_path",
         (F.col("_offset") + F.col("_rid") - F.col("_first_rid") + 1).alias("line_no"),
@@ -61,7 +75,8 @@ def scan_text_tree(
     consecutive within a split), the rows of every split are counted, the counts are
     prefix-summed per file in split order, and each row's position is its split's offset plus
     its distance from the split's first id. Only the split table (one row per split) is
-    shuffled. The files must not change while the job runs, since they are read twice.
+    shuffled, and it is broadcast back when small enough. The files must not change while
+    the job runs, since they are read twice.
 
     With ``relative`` the file column is the path below ``root``, starting with ``/``;
     otherwise it is the full URI Spark reports. Names starting with ``.`` or ``_`` are skipped,
