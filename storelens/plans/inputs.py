@@ -10,12 +10,12 @@ from storelens.sources.products_text import accepted_products, parse_product_tex
 from storelens.sources.tables import read_table
 
 
-def shop_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "shop_orders")
+def shop_orders(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return read_table(spark, data_dir, "shop_orders", fmt)
 
 
-def order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "order_items")
+def order_items(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return read_table(spark, data_dir, "order_items", fmt)
 
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:

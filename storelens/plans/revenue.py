@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 
 
 def daily_revenue_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet"
 ) -> DataFrame:
     """The daily revenue job.
 
@@ -31,10 +31,13 @@ def daily_revenue_report(
     computed once and written as one gzip Parquet file; the snappy Parquet file and the
     headerless comma-delimited text file are written from that small result, each replacing
     earlier output under ``out_dir`` (``gzip/``, ``snappy/``, ``text/``). Returns the rows as
-    read back from the published Parquet.
+    read back from the published Parquet. The exports are read as ``fmt`` (``parquet`` or
+    ``avro``).
     """
     out = (out_dir or fresh_dir(spark, "daily_revenue_report")).rstrip("/")
-    result = rev.daily_revenue(shop_orders(spark, data_dir), order_items(spark, data_dir))
+    result = rev.daily_revenue(
+        shop_orders(spark, data_dir, fmt), order_items(spark, data_dir, fmt)
+    )
     sink_parquet(result, f"{out}/gzip", "gzip", single_file=True)
     published = rev.sort_revenue(spark.read.parquet(f"{out}/gzip"))
     sink_parquet(published, f"{out}/snappy", "snappy", single_file=True)

@@ -28,19 +28,22 @@ SCHEMAS: dict[str, str] = {
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
+    return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` (``<data_dir>/<name>.parquet``).
+def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read table ``name`` from ``data_dir`` (``<data_dir>/<name>.<fmt>``), ``fmt`` being
+    ``parquet`` or ``avro``.
 
     Known shop tables are read with their declared schema; other tables as stored.
     """
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    if fmt == "avro":
+        return reader.format(AVRO_FORMAT).load(table_path(data_dir, name, fmt))
+    return reader.format(fmt).load(table_path(data_dir, name, fmt))
 
 
 def scan_avro(spark: SparkSession, path: str) -> DataFrame:

@@ -66,3 +66,17 @@ def test_avro_round_trip(spark):
     df.write.format(AVRO_FORMAT).mode("overwrite").save(f"{out}/orders")
     back = scan_avro(spark, f"{out}/orders")
     assert [tuple(r) for r in back.collect()] == [(1, 1374710400000, 101, "CLOSED")]
+
+
+def test_daily_revenue_report_from_avro_exports(spark, sf0001):
+    from storelens.plans import revenue
+    from storelens.plans.inputs import order_items, shop_orders
+
+    exports = tempfile.mkdtemp(prefix="avro-exports-")
+    shop_orders(spark, sf0001).write.format(AVRO_FORMAT).save(f"{exports}/shop_orders.avro")
+    order_items(spark, sf0001).write.format(AVRO_FORMAT).save(f"{exports}/order_items.avro")
+    from_avro = revenue.daily_revenue_report(
+        spark, exports, out_dir=tempfile.mkdtemp(prefix="out-"), fmt="avro"
+    )
+    from_parquet = revenue.daily_revenue(spark, sf0001)
+    assert [tuple(r) for r in from_avro.collect()] == [tuple(r) for r in from_parquet.collect()]
