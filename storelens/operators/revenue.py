@@ -322,7 +322,7 @@ def monthly_revenue_by_category(
         F.count(F.lit(1)).alias("lines"),
     )
     with_cat = per_product.join(_product_category(products), "product_id", "left")
-    # The category list is a fixed, small reference table.
+    # The category list is a small lookup table of fixed size.
     cats = F.broadcast(categories.select("category_id", "category_name"))
     per_cat = with_cat.groupBy("period", "category_id").agg(
         F.coalesce(F.sum("amount"), _zero()).cast(MONEY).alias("revenue"),

@@ -1,4 +1,4 @@
-"""Report invariants: hand-made fixtures, equivalent forms agreeing, results independent of
+"""Report invariants: hand-made inputs, equivalent forms agreeing, results independent of
 partitioning and session time zone, and approximate reports within their bounds."""
 
 from __future__ import annotations
