@@ -78,20 +78,21 @@ def log_exception_candidates(lines: DataFrame, needle: str) -> DataFrame:
     return lines.filter(candidate_flag(needle)).select(*LINE_COLUMNS)
 
 
-def _with_halo(df: DataFrame, order_col: str, width: int, reach: int, forward: bool):
-    """Assign rows to ``(file, _part)`` partitions of ``width`` lines, copying each row that
-    lies within ``reach`` lines of a partition edge into the neighbouring partition as a
-    ``_halo`` row, so a window frame reaching ``reach`` lines ``forward`` (or backward) sees
-    every row it needs without partitioning by the whole file."""
+def _with_halo(df: DataFrame, order_col: str, width: int, reach: int) -> DataFrame:
+    """Assign rows to ``(file, _part)`` partitions of ``width`` lines. Each row within
+    ``reach`` lines of a partition edge is also copied into the neighbouring partition as a
+    ``_halo`` row. Windows whose frames reach ``reach`` lines ahead or behind then see every
+    row they need, without partitioning by the whole file."""
     home = F.floor(F.col(order_col) / F.lit(width))
     offset = F.col(order_col) - home * F.lit(width)
-    if forward:
-        # Rows near the start of a bucket are looked ahead at from the previous bucket.
-        extra = F.when(offset < reach, home - 1)
-    else:
-        # Rows near the end of a bucket are looked back at from the next bucket.
-        extra = F.when(offset >= width - reach, home + 1)
-    parts = F.filter(F.array(home, extra), lambda p: p.isNotNull())
+    # Rows near a bucket's start are looked ahead at from the previous bucket; rows near its
+    # end are looked back at from the next one.
+    copies = F.array(
+        home,
+        F.when(offset < reach, home - 1),
+        F.when(offset >= width - reach, home + 1),
+    )
+    parts = F.filter(copies, lambda p: p.isNotNull())
     return df.select("*", F.explode(parts).alias("_part")).withColumn(
         "_halo", F.col("_part") != home
     )
@@ -142,41 +143,43 @@ def _exception_blocks(
         is_rule_line("line", rule_width).alias("_rule"),
     ).filter(F.col("_cand") | F.col("_rule"))
 
-    ahead = Window.partitionBy("file", "_part").orderBy("line_no").rangeBetween(1, max_body)
+    # One partitioning serves both windows. A row's end needs rows up to max_body lines
+    # ahead; the look-back needs the ends of candidates up to max_body lines behind, whose own
+    # look-ahead stays within the bucket and its halo.
+    order = Window.partitionBy("file", "_part").orderBy("line_no")
+    ahead = order.rangeBetween(1, max_body)
+    behind = order.rangeBetween(-max_body, -1)
     rule_at = F.when(F.col("_rule"), F.col("line_no"))
-    looked = _with_halo(flagged, "line_no", bucket, max_body, forward=True).select(
+    # The file's end is applied at the very end: no candidate lies beyond it, so ignoring it
+    # here changes no decision about which candidates open blocks.
+    end_line = F.when(
+        F.col("_cand"),
+        F.least(
+            F.col("line_no") + F.lit(max_body),
+            F.nth_value(rule_at, rules_to_close, True).over(ahead),
+        ),
+    )
+    looked = _with_halo(flagged, "line_no", bucket, max_body).select(
         "file",
+        "_part",
         "line_no",
         "_cand",
         "_halo",
-        F.nth_value(rule_at, rules_to_close, True).over(ahead).alias("_close"),
-        F.count(rule_at).over(ahead).alias("_rules_ahead"),
-        F.min(F.when(F.col("_cand"), F.col("line_no"))).over(ahead).alias("_next_cand"),
-    ).filter(F.col("_cand") & ~F.col("_halo"))
-
-    # The file's end is applied at the very end: no candidate lies beyond it, so ignoring it
-    # here changes no decision about which candidates open blocks.
-    spans = looked.select(
-        "file",
-        F.col("line_no").alias("start_line"),
-        F.least(F.col("line_no") + F.lit(max_body), F.col("_close")).alias("end_line"),
+        end_line.alias("end_line"),
         # Within max_body lines, fewer than rules_to_close rules means none closed the body.
-        F.least(F.col("_rules_ahead"), F.lit(rules_to_close)).alias("rule_lines"),
-        "_next_cand",
-    )
-
-    behind = Window.partitionBy("file", "_part").orderBy("start_line").rangeBetween(
-        -max_body, -1
+        F.least(F.count(rule_at).over(ahead), F.lit(rules_to_close)).alias("rule_lines"),
+        F.min(F.when(F.col("_cand"), F.col("line_no"))).over(ahead).alias("_next_cand"),
     )
-    classified = _with_halo(spans, "start_line", bucket, max_body, forward=False).select(
+    classified = looked.select(
         "file",
-        "start_line",
+        F.col("line_no").alias("start_line"),
         "end_line",
         "rule_lines",
         "_next_cand",
+        "_cand",
         "_halo",
         F.max("end_line").over(behind).alias("_prev_end"),
-    ).filter(~F.col("_halo"))
+    ).filter(F.col("_cand") & ~F.col("_halo"))
     head = F.col("_prev_end").isNull() | (F.col("start_line") > F.col("_prev_end"))
     alone = F.col("_next_cand").isNull() | (F.col("_next_cand") > F.col("end_line"))
     # Written once to the shared checkpoint folder: the branches below all start here, and
@@ -185,7 +188,7 @@ def _exception_blocks(
     classified = (
         classified.withColumn("_head", head)
         .withColumn("_alone", head & alone)
-        .drop("_halo", "_prev_end")
+        .drop("_halo", "_prev_end", "_cand")
         .checkpoint(eager=True)
     )
     candidates = classified.count()
