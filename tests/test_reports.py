@@ -206,3 +206,45 @@ def test_approximate_reports_within_bounds(spark, sf001):
         for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             ranks = [k + 1 for k, x in enumerate(values) if x == v]
             assert any(abs(rank - q * r.n) <= 0.01 * r.n + 1 for rank in ranks)
+
+
+def test_catalogue_latest_matches_last_listing(spark):
+    import tempfile
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    # A made-up catalogue: products listed again at new prices, plus broken lines.
+    lines = [
+        "1|2|Ball||10.00|img/1",
+        "2|2|Net||20.00|img/2",
+        "1|2|Ball||12.50|img/1",
+        "3|4|Bad||N/A|img/3",
+        "2|3|Net v2||19.99|img/2b",
+        "3|4|Tent||99.00|img/3",
+        "1|2|Ball||11.00|img/1",
+        "",
+    ]
+    folder = tempfile.mkdtemp(prefix="catalogue-")
+    pq.write_table(pa.table({"value": lines}), f"{folder}/product_text.parquet",
+                   row_group_size=3)
+    got = {r.productID: r for r in product_jobs.product_catalogue_latest(spark, folder).collect()}
+    want = {}
+    listings = {}
+    for value in lines:
+        f = value.split("|")
+        if len(f) < 6 or not f[0].strip().isdigit() or not f[1].strip().isdigit():
+            continue
+        try:
+            price = float(f[4])
+        except ValueError:
+            continue
+        pid = int(f[0])
+        want[pid] = (int(f[1]), f[2], price, f[5])
+        listings[pid] = listings.get(pid, 0) + 1
+    assert set(got) == set(want)
+    for pid, (cat, name, price, image) in want.items():
+        r = got[pid]
+        assert (r.productCatID, r.productName, r.productImage) == (cat, name, image)
+        assert abs(r.productPrice - price) < 1e-4
+        assert r.listings == listings[pid]
