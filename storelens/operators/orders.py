@@ -256,3 +256,16 @@ def order_dump_reconciliation(text_orders: DataFrame, orders: DataFrame) -> Data
     return both.select("order_id", issue.alias("issue"), "text_status", "export_status").filter(
         F.col("issue").isNotNull()
     )
+
+
+def order_status_transitions(text_orders: DataFrame, orders: DataFrame) -> DataFrame:
+    """For orders present in both the text dump and the export: how many pass from each dump
+    status to each export status (equal pairs included), to see how statuses moved between
+    the two extracts. ``text_orders`` is as for ``order_dump_reconciliation``."""
+    text = text_orders.groupBy("order_id").agg(F.min("order_status").alias("text_status"))
+    export = orders.select("order_id", F.col("order_status").alias("export_status"))
+    return (
+        text.join(export, "order_id", "inner")
+        .groupBy("text_status", "export_status")
+        .agg(F.count(F.lit(1)).alias("orders"))
+    )

@@ -116,17 +116,29 @@ def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> Da
     return ops.approx_distinct_customers_by_month(shop_orders(spark, data_dir))
 
 
-def order_dump_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders missing from the dump or the export, or with differing statuses."""
+def _dump_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(order_id, order_status) of dump lines whose id parses; empty status read as null."""
     parsed = parsed_order_text(spark, data_dir)
-    # Only the id must parse here; an empty status is read as null.
-    text = parsed.filter(
+    return parsed.filter(
         F.col("reason").isNull() | (F.col("reason") == "bad_customer")
     ).select(
         "order_id",
         F.when(F.col("order_status") != "", F.col("order_status")).alias("order_status"),
     )
-    return ops.order_dump_reconciliation(text, shop_orders(spark, data_dir))
+
+
+def order_dump_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders missing from the dump or the export, or with differing statuses."""
+    return ops.order_dump_reconciliation(
+        _dump_statuses(spark, data_dir), shop_orders(spark, data_dir)
+    )
+
+
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of (dump status, export status) pairs over orders in both extracts."""
+    return ops.order_status_transitions(
+        _dump_statuses(spark, data_dir), shop_orders(spark, data_dir)
+    )
 
 
 # --- DuckDB reference SQL ------------------------------------------------------------------
@@ -312,3 +324,18 @@ SELECT period, CAST(SUM(status_orders) OVER (PARTITION BY period) AS BIGINT) AS
        order_status, status_orders
 FROM per ORDER BY period DESC, status_orders DESC, order_status
 """
+
+
+ORDER_STATUS_TRANSITIONS_SQL = f"""
+WITH {ORDER_TEXT_CTE_SQL},
+text_status AS (
+    SELECT TRY_CAST(trim(f[1]) AS BIGINT) AS order_id, MIN(NULLIF(f[4], '')) AS text_status
+    FROM order_text_split
+    WHERE len(f) >= 4 AND coalesce(regexp_full_match(trim(f[1]), '[+-]?[0-9]+')
+                                  AND TRY_CAST(trim(f[1]) AS BIGINT) IS NOT NULL, false)
+    GROUP BY 1
+)
+SELECT t.text_status, o.order_status AS export_status, COUNT(*) AS orders
+FROM text_status t JOIN shop_orders o ON t.order_id = o.order_id
+GROUP BY 1, 2
+"""

@@ -74,6 +74,9 @@ CASES = {
     "order_dump_reconciliation": (
         orders.order_dump_reconciliation, orders.ORDER_DUMP_RECONCILIATION_SQL
     ),
+    "order_status_transitions": (
+        orders.order_status_transitions, orders.ORDER_STATUS_TRANSITIONS_SQL
+    ),
     "category_price_stats_decimal": (
         products.category_price_stats_decimal, products.CATEGORY_PRICE_STATS_DECIMAL_SQL
     ),
