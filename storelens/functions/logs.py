@@ -62,11 +62,20 @@ def exception_type(line: Column | str) -> Column:
 
 
 def stamp_to_ms(ts: Column | str) -> Column:
-    """Milliseconds since 1970-01-01 of a ``YYYY-MM-DD HH:MM:SS,mmm`` wall-clock stamp."""
+    """Milliseconds since 1970-01-01 of a ``YYYY-MM-DD HH:MM:SS,mmm`` wall-clock stamp; null
+    for an impossible date or time."""
     c = _col(ts)
-    base = F.to_timestamp_ntz(F.substring(c, 1, 19), F.lit("yyyy-MM-dd HH:mm:ss"))
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(c, start, length).try_cast("int")
+
+    seconds = F.concat(F.substring(c, 18, 2), F.lit("."), F.substring(c, 21, 3))
+    stamp = F.try_make_timestamp_ntz(
+        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
+        seconds.try_cast("decimal(16,6)"),
+    )
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("SECOND", epoch, base) * 1000 + F.substring(c, 21, 3).cast("bigint")
+    return F.timestamp_diff("MILLISECOND", epoch, stamp)
 
 
 def directory_prefixes(path: Column | str) -> Column:

@@ -220,3 +220,24 @@ def test_property_search_matches_model(spark):
         assert run(spark, files, bucket=256, fold_limit=3) == model(files)
 
     check()
+
+
+def test_late_lines_and_impossible_stamps(spark):
+    # Made-up records: one written late, one with an impossible month.
+    rows = [
+        ("/x.log", 1, "2014-07-25 10:12:01,123 INFO a"),
+        ("/x.log", 2, "2014-07-25 10:15:00,000 INFO b"),
+        ("/x.log", 3, "2014-07-25 10:13:00,500 ERROR c"),
+        ("/x.log", 4, "\tat somewhere"),
+        ("/x.log", 5, "2014-13-25 10:13:00,500 INFO d"),
+    ]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = [tuple(r) for r in logs.log_late_lines(df, bucket=2).orderBy("line_no").collect()]
+    assert got[0] == ("/x.log", 3, "2014-07-25 10:13:00,500", "2014-07-25 10:15:00,000", 119500)
+    assert [r[1] for r in got] == [3]
+    from pyspark.sql import functions as F
+
+    from storelens.functions.logs import stamp_to_ms
+
+    ms = df.orderBy("line_no").select(stamp_to_ms(F.substring("line", 1, 23)).alias("ms")).collect()
+    assert ms[0].ms == 1406283121123 and ms[4].ms is None
