@@ -100,10 +100,9 @@ def with_class_weights(features: DataFrame) -> DataFrame:
 def fraud_risk_scores(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Learn from orders marked SUSPECTED_FRAUD and score every other order: ``order_id,
     order_customer_id, fraud_score`` (probability of the fraud class)."""
-    spark = orders.sparkSession
-    shared_dir(spark)
-    # Written once to the shared checkpoint folder: fitting makes several passes over it.
-    features = with_class_weights(order_features(orders, items)).checkpoint(eager=True)
+    shared_dir(orders.sparkSession)
+    # Written once to the shared checkpoint folder: the class share and the fit both read it.
+    features = with_class_weights(order_features(orders, items).checkpoint(eager=True))
     fitted = fraud_model(features).fit(features)
     scored = fitted.transform(features.filter(F.col("label") == 0.0))
     return scored.select(
@@ -141,10 +140,13 @@ def daily_revenue_forecast(
         ),
         "order_id",
     )
+    shared_dir(orders.sparkSession)
+    # One row per status and day, checkpointed: the last day and the fit both read it.
     daily = (
         joined.filter(F.col("order_date").isNotNull())
         .groupBy("order_status", epoch_ms_to_date("order_date").alias("day"))
         .agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("double").alias("revenue"))
+        .checkpoint(eager=True)
     )
     last_day = daily.agg(F.max("day")).first()[0]
     if last_day is None:

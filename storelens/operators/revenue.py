@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from storelens.functions.dates import epoch_ms_to_date, year_month_key
 from storelens.functions.money import MONEY, money
 from storelens.sinks.writers import text_to_lines
+from storelens.workspace import shared_dir
 
 ORDER_COLUMNS = ["order_id", "order_date", "order_customer_id", "order_status"]
 ITEM_COLUMNS = [
@@ -382,13 +383,16 @@ def items_without_catalogue(items: DataFrame, products: DataFrame) -> DataFrame:
 def approx_top_products(items: DataFrame, share: float = 0.01) -> DataFrame:
     """Products on at least ``share`` of all item rows, with their row counts.
 
-    Counts per product are combined map-side, so a product on a tenth of all rows costs no
-    more than any other. The row total is one scalar aggregate read before the filter. Counts
-    are exact, which meets any error bound asked of an estimate.
+    One pass over the items: counts per product are combined map-side (so a product on a
+    tenth of all rows costs no more than any other) and checkpointed, one row per product, to
+    the shared folder. The row total is then summed from those counts. Counts are exact,
+    which meets any error bound asked of an estimate.
     """
-    total = items.agg(F.count(F.lit(1))).first()[0]
-    return (
+    shared_dir(items.sparkSession)
+    counts = (
         items.groupBy("order_item_product_id")
         .agg(F.count(F.lit(1)).alias("rows_estimate"))
-        .filter(F.col("rows_estimate") >= F.lit(share * total))
+        .checkpoint(eager=True)
     )
+    total = counts.agg(F.sum("rows_estimate")).first()[0] or 0
+    return counts.filter(F.col("rows_estimate") >= F.lit(share * total))
