@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from storelens.functions.logs import record_level, record_timestamp, stamp_to_ms
-from storelens.operators.logs import log_search
+from storelens.operators.logs import log_hits_by_file
 from storelens.sources.text import number_lines, relative_path
 from storelens.streaming.batches import read_batches, trigger_options, write_batch
 
@@ -144,11 +144,9 @@ def start_incremental_log_search(
         numbered = number_lines(batch).select(
             relative_path(F.col("_path"), landing_dir).alias("file"), "line_no", "line"
         )
-        found = log_search(numbered, needle, **block_options)
-        hits = found.filter(F.col("kind") == "hit").groupBy("file").agg(
-            F.count(F.lit(1)).alias("hits")
+        write_batch(
+            log_hits_by_file(numbered, needle, **block_options), f"{out}/hit_counts", batch_id
         )
-        write_batch(hits, f"{out}/hit_counts", batch_id)
 
     return (
         raw.writeStream.foreachBatch(publish)
