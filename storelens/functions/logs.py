@@ -50,9 +50,10 @@ def record_timestamp(line: Column | str) -> Column:
 
 
 def record_level(line: Column | str) -> Column:
-    """The level word after a record line's time stamp, else null."""
-    c = _col(line)
-    return F.when(c.rlike(LEVEL_PATTERN), F.regexp_extract(c, LEVEL_PATTERN, 2))
+    """The level word after a record line's time stamp, else null (one regex evaluation: the
+    extract is empty when the line is not a record)."""
+    level = F.regexp_extract(_col(line), LEVEL_PATTERN, 2)
+    return F.when(level != "", level)
 
 
 def exception_type(line: Column | str) -> Column:
