@@ -7,7 +7,8 @@ Subpackages:
 * ``operators`` -- DataFrame -> DataFrame building blocks (joins, reports, log search).
 * ``plans``     -- runnable jobs that read a data folder and return a result DataFrame.
 * ``sinks``     -- writers for delimited text and compressed Parquet.
-* ``streaming`` -- incremental and streaming versions of the ingest and search jobs.
+* ``streaming`` -- incremental and streaming versions of the ingest, revenue and search jobs.
+* ``workspace`` -- the shared folder (``spark.checkpoint.dir``) for checkpoints and outputs.
 """
 
 __version__ = "0.1.0"

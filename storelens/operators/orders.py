@@ -9,7 +9,7 @@ scan or shuffle of the orders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.dates import (
@@ -78,7 +78,7 @@ def status_breakdown(orders: DataFrame, grain: str, contains: str | None = None)
     return _breakdown(per_status)
 
 
-def status_report_text(period, total, statuses):
+def status_report_text(period: Column, total: Column, statuses: Column) -> Column:
     """Report text of one period: a ``Fecha <period>, Total <n>`` header, one line per status
     (two tabs, a blank, the status padded to 20, a blank, a tab, a blank, the count) and a
     rule of 45 dashes, joined by newlines."""
@@ -94,7 +94,9 @@ def status_report_text(period, total, statuses):
     )
 
 
-def nested_status_report(orders: DataFrame, grains: tuple[str, ...] = ("month", "year")):
+def nested_status_report(
+    orders: DataFrame, grains: tuple[str, ...] = ("month", "year")
+) -> DataFrame:
     """One row per grain and period: total orders, the per-status counts as a sorted array
     (count descending, then status) and the printable report text."""
     # One pass over the orders: each order yields one (grain, period) row per grain.
