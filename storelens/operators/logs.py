@@ -52,7 +52,6 @@ from storelens.operators.ordered import DEFAULT_BUCKET, running_aggregate
 from storelens.workspace import shared_dir
 
 LINE_COLUMNS = ["file", "line_no", "line"]
-BLOCK_COLUMNS = ["file", "start_line", "end_line", "body_lines", "rule_lines"]
 
 
 def log_grep(lines: DataFrame, needle: str) -> DataFrame:
@@ -277,13 +276,6 @@ def _exception_blocks(
     return result, candidates
 
 
-def block_body_lines(blocks: DataFrame) -> DataFrame:
-    """``(file, line_no)`` of every line inside a block body (empty bodies give none)."""
-    return blocks.filter(F.col("end_line") > F.col("start_line")).select(
-        "file", F.explode(F.sequence(F.col("start_line") + 1, F.col("end_line"))).alias("line_no")
-    )
-
-
 # Blocks are broadcast to the lines when there are at most this many (two index rows each, a
 # few tens of MB); beyond it the join falls back to a shuffle on (file, line bucket).
 MAX_BROADCAST_BLOCKS = 200_000
