@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storelens.llm.decontamination import contaminated
 from storelens.llm.exact_dedup import exact_duplicates
+from storelens.llm.language_id import identify_languages, train_language_model
 from storelens.llm.mixing import mix_sources
+from storelens.llm.personal_data import personal_data_digest
 from storelens.sources.tables import read_table
 
 
@@ -14,6 +17,26 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
+def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
+    """Whether a document belongs to the fold that models don't learn from; null ids don't."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(False))
+
+
+def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    docs = documents(spark, data_dir)
+    held_out = in_fold(F.col("doc_id"), 5, 0)
+    model = train_language_model(docs.filter(~held_out))
+    return identify_languages(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data_digest(documents(spark, data_dir))
+
+
 def duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document the one that stays for its text."""
     return exact_duplicates(documents(spark, data_dir))
