@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from storelens.llm.decontamination import contaminated
 from storelens.llm.exact_dedup import exact_duplicates
+from storelens.llm.jaccard import near_duplicates
 from storelens.llm.language_id import identify_languages, train_language_model
 from storelens.llm.mixing import mix_sources
 from storelens.llm.personal_data import personal_data_digest
+from storelens.llm.toxicity import score_toxicity, train_toxicity_model
 from storelens.sources.tables import read_table
 
 
@@ -32,6 +34,22 @@ def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxic_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from two thirds of the labelled ones."""
+    docs = documents(spark, data_dir)
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    held_out = in_fold(F.col("doc_id"), 3, 1)
+    model = train_toxicity_model(docs.filter(~held_out).join(labels, "doc_id"))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted"
+    )
+
+
+def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their four-word shingles, directly or in steps."""
+    return near_duplicates(documents(spark, data_dir), n=4, percent=85)
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document."""
     return personal_data_digest(documents(spark, data_dir))
