@@ -11,6 +11,8 @@ from storelens.llm.jaccard import near_duplicates
 from storelens.llm.language_id import identify_languages, train_language_model
 from storelens.llm.mixing import mix_sources
 from storelens.llm.personal_data import personal_data_digest
+from storelens.llm.perplexity import score_texts, train_word_model
+from storelens.llm.repeats import repeat_digest
 from storelens.llm.toxicity import score_toxicity, train_toxicity_model
 from storelens.sources.tables import read_table
 
@@ -50,6 +52,27 @@ def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(documents(spark, data_dir), n=4, percent=85)
 
 
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is under a word model of six sevenths of them."""
+    docs = documents(spark, data_dir)
+    held_out = in_fold(F.col("doc_id"), 7, 2)
+    model = train_word_model(docs.filter(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without strings of 100 bytes that occur earlier."""
+    return repeat_digest(documents(spark, data_dir))
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document."""
     return personal_data_digest(documents(spark, data_dir))
