@@ -6,7 +6,8 @@ such sets agree in a whole tile. Sets that agree in a tile are compared: bitmap
 hashes first, as bits that only one set has bound the overlap from above, then the sorted hashes.
 
 Exact copies count as one set. Of the sets that agree in a tile, each is compared with the first.
-Only tiles whose sets are still in different components after that are compared pair by pair.
+Only in tiles whose sets are still in different components after that, all signatures are compared,
+within a task and in blocks of bounded size, and only pairs that pass the bound leave it.
 """
 
 from __future__ import annotations
@@ -26,7 +27,13 @@ from storelens.llm.components import components
 from storelens.llm.shingles import mix, shingle_sets
 from storelens.llm.tables import sent_if_small, stored
 
-SIGNATURE_BITS = 1024
+#: Bits of a signature for each member of the set, and the fewest of any signature.
+BITS_A_MEMBER = 4
+LEAST_BITS = 256
+#: Sets of one tile that a task compares with each other.
+BLOCK_SETS = 2_000
+#: Rows of tiles that a task takes.
+SHARD_ROWS = 50_000
 
 
 @cache
@@ -68,45 +75,115 @@ def tile_keys(held: np.ndarray, percent: int) -> np.ndarray:
 
 
 def signature(held: np.ndarray) -> np.ndarray:
-    bits = np.zeros(SIGNATURE_BITS, np.uint8)
-    bits[held & np.uint64(SIGNATURE_BITS - 1)] = 1
+    size = LEAST_BITS
+    while size < BITS_A_MEMBER * len(held):
+        size *= 2
+    bits = np.zeros(size, np.uint8)
+    bits[held & np.uint64(size - 1)] = 1
     return np.packbits(bits)
 
 
+def folded(bits: np.ndarray, size: int) -> np.ndarray:
+    """The signature that the set has with ``size`` bytes."""
+    while len(bits) > size:
+        bits = bits[: len(bits) // 2] | bits[len(bits) // 2 :]
+    return bits
+
+
+def may_link(n: int, bits: np.ndarray, others: np.ndarray, their_bits: np.ndarray, percent: int) -> np.ndarray:
+    """Which of ``others`` (set sizes, with their signatures) could share ``percent`` of the union
+    with a set of size ``n``. A bit that one side lacks stands for a member that it lacks."""
+    only_here = np.bitwise_count(bits & ~their_bits).sum(axis=1, dtype=np.int64)
+    only_there = np.bitwise_count(their_bits & ~bits).sum(axis=1, dtype=np.int64)
+    most = np.minimum(n - only_here, others - only_there)
+    return 100 * most >= percent * (n + others - most)
+
+
 def linked(a: np.ndarray, b: np.ndarray, bits_a: np.ndarray, bits_b: np.ndarray, percent: int) -> bool:
     """Whether the sets share ``percent`` of their union."""
-    only_a = int(np.bitwise_count(bits_a & ~bits_b).sum())
-    only_b = int(np.bitwise_count(bits_b & ~bits_a).sum())
-    most = min(len(a) - only_a, len(b) - only_b)
-    if 100 * most < percent * (len(a) + len(b) - most):
+    size = min(len(bits_a), len(bits_b))
+    there = folded(bits_b, size)[None]
+    if not may_link(len(a), folded(bits_a, size), np.array([len(b)]), there, percent)[0]:
         return False
     shared = len(np.intersect1d(a, b, assume_unique=True))
     return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
+def pairs_apart(apart: DataFrame, percent: int) -> DataFrame:
+    """(``a``, ``b``): sets of one tile and of different components that may be linked. ``apart``
+    has ``key``, ``doc_id``, ``component``, ``n_shingles``, ``bits``, and ``sets``, the tile's size.
+
+    A tile of many sets is cut into blocks, and every two blocks meet in a task of their own.
+    """
+
+    def compare(shard: pa.Table) -> pa.Table:
+        shard = shard.combine_chunks().sort_by([("key", "ascending"), ("low", "ascending"), ("high", "ascending")])
+        key, low, high, block, doc, component, n = (
+            shard[c].to_numpy() for c in ("key", "low", "high", "block", "doc_id", "component", "n_shingles")
+        )
+        bits = shard["bits"].to_pylist()
+        new = (key[1:] != key[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])
+        edges = np.concatenate([[0], np.flatnonzero(new) + 1, [len(key)]])
+        found = [np.zeros((0, 2), np.int64)]
+        for start, end in zip(edges[:-1], edges[1:], strict=True):
+            size = min(map(len, bits[start:end]))
+            signs = np.stack([folded(np.frombuffer(x, np.uint8), size) for x in bits[start:end]])
+            for i in range(start, end - 1):
+                rest = slice(i + 1, end)
+                worth = component[rest] != component[i]
+                if low[i] != high[i]:
+                    worth &= block[rest] != block[i]
+                at = np.flatnonzero(worth)
+                at = at[may_link(n[i], signs[i - start], n[rest][at], signs[i + 1 - start :][at], percent)]
+                pair = np.stack([np.full(len(at), doc[i]), doc[rest][at]], 1)
+                found.append(np.sort(pair, axis=1))
+        pairs = np.unique(np.concatenate(found), axis=0)
+        return pa.table({"a": pairs[:, 0].copy(), "b": pairs[:, 1].copy()})
+
+    blocks = F.ceil(F.col("sets") / BLOCK_SETS)
+    met = (
+        apart.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+        .withColumn("low", F.least("block", "other"))
+        .withColumn("high", F.greatest("block", "other"))
+        .drop("other", "sets")
+    )
+    shards = apart.count() // SHARD_ROWS + 1
+    return (
+        met.withColumn("shard", F.pmod(F.xxhash64("key", "low", "high"), F.lit(shards)))
+        .groupBy("shard")
+        .applyInArrow(compare, "a long, b long")
+        .distinct()
+    )
+
+
 def shingled(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per row: size and 128-bit hash of the shingle set, and its tile keys."""
+    """Per row: size, 128-bit hash and signature of the shingle set, and its tile keys."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, hashes, keys = [], [], []
+            sizes, hashes, keys, bits = [], [], [], []
             for held in shingle_sets(*bytes_of(batch.column(1)), n):
                 sizes.append(len(held))
                 hashes.append((mix(held).sum(), mix(held + np.uint64(1)).sum()))
                 keys.append(tile_keys(held, percent).view(np.int64))
+                bits.append(signature(held).tobytes())
             ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
             flat = np.concatenate(keys) if keys else np.zeros(0, np.int64)
             pair = np.array(hashes, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0), pa.array(sizes, pa.int64()), pa.array(pair[:, 0].copy()),
-                    pa.array(pair[:, 1].copy()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
+                    pa.array(pair[:, 1].copy()), pa.array(bits, pa.binary()),
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
                 ],
-                ["doc_id", "n_shingles", "hash1", "hash2", "keys"],
+                ["doc_id", "n_shingles", "hash1", "hash2", "bits", "keys"],
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), utf8(F.col("text")).alias("text"))
-    return texts.mapInArrow(sets, "doc_id long, n_shingles long, hash1 long, hash2 long, keys array<long>")
+    return texts.mapInArrow(
+        sets, "doc_id long, n_shingles long, hash1 long, hash2 long, bits binary, keys array<long>"
+    )
 
 
 def verified(docs: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -189,24 +266,15 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     found = components(links)
     labels = found.select(F.col("node").alias("doc_id"), "component")
     apart = (
-        agreeing.filter("first < last")
-        .join(labels, "doc_id", "left")
+        agreeing.join(labels, "doc_id", "left")
         .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
         .withColumn("differ", F.min("component").over(tile) < F.max("component").over(tile))
-        .filter("differ")
-        .select("key", "doc_id", "component")
-    )
-    apart = stored(apart, "apart")
-    other = apart.select("key", F.col("doc_id").alias("b"), F.col("component").alias("of_b"))
-    rest = (
-        apart.select("key", F.col("doc_id").alias("a"), F.col("component").alias("of_a"))
-        .join(other, "key")
-        .filter("a < b and of_a <> of_b")
-        .select("a", "b")
-        .distinct()
-        .join(pairs, ["a", "b"], "left_anti")
+        .withColumn("sets", F.count(F.lit(1)).over(tile))
+        .filter("differ and sets > 2")  # two sets have been compared
+        .drop("differ")
     )
-    rest = stored(rest, "pairs")
+    apart = stored(apart.join(sets.select("doc_id", "n_shingles", "bits"), "doc_id"), "apart")
+    rest = stored(pairs_apart(apart, percent).join(pairs, ["a", "b"], "left_anti"), "pairs")
     if not rest.isEmpty():
         more = stored(verified(docs, rest, n, percent), "verified")
         if not more.isEmpty():

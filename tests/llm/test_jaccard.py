@@ -1,5 +1,6 @@
 import random
 
+from storelens.llm import jaccard
 from storelens.llm.jaccard import drop_near_duplicates, near_duplicates
 from tests.llm.rows import documents
 
@@ -58,3 +59,13 @@ def test_odd_rows(spark):
     assert got == [(0, 0), (1, 1), (1, 1), (1, 1), (2, 1), (3, 1)]
     assert near_duplicates(documents(spark, [])).count() == 0
     assert drop_near_duplicates(documents(spark, rows)).count() == 4
+
+
+def test_large_tiles_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", 3)
+    rng = random.Random(2)
+    base = [f"w{i}" for i in range(120)]
+    texts = [(k, " ".join(edited(rng, base, 12))) for k in range(80)]
+    want = by_hand(texts, 4, 85)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(documents(spark, texts), 4, 85).collect()}
+    assert got == want and 2 < len({c for _, c in want.values()}) < 80
