@@ -4,10 +4,9 @@ from storelens.functions.dates import (
     epoch_ms_to_date,
     epoch_ms_to_local,
     epoch_ms_to_utc,
-    year_key,
     year_month_key,
 )
-from storelens.functions.money import money, narrow_money, round_money
+from storelens.functions.money import money
 from storelens.functions.text import (
     csv_field,
     csv_line,
@@ -30,10 +29,7 @@ __all__ = [
     "is_int32_text",
     "is_int64_text",
     "money",
-    "narrow_money",
-    "round_money",
     "split_fields",
     "strip_one_cr",
-    "year_key",
     "year_month_key",
 ]

@@ -40,8 +40,3 @@ def epoch_ms_to_date(ms: Column | str, tz: str = "UTC") -> Column:
 def year_month_key(d: Column | str) -> Column:
     """``YYYY-MM`` text of a date or NTZ timestamp."""
     return F.date_format(_col(d), "yyyy-MM")
-
-
-def year_key(d: Column | str) -> Column:
-    """``YYYY`` text of a date or NTZ timestamp."""
-    return F.date_format(_col(d), "yyyy")

@@ -9,7 +9,7 @@ def _ntz_epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 _DATE_TIME = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
-    r"(?: ([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.([0-9]+))?)?$"
+    r"(?: ([0-9]{2}):([0-9]{2}):([0-5][0-9])(?:\.([0-9]+))?)?$"
 )
 
 

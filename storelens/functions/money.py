@@ -19,18 +19,6 @@ def money(c: Column | str) -> Column:
     return c.cast(MONEY)
 
 
-def narrow_money(c: Column | str, precision: int = 10) -> Column:
-    """Narrow an amount to ``DECIMAL(precision,2)``; null when it does not fit."""
-    c = F.col(c) if isinstance(c, str) else c
-    return c.try_cast(f"decimal({precision},2)")
-
-
-def round_money(c: Column | str) -> Column:
-    """Round an exact decimal half-up to two places."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.round(c, 2)
-
-
 def half_up_mean(c: Column | str) -> Column:
     """Aggregate: the mean of an exact decimal column rounded half-up to two places.
 

@@ -125,11 +125,11 @@ def _join_on_status(left: DataFrame, right: DataFrame, keys: list[str], how: str
 
 
 def daily_revenue_forecast(
-    orders: DataFrame, items: DataFrame, horizon: int = 28, history_days: int = 365
+    orders: DataFrame, items: DataFrame, horizon: int = 28
 ) -> DataFrame:
     """Forecast the next ``horizon`` days of revenue per order status.
 
-    Per status, the daily revenue of the last ``history_days`` days (missing days as 0) is
+    Per status, the whole daily revenue since its first day (missing days as 0) is
     fitted with a least-squares line over the day number, computed from five sums in one
     aggregation; the mean residual per weekday is added back as a weekly pattern. Forecasts
     start the day after the last day with any revenue and are never negative.
@@ -157,9 +157,6 @@ def daily_revenue_forecast(
     span = daily.groupBy("order_status").agg(F.min("day").alias("_first")).withColumn(
         "_last", F.lit(last_day)
     )
-    span = span.withColumn(
-        "_first", F.greatest("_first", F.date_sub("_last", history_days - 1))
-    )
     calendar = span.select(
         "order_status", "_last", F.explode(F.sequence("_first", "_last")).alias("day")
     )

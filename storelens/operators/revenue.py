@@ -334,6 +334,10 @@ def monthly_revenue_by_category(
     )
 
 
+#: Keys over which the order rows of one product are dealt before the product join.
+PRODUCT_SALTS = 16
+
+
 def yearly_revenue_by_department(
     orders: DataFrame,
     items: DataFrame,
@@ -351,19 +355,24 @@ def yearly_revenue_by_department(
         "order_id",
         F.col("order_item_product_id").alias("product_id"),
     ).agg(_sum_money("order_item_subtotal").alias("amount"))
-    dept_of_cat = F.broadcast(
-        categories.select(
-            "category_id", F.col("category_department_id").alias("department_id")
-        )
+    depts = departments.select("department_id", "department_name")
+    # Joined first, so that a category of an unknown department counts as unknown.
+    dept_of_cat = categories.select(
+        "category_id", F.col("category_department_id").alias("department_id")
+    ).join(depts, "department_id")
+    # One product may be on a large share of all orders: its rows are dealt over several keys.
+    spread = F.sequence(F.lit(0), F.lit(PRODUCT_SALTS - 1))
+    product_dept = (
+        _product_category(products)
+        .join(dept_of_cat, "category_id")
+        .select("product_id", "department_id", F.explode(spread).alias("salt"))
     )
-    product_dept = _product_category(products).join(dept_of_cat, "category_id", "left")
-    with_dept = per_pair.join(product_dept.select("product_id", "department_id"), "product_id",
-                              "left")
+    salted = per_pair.withColumn("salt", F.pmod(F.hash("order_id"), F.lit(PRODUCT_SALTS)))
+    with_dept = salted.join(product_dept, ["product_id", "salt"], "left")
     per_dept = with_dept.groupBy("year", "department_id").agg(
         F.coalesce(F.sum("amount"), _zero()).cast(MONEY).alias("revenue"),
         F.countDistinct("order_id").alias("orders"),
     )
-    depts = F.broadcast(departments.select("department_id", "department_name"))
     return per_dept.join(depts, "department_id", "left").select(
         F.col("year").cast("int").alias("year"), "department_id", "department_name", "revenue",
         "orders",

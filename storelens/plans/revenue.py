@@ -47,11 +47,14 @@ def daily_revenue_report(
 
 def revenue_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None):
     """The daily revenue report as comma-delimited text, written as one file under
-    ``out_dir``; returns the lines as read back."""
+    ``out_dir``; returns one row per line of the report, a status with a line break included."""
     out = (out_dir or fresh_dir(spark, "revenue_csv_export")).rstrip("/")
     lines = rev.daily_revenue_csv_lines(shop_orders(spark, data_dir), order_items(spark, data_dir))
-    sink_text_lines(lines, out, single_file=True)
-    return spark.read.option("lineSep", "\n").text(out).withColumnRenamed("value", "line")
+    rows = fresh_dir(spark, "revenue_csv_rows")
+    sink_parquet(lines, rows, "snappy", single_file=True)
+    rendered = spark.read.parquet(rows)
+    sink_text_lines(rendered, out, single_file=True)
+    return rendered.toDF("line")
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,13 +57,18 @@ def number_lines(raw: DataFrame) -> DataFrame:
     )
 
 
+SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
+
 def relative_path(path: Column, root: str) -> Column:
-    """The part of a file URI below ``root``, starting with ``/`` (the URI when not below)."""
-    prefix = root.rstrip("/")
-    if "://" not in prefix and prefix.startswith("file:"):
-        prefix = prefix[len("file:"):]
-    pos = F.locate(prefix, path)
-    return F.when(pos > 0, F.substring(path, pos + F.lit(len(prefix)), 1 << 30)).otherwise(path)
+    """The part of a file URI below ``root``, decoded and starting with ``/`` (the whole decoded
+    path when not below)."""
+    prefix = re.sub(SCHEME, "", root).rstrip("/")
+    # Decoding would read a plus sign as a blank.
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    decoded = F.regexp_replace(decoded, SCHEME, "")
+    below = F.substring(decoded, len(prefix) + 1, 1 << 30)
+    return F.when(decoded.startswith(prefix + "/"), below).otherwise(decoded)
 
 
 def scan_text_tree(
