@@ -109,6 +109,30 @@ def linked(a: np.ndarray, b: np.ndarray, bits_a: np.ndarray, bits_b: np.ndarray,
     return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
+def worth_comparing(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those ``pairs`` (``a``, ``b``) whose signatures allow a link. Signatures are a sixteenth of
+    the size of the sets, which only the remaining pairs fetch."""
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = []
+            for n, m, x, y in zip(*(batch.column(k).to_pylist() for k in range(2, 6)), strict=True):
+                size = min(len(x), len(y))
+                here, there = (folded(np.frombuffer(bits, np.uint8), size) for bits in (x, y))
+                kept.append(bool(may_link(n, here, np.array([m]), there[None], percent)[0]))
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+    side = lambda name: sets.select(
+        F.col("doc_id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("bits").alias(f"bits_{name}")
+    )
+    return (
+        pairs.join(side("a"), "a").join(side("b"), "b")
+        .select("a", "b", "n_a", "n_b", "bits_a", "bits_b")
+        .mapInArrow(bound, "a long, b long")
+        .distinct()
+    )
+
+
 def pairs_apart(apart: DataFrame, percent: int) -> DataFrame:
     """(``a``, ``b``): sets of one tile and of different components that may be linked. ``apart``
     has ``key``, ``doc_id``, ``component``, ``n_shingles``, ``bits``, and ``sets``, the tile's size.
@@ -260,7 +284,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         agreeing.filter("doc_id > first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct(),
         "pairs",
     )
-    links = stored(verified(docs, pairs, n, percent), "verified")
+    likely = stored(worth_comparing(pairs, sets, percent), "likely-pairs")
+    links = stored(verified(docs, likely, n, percent), "verified")
     # Rows that share an id connect the groups of copies that they belong to.
     links = links.unionByName(later.select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
     found = components(links)

@@ -201,6 +201,7 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, rounds: int = 4) -> Toxicity
         mapped = landmarks.kernel(windows) @ root
         w = machine(np.hstack([mapped, np.ones((len(mapped), 1))]), labels)
         model = ToxicityModel(landmarks.folded(root @ w[:-1]), 1.0, 0.0)
+        del landmarks, mapped  # before the next round builds its own
         found = sorted(((*model.worst(texts[i]), i) for i in clean))
         negatives += [window_at(texts[i], at) for _, at, i in found[len(found) // 2 :]]
     values = np.array([model.worst(t)[0] for t in texts])
