@@ -15,17 +15,17 @@ a sequential scan. It is computed without one:
 1. Only candidate and rule lines are kept, a small share of the input, in one scan.
 2. Every bound in the rules is at most ``max_body`` lines long. A window looking
    ``max_body`` lines ahead gives each candidate its block end (and rule count) on its own.
-   A window looking back gives the greatest earlier end: a candidate past it starts an
-   *island*, and one whose next candidate lies beyond its own end opens a block outright.
+   A window looking back gives the greatest earlier end: a candidate past it whose next
+   candidate lies beyond its own end opens a block outright.
    Both windows run per ``(file, line bucket)`` with a halo of ``max_body`` lines copied from
    the neighbouring bucket, so a file holding much of the data never sits in one task.
-3. Candidates of islands with several members are grouped by island (named through a
-   bucketed running maximum, ``operators.ordered``) and resolved by the sequential rule: open
-   when past the last opened block's end. This is a fold in the JVM for islands of up to
-   ``fold_limit`` members, and a pandas scan beyond that.
+3. The remaining candidates form chains that may be as long as the file. A block reaches at
+   most ``max_body`` lines into the next line bucket, so each bucket can be entered in only
+   ``max_body + 1`` ways. Every bucket works out where each of them leads, these short answers
+   are chained per file, and every bucket then marks its openers (``chained_blocks``).
 4. Lines are joined back to the blocks through an index keyed by ``(file, 256-line bucket)``.
    It is broadcast when the candidate count bounds it small enough, so the log lines are not
-   shuffled.
+   shuffled. Beyond that a bitmap of fixed size drops most lines far from any block first.
 
 Line numbers are taken to be consecutive positions within a file (as ``scan_text_tree``
 produces them); the ``max_body``-th body line is ``start + max_body``.
@@ -33,8 +33,9 @@ produces them); the ``max_body``-th body line is ``start + max_body``.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.logs import (
@@ -110,7 +111,6 @@ def _exception_blocks(
     rules_to_close: int = 4,
     rule_width: int = 29,
     bucket: int = 1 << 16,
-    fold_limit: int = 1000,
     clip_to_file: bool = True,
 ) -> tuple[DataFrame, int]:
     """The blocks and the number of candidate lines (an upper bound on the blocks).
@@ -125,11 +125,10 @@ def _exception_blocks(
     * looking ahead ``max_body`` lines: the ``rules_to_close``-th rule line (the block's
       closing line), the number of rule lines, and the next candidate;
     * looking back ``max_body`` lines over candidates: the greatest earlier end. A candidate
-      past it starts an island; one whose next candidate lies beyond its own end is an island
-      on its own and opens a block outright.
+      past it whose next candidate lies beyond its own end opens a block outright.
 
-    Only candidates of islands with several members go to the sequential resolution. The
-    classified candidates are checkpointed (eagerly) so the lines are scanned once.
+    The other candidates go to ``chained_blocks``. The classified candidates are checkpointed
+    (eagerly) so the lines are scanned once.
     Without ``clip_to_file`` a body may be reported past the file's last line (callers that
     join bodies back to the lines do not need the clipping and save a pass over the input).
     """
@@ -185,8 +184,7 @@ def _exception_blocks(
     # without the cut each of them would scan and test the log lines again.
     shared_dir(lines.sparkSession)
     classified = (
-        classified.withColumn("_head", head)
-        .withColumn("_alone", head & alone)
+        classified.withColumn("_alone", head & alone)
         .drop("_halo", "_prev_end", "_cand")
         .checkpoint(eager=True)
     )
@@ -195,72 +193,9 @@ def _exception_blocks(
     cols = ["file", "start_line", "end_line", "rule_lines"]
     single = classified.filter(F.col("_alone")).select(*cols)
 
-    def resolve_island(pdf: pd.DataFrame) -> pd.DataFrame:
-        # Openers of one island: scan by start, open when past the last opened block's end.
-        # Nested so that it is shipped to the Python workers by value.
-        pdf = pdf.sort_values("start_line", kind="stable")
-        starts = pdf["start_line"].to_numpy()
-        ends = pdf["end_line"].to_numpy()
-        keep = [False] * len(starts)
-        last_end = None
-        for i in range(len(starts)):
-            if last_end is None or starts[i] > last_end:
-                keep[i] = True
-                last_end = ends[i]
-        return pdf[keep]
-
-    crowded = classified.filter(~F.col("_alone"))
-    # The island of a crowded candidate is named by its head: the latest head at or before it.
-    named = running_aggregate(
-        crowded.select(*cols, "_head"),
-        ["file"],
-        "start_line",
-        F.when(F.col("_head"), F.col("start_line")),
-        "max",
-        "_island",
-        True,
-        bucket,
-    )
-
-    # Islands up to `fold_limit` members: a fold over the sorted members inside the JVM
-    # (its cost grows with the square of the island size). Larger ones: the linear scan above,
-    # one island per pandas group.
-    member = F.struct("start_line", "end_line", "rule_lines")
-    islands = named.groupBy("file", "_island").agg(
-        F.array_sort(F.collect_list(member)).alias("_members")
-    )
-    start = F.struct(
-        F.lit(None).cast("bigint").alias("last"),
-        F.array().cast("array<struct<start_line:bigint,end_line:bigint,rule_lines:bigint>>")
-        .alias("open"),
-    )
-
-    def step(acc, x):
-        opens = acc["last"].isNull() | (x["start_line"] > acc["last"])
-        return F.when(
-            opens,
-            F.struct(x["end_line"].alias("last"), F.array_append(acc["open"], x).alias("open")),
-        ).otherwise(acc)
-
-    folded = (
-        islands.filter(F.size("_members") <= fold_limit)
-        .select("file", F.explode(F.aggregate("_members", start, step)["open"]).alias("_b"))
-        .select("file", "_b.start_line", "_b.end_line", "_b.rule_lines")
-    )
-    scanned = (
-        islands.filter(F.size("_members") > fold_limit)
-        .select("file", "_island", F.explode("_members").alias("_m"))
-        .select("file", "_m.start_line", "_m.end_line", "_m.rule_lines", "_island")
-        .groupBy("file", "_island")
-        .applyInPandas(
-            resolve_island,
-            "file string, start_line bigint, end_line bigint, rule_lines bigint, _island bigint",
-        )
-        .select(*cols)
-    )
-    chained = folded.unionByName(scanned)
+    crowded = classified.filter(~F.col("_alone")).select(*cols)
     # Bodies never run past the file's last line.
-    blocks = single.unionByName(chained)
+    blocks = single.unionByName(chained_blocks(crowded, max_body, bucket))
     if clip_to_file:
         last_line = lines.groupBy("file").agg(F.max("line_no").alias("_last"))
         blocks = blocks.join(last_line, "file").withColumn(
@@ -276,6 +211,63 @@ def _exception_blocks(
     return result, candidates
 
 
+def chained_blocks(candidates: DataFrame, max_body: int, bucket: int) -> DataFrame:
+    """Those ``candidates`` (``file, start_line, end_line, rule_lines``) that open a block when
+    each file is read in line order: a candidate opens one unless an earlier block covers it.
+
+    A task holds the candidates of one ``bucket`` of lines, or one short row for each bucket of
+    a file: how many lines of the next bucket are covered, for 0 to ``max_body`` covered lines at
+    its own start."""
+
+    def successors(pdf: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
+        pdf = pdf.sort_values("start_line", kind="stable")
+        starts = pdf["start_line"].to_numpy()
+        return pdf, starts, np.searchsorted(starts, pdf["end_line"].to_numpy(), "right")
+
+    def leads(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf, starts, after = successors(pdf)
+        part = int(pdf["_part"].iat[0])
+        last = np.append(pdf["end_line"].to_numpy(), 0)
+        for i in range(len(starts) - 1, -1, -1):
+            if after[i] < len(starts):
+                last[i] = last[after[i]]
+        covered = part * bucket - 1 + np.arange(max_body + 1)
+        over = last[np.searchsorted(starts, covered, "right")] - ((part + 1) * bucket - 1)
+        return pd.DataFrame(
+            {"file": pdf["file"].iloc[:1], "_part": part, "_leads": [np.maximum(over, 0)]}
+        )
+
+    def entries(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_part")
+        covered, carry, before = [], 0, None
+        for part, lead in zip(pdf["_part"], pdf["_leads"], strict=True):
+            covered.append(carry if before == part - 1 else 0)
+            carry, before = int(lead[covered[-1]]), part
+        return pd.DataFrame({"file": pdf["file"], "_part": pdf["_part"], "_covered": covered})
+
+    def openers(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf, starts, after = successors(pdf)
+        covered = pdf["_part"].iat[0] * bucket - 1 + pdf["_covered"].iat[0]
+        kept, i = [], int(np.searchsorted(starts, covered, "right"))
+        while i < len(starts):
+            kept.append(i)
+            i = int(after[i])
+        return pdf.iloc[kept][["file", "start_line", "end_line", "rule_lines"]]
+
+    parts = candidates.withColumn("_part", F.floor(F.col("start_line") / F.lit(bucket)))
+    entered = (
+        parts.groupBy("file", "_part")
+        .applyInPandas(leads, "file string, _part bigint, _leads array<bigint>")
+        .groupBy("file")
+        .applyInPandas(entries, "file string, _part bigint, _covered bigint")
+    )
+    return (
+        parts.join(entered, ["file", "_part"])
+        .groupBy("file", "_part")
+        .applyInPandas(openers, candidates.schema)
+    )
+
+
 # Blocks are broadcast to the lines when there are at most this many (two index rows each, a
 # few tens of MB); beyond it the join falls back to a shuffle on (file, line bucket).
 MAX_BROADCAST_BLOCKS = 200_000
@@ -283,14 +275,16 @@ MAX_BROADCAST_BLOCKS = 200_000
 INDEX_BUCKET = 256
 
 
-def block_index(lines: DataFrame, needle: str, **block_options) -> DataFrame:
-    """The blocks of ``lines`` keyed by ``(_ifile, _ibucket)`` for joining back to lines.
+# Bits of the map that tells lines far from any block when the index is not broadcast (16 MB).
+NEAR_BITS = 1 << 27
+
+
+def block_index(blocks: DataFrame, candidates: int) -> DataFrame:
+    """``blocks`` keyed by ``(_ifile, _ibucket)`` for joining back to lines.
 
-    The candidates behind the blocks are written once to the session's shared checkpoint
-    folder (see ``_exception_blocks``); their count bounds the number of blocks and decides
-    whether the index is broadcast: then the lines are never shuffled to find their block.
+    The number of ``candidates`` bounds the number of blocks and decides whether the index is
+    broadcast: then the lines are never shuffled to find their block.
     """
-    blocks, candidates = _exception_blocks(lines, needle, clip_to_file=False, **block_options)
     width = F.lit(INDEX_BUCKET)
     index = blocks.select(
         F.col("file").alias("_ifile"),
@@ -300,9 +294,31 @@ def block_index(lines: DataFrame, needle: str, **block_options) -> DataFrame:
             F.sequence(F.floor(F.col("start_line") / width), F.floor(F.col("end_line") / width))
         ).alias("_ibucket"),
     )
-    if candidates <= MAX_BROADCAST_BLOCKS:
-        index = F.broadcast(index)
-    return index
+    return F.broadcast(index) if candidates <= MAX_BROADCAST_BLOCKS else index
+
+
+def _near_blocks(lines: DataFrame, index: DataFrame, needle: str) -> DataFrame:
+    """``lines`` without most of those that neither hold the needle nor share an index bucket with
+    a block. Buckets are hashed into a bitmap of ``NEAR_BITS`` bits, whose size does not depend on
+    the data, so it can be broadcast; lines that it keeps by chance find no block later."""
+
+    def slot(file: str, bucket: Column) -> Column:
+        return F.pmod(F.xxhash64(F.col(file), bucket), F.lit(NEAR_BITS)) + 1
+
+    marked = index.select(slot("_ifile", F.col("_ibucket")).alias("_slot"))
+    bits = marked.groupBy(F.bitmap_bucket_number("_slot").alias("_chunk")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_slot")).alias("_bits")
+    )
+    bucket = F.floor(F.col("line_no") / F.lit(INDEX_BUCKET))
+    spot = F.bitmap_bit_position(F.col("_slot"))
+    byte = F.substring("_bits", (F.floor(spot / 8) + 1).cast("int"), F.lit(1))
+    near = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (spot % 8).cast("int")) == 1
+    return (
+        lines.withColumn("_slot", slot("file", bucket))
+        .join(F.broadcast(bits), F.bitmap_bucket_number("_slot") == F.col("_chunk"), "left")
+        .filter(has_needle("line", needle) | near)
+        .select(*lines.columns)
+    )
 
 
 def _in_block(lines: DataFrame, index: DataFrame, body_only: bool):
@@ -316,31 +332,27 @@ def _in_block(lines: DataFrame, index: DataFrame, body_only: bool):
     )
 
 
-def _marked_lines(lines: DataFrame, needle: str, **block_options) -> DataFrame:
-    """Every line with its block mark (``start``, ``body`` or null) and its needle flag.
-    Blocks do not overlap, so a line matches at most one index row."""
-    index = block_index(lines, needle, **block_options)
-    joined = lines.join(index, _in_block(lines, index, body_only=False), "left")
-    mark = F.when(F.col("line_no") == F.col("_istart"), F.lit("start")).when(
-        F.col("_istart").isNotNull(), F.lit("body")
-    )
-    return joined.select(
-        *lines.columns, mark.alias("_mark"), has_needle("line", needle).alias("_needle")
-    )
-
-
 def log_search(lines: DataFrame, needle: str, **block_options) -> DataFrame:
-    """Hits and body lines: ``file, line_no, kind ('hit' | 'body'), line``."""
-    marked = _marked_lines(lines, needle, **block_options)
-    kind = F.when(F.col("_mark") == "body", F.lit("body")).when(F.col("_needle"), F.lit("hit"))
-    return marked.select("file", "line_no", kind.alias("kind"), "line").filter(
+    """Hits and body lines: ``file, line_no, kind ('hit' | 'body'), line``. Blocks do not overlap,
+    so a line lies in at most one."""
+    blocks, candidates = _exception_blocks(lines, needle, clip_to_file=False, **block_options)
+    index = block_index(blocks, candidates)
+    if candidates > MAX_BROADCAST_BLOCKS:
+        lines = _near_blocks(lines, index, needle)
+    joined = lines.join(index, _in_block(lines, index, body_only=True), "left")
+    kind = F.when(F.col("_istart").isNotNull(), F.lit("body")).when(
+        has_needle("line", needle), F.lit("hit")
+    )
+    return joined.select("file", "line_no", kind.alias("kind"), "line").filter(
         F.col("kind").isNotNull()
     )
 
 
 def search_hits(lines: DataFrame, needle: str, **block_options) -> DataFrame:
     """Hit lines only (needle lines outside block bodies): ``file, line_no``."""
-    index = block_index(lines, needle, **block_options)
+    index = block_index(
+        *_exception_blocks(lines, needle, clip_to_file=False, **block_options)
+    )
     needle_lines = lines.filter(has_needle("line", needle)).select("file", "line_no")
     return needle_lines.join(
         index, _in_block(needle_lines, index, body_only=True), "left_anti"
@@ -374,17 +386,43 @@ def log_hits_by_directory(lines: DataFrame, needle: str, **block_options) -> Dat
 def log_file_summary(lines: DataFrame, needle: str, **block_options) -> DataFrame:
     """Per file: lines, needle lines, hits, blocks, lines swallowed by bodies, last line.
 
-    One pass over the lines joined with the block index; bodies reaching past a file's end
-    find no line there and so are counted only up to the end."""
-    marked = _marked_lines(lines, needle, **block_options)
-    is_body = F.coalesce(F.col("_mark") == "body", F.lit(False))
-    return marked.groupBy("file").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("_needle")).alias("needle_lines"),
-        F.count_if(F.col("_needle") & ~is_body).alias("hits"),
-        F.count_if(F.col("_mark") == "start").alias("blocks"),
-        F.count_if(is_body).alias("body_lines"),
-        F.max("line_no").alias("max_line_no"),
+    Lines are counted without their text, and only needle lines look for their block. Bodies
+    count up to the file's last line."""
+    blocks, candidates = _exception_blocks(lines, needle, clip_to_file=False, **block_options)
+    blocks = blocks.checkpoint()
+    index = block_index(blocks, candidates)
+    totals = lines.groupBy("file").agg(
+        F.count(F.lit(1)).alias("lines"), F.max("line_no").alias("max_line_no")
+    )
+    needle_lines = lines.filter(has_needle("line", needle)).select("file", "line_no")
+    needles = (
+        needle_lines.join(index, _in_block(needle_lines, index, body_only=True), "left")
+        .groupBy("file")
+        .agg(
+            F.count(F.lit(1)).alias("needle_lines"),
+            F.count_if(F.col("_istart").isNull()).alias("hits"),
+        )
+    )
+    # Blocks do not overlap: only a file's last one can run past its end.
+    bodies = blocks.groupBy("file").agg(
+        F.count(F.lit(1)).alias("blocks"),
+        F.sum(F.col("end_line") - F.col("start_line")).alias("_body"),
+        F.max("end_line").alias("_end"),
+    )
+    beyond = F.greatest(F.col("_end") - F.col("max_line_no"), F.lit(0))
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    return (
+        totals.join(needles, "file", "left")
+        .join(bodies, "file", "left")
+        .select(
+            "file",
+            "lines",
+            count(F.col("needle_lines")).alias("needle_lines"),
+            count(F.col("hits")).alias("hits"),
+            count(F.col("blocks")).alias("blocks"),
+            count(F.col("_body") - beyond).alias("body_lines"),
+            "max_line_no",
+        )
     )
 
 

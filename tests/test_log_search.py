@@ -1,5 +1,5 @@
 """Log search against a line-by-line model of its rules, on hand-made and random files, with
-the work split in several ways (small line buckets, the pandas path, many partitions)."""
+the work split in several ways (small line buckets, many partitions, no broadcast)."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from storelens.operators import logs
 
@@ -124,10 +125,10 @@ def random_files(seed: int, count: int = 25, max_len: int = 1200):
     [
         {},
         {"bucket": 256},
-        {"bucket": 256, "fold_limit": 1},
+        {"bucket": 201},
         {"bucket": 300, "partitions": 7},
     ],
-    ids=["default", "small-buckets", "pandas-path", "repartitioned"],
+    ids=["default", "small-buckets", "smallest-buckets", "repartitioned"],
 )
 def test_random_files_match_model(spark, options):
     files = random_files(7)
@@ -136,6 +137,42 @@ def test_random_files_match_model(spark, options):
     assert run(spark, files, partitions, **options) == model(files)
 
 
+def test_long_chain_spreads_over_buckets(spark):
+    # A made-up outage: nearly every line of one file is a candidate, so one chain of
+    # overlapping blocks is as long as the file.
+    rnd = random.Random(5)
+    lines = ["ERROR payment E-exception"] * 300_000
+    for at in rnd.sample(range(len(lines)), 6_000):
+        lines[at] = RULE
+    files = {"/var/log/outage.log": lines}
+    rules = spark.createDataFrame([(i,) for i, x in enumerate(lines) if x == RULE], "id long")
+    text = F.when(F.col("rule"), F.lit(RULE)).otherwise(F.lit("ERROR payment E-exception"))
+    df = (
+        spark.range(len(lines))
+        .join(rules.withColumn("rule", F.lit(True)), "id", "left")
+        .select(F.lit("/var/log/outage.log").alias("file"), (F.col("id") + 1).alias("line_no"),
+                text.alias("line"))
+    )
+    got = sorted(tuple(r) for r in logs.log_exception_blocks(df, NEEDLE, bucket=4096).collect())
+    assert got == model(files)[1]
+
+
+def test_search_without_broadcast_index(spark, monkeypatch):
+    monkeypatch.setattr(logs, "MAX_BROADCAST_BLOCKS", 0)
+    files = random_files(3, count=8)
+    assert run(spark, files) == model(files)
+
+
+def test_unbroadcast_search_drops_far_lines_before_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(logs, "MAX_BROADCAST_BLOCKS", 0)
+    # Made-up log: one block at the start of a long quiet file.
+    rows = [("/a.log", i, "ERROR payment exception" if i == 1 else "INFO ok") for i in range(1, 5001)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    blocks, candidates = logs._exception_blocks(df, NEEDLE)
+    near = logs._near_blocks(df, logs.block_index(blocks, candidates), NEEDLE)
+    assert near.count() == 255  # lines 1 to 255 share the block's index bucket
+
+
 def test_summary_and_counts_agree(spark):
     files = random_files(11, count=12, max_len=700)
     df = spark.createDataFrame(to_rows(files), SCHEMA)
@@ -217,7 +254,7 @@ def test_property_search_matches_model(spark):
     @given(st.lists(file_lines, min_size=1, max_size=6))
     def check(contents):
         files = {f"/logs/d{i % 2}/f{i}.log": lines for i, lines in enumerate(contents)}
-        assert run(spark, files, bucket=256, fold_limit=3) == model(files)
+        assert run(spark, files, bucket=256) == model(files)
 
     check()
 
@@ -235,8 +272,6 @@ def test_late_lines_and_impossible_stamps(spark):
     got = [tuple(r) for r in logs.log_late_lines(df, bucket=2).orderBy("line_no").collect()]
     assert got[0] == ("/x.log", 3, "2014-07-25 10:13:00,500", "2014-07-25 10:15:00,000", 119500)
     assert [r[1] for r in got] == [3]
-    from pyspark.sql import functions as F
-
     from storelens.functions.logs import stamp_to_ms
 
     ms = df.orderBy("line_no").select(stamp_to_ms(F.substring("line", 1, 23)).alias("ms")).collect()

@@ -26,8 +26,8 @@ def test_daily_revenue_prunes_and_preaggregates(spark, sf001):
     assert "count(distinct" not in text.lower()
 
 
-def test_log_summary_joins_lines_to_a_broadcast_index(spark, sf001):
-    text = plan(logs.log_file_summary(inputs.log_lines(spark, sf001), "payment"))
+def test_log_search_joins_lines_to_a_broadcast_index(spark, sf001):
+    text = plan(logs.log_search(inputs.log_lines(spark, sf001), "payment"))
     tree = text.split("\n\n")[0]
     assert "BroadcastHashJoin LeftOuter BuildRight" in tree
     # The only scan of the log lines feeds the join directly: no shuffle of all lines.
@@ -37,6 +37,11 @@ def test_log_summary_joins_lines_to_a_broadcast_index(spark, sf001):
     assert "Scan parquet" in tree.splitlines()[join_at + 1]
 
 
+def test_log_summary_counts_lines_without_their_text(spark, sf001):
+    text = plan(logs.log_file_summary(inputs.log_lines(spark, sf001), "payment"))
+    assert "ReadSchema: struct<file:string,line_no:bigint>" in text
+
+
 def test_order_dump_is_parsed_once(spark, sf001):
     text = plan(inputs.text_orders(spark, sf001))
     assert text.count("split(") <= 2
