@@ -2,9 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 
+@contextmanager
+def computed_once(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` kept by the executors for several actions: each action on a micro-batch would
+    otherwise read its input, and run its stateful steps, again."""
+    df = df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def write_batch(df: DataFrame, table_dir: str, batch_id: int, compression: str = "snappy"):
     """Write one micro-batch's rows for ``table_dir``, replacing an earlier attempt."""
     df.write.mode("overwrite").option("compression", compression).parquet(

@@ -8,7 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storelens.sources.orders_text import accepted_orders, parse_order_text, rejected_orders
 from storelens.sources.text import relative_path
-from storelens.streaming.batches import read_batches, trigger_options, write_batch
+from storelens.streaming.batches import (
+    computed_once,
+    read_batches,
+    trigger_options,
+    write_batch,
+)
 
 ORDERS_SCHEMA = "order_id BIGINT, order_date STRING, order_customer_id BIGINT, order_status STRING"
 REJECTS_SCHEMA = "file STRING, value STRING, reason STRING"
@@ -37,9 +42,9 @@ def start_order_ingest(
     out = out_dir.rstrip("/")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_order_text(batch)
-        write_batch(accepted_orders(parsed), f"{out}/orders", batch_id)
-        write_batch(rejected_orders(parsed), f"{out}/rejects", batch_id)
+        with computed_once(parse_order_text(batch)) as parsed:
+            write_batch(accepted_orders(parsed), f"{out}/orders", batch_id)
+            write_batch(rejected_orders(parsed), f"{out}/rejects", batch_id)
 
     return (
         lines.writeStream.foreachBatch(publish)

@@ -13,7 +13,12 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from storelens.functions.logs import record_level, record_timestamp, stamp_to_ms
 from storelens.operators.logs import log_hits_by_file
 from storelens.sources.text import number_lines, relative_path
-from storelens.streaming.batches import read_batches, trigger_options, write_batch
+from storelens.streaming.batches import (
+    computed_once,
+    read_batches,
+    trigger_options,
+    write_batch,
+)
 
 FOUND_SCHEMA = "file STRING, line_no BIGINT, kind STRING, line STRING"
 STATE_SCHEMA = "open_until BIGINT, rules BIGINT, last_line BIGINT"
@@ -100,11 +105,12 @@ def start_log_search(
     out = out_dir.rstrip("/")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/found", batch_id)
-        hits = batch.filter(F.col("kind") == "hit").groupBy("file").agg(
-            F.count(F.lit(1)).alias("hits")
-        )
-        write_batch(hits, f"{out}/hit_counts", batch_id)
+        with computed_once(batch) as lines:
+            write_batch(lines, f"{out}/found", batch_id)
+            hits = lines.filter(F.col("kind") == "hit").groupBy("file").agg(
+                F.count(F.lit(1)).alias("hits")
+            )
+            write_batch(hits, f"{out}/hit_counts", batch_id)
 
     return (
         found.writeStream.outputMode("append")
@@ -144,9 +150,9 @@ def start_incremental_log_search(
         numbered = number_lines(batch).select(
             relative_path(F.col("_path"), landing_dir).alias("file"), "line_no", "line"
         )
-        write_batch(
-            log_hits_by_file(numbered, needle, **block_options), f"{out}/hit_counts", batch_id
-        )
+        with computed_once(numbered) as lines:
+            hits = log_hits_by_file(lines, needle, **block_options)
+            write_batch(hits, f"{out}/hit_counts", batch_id)
 
     return (
         raw.writeStream.foreachBatch(publish)
@@ -173,6 +179,22 @@ def found_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, f"{out_dir.rstrip('/')}/found", FOUND_SCHEMA)
 
 
+def _on_time_step(allowed_lateness: str):
+    """Keeps the records of one file that are not late. State: the file's latest stamp."""
+    lateness = pd.Timedelta(allowed_lateness) // pd.Timedelta(milliseconds=1)
+
+    def step(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(chunks), ignore_index=True).sort_values("line_no", kind="stable")
+        stamps = pdf["ms"]
+        latest = stamps.cummax()
+        if state.exists:
+            latest = latest.clip(lower=state.get[0])
+        state.update((int(latest.iat[-1]),))
+        yield pdf.loc[stamps >= latest - lateness, ["file", "ms"]]
+
+    return step
+
+
 def start_error_windows(
     lines: DataFrame,
     out_dir: str,
@@ -183,35 +205,37 @@ def start_error_windows(
 ) -> StreamingQuery:
     """Start counting error records per file in tumbling event-time windows.
 
-    Event time is the record's own stamp (wall-clock, no zone). The watermark trails the
-    latest stamp seen by ``allowed_lateness``; records older than that are dropped, and a
-    window is written once, to ``out_dir/windows``, when the watermark passes its end."""
+    Event time is the record's own stamp (wall-clock, no zone). A record is late, and dropped,
+    when an earlier error record of the same file is stamped more than ``allowed_lateness`` after
+    it. Files are judged on their own, as one may be months behind another; Spark's watermark
+    would hold for all of them. What each batch adds to its windows goes to ``out_dir/windows``,
+    so windows can be read while they are still open."""
     stamp = record_timestamp("line")
     errors = lines.select(
-        "file",
-        F.upper(record_level("line")).alias("level"),
-        # The stamp's wall-clock time read as UTC: windows fall on the same stamps whatever
-        # the session zone.
-        F.timestamp_millis(stamp_to_ms(stamp)).alias("ts"),
-    ).filter((F.col("level") == "ERROR") & F.col("ts").isNotNull())
-    counted = (
-        errors.withWatermark("ts", allowed_lateness)
-        .groupBy("file", F.window("ts", window).alias("w"))
-        .agg(F.count(F.lit(1)).alias("errors"))
-        .select(
-            "file",
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "errors",
-        )
+        "file", "line_no", F.upper(record_level("line")).alias("level"), stamp_to_ms(stamp).alias("ms")
+    ).filter((F.col("level") == "ERROR") & F.col("ms").isNotNull())
+    on_time = errors.select("file", "line_no", "ms").groupBy("file").applyInPandasWithState(
+        _on_time_step(allowed_lateness),
+        "file STRING, ms BIGINT",
+        "latest BIGINT",
+        "append",
+        GroupStateTimeout.NoTimeout,
     )
     out = out_dir.rstrip("/")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/windows", batch_id)
+        # The stamp's wall-clock time read as UTC: windows fall on the same stamps whatever
+        # the session zone.
+        counted = batch.groupBy("file", F.window(F.timestamp_millis("ms"), window).alias("w")).agg(
+            F.count(F.lit(1)).alias("errors")
+        )
+        added = counted.select(
+            "file", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "errors"
+        )
+        write_batch(added, f"{out}/windows", batch_id)
 
     return (
-        counted.writeStream.outputMode("append")
+        on_time.writeStream.outputMode("append")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**trigger_options(trigger))
@@ -220,9 +244,10 @@ def start_error_windows(
 
 
 def error_windows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Error windows closed so far."""
-    return read_batches(
+    """Error records per file and window so far, open windows included."""
+    added = read_batches(
         spark,
         f"{out_dir.rstrip('/')}/windows",
         "file STRING, window_start TIMESTAMP, window_end TIMESTAMP, errors BIGINT",
     )
+    return added.groupBy("file", "window_start", "window_end").agg(F.sum("errors").alias("errors"))

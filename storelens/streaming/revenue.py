@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,54 +13,22 @@ from storelens.streaming.batches import trigger_options
 KEYS = ["order_date", "order_status"]
 
 
-def _upsert(table_dir: str, value_cols: list[str]):
-    """A ``foreachBatch`` function keeping a small keyed table current.
-
-    An update-mode aggregation hands each batch the new values of the keys it changed.
-    Version ``v=<batch>`` of the table is the previous version with those keys replaced.
-    It is written in full, so a replayed batch rebuilds the same version from the one before.
-    """
-    table = table_dir.rstrip("/")
-
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        changed = changed.select(*KEYS, *value_cols)
-        if batch_id > 0:
-            previous = spark.read.parquet(f"{table}/v={batch_id - 1}")
-            current = _without_keys(previous, changed).unionByName(changed)
-        else:
-            current = changed
-        current.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
-
-    return upsert
-
-
-def _without_keys(previous: DataFrame, changed: DataFrame) -> DataFrame:
-    """Rows of ``previous`` whose key is not in ``changed`` (null keys match null keys)."""
-    c = changed.select(*[F.col(k).alias(f"_c_{k}") for k in KEYS])
-    cond = reduce(lambda a, b: a & b, [previous[k].eqNullSafe(c[f"_c_{k}"]) for k in KEYS])
-    return previous.join(c, cond, "left_anti")
-
-
 def start_daily_revenue(
     items: DataFrame,
     orders: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
     trigger: dict | None = None,
-) -> list[StreamingQuery]:
-    """Start keeping daily revenue per UTC day and status current; returns two queries.
-
-    ``items`` is a streaming DataFrame of item rows, ``orders`` the static order export. Item
-    rows are joined to their orders (a stream-static join), then:
+) -> StreamingQuery:
+    """Start keeping daily revenue per UTC day and status current.
 
-    * the revenue of each (day, status) is a running sum in Spark's checkpointed state;
-    * its order count comes from ``dropDuplicates`` on the order id (each order is counted
-      the first time any of its items arrives, also across restarts) and a running count.
+    ``items`` is a streaming DataFrame of item rows, ``orders`` the static order export. Every
+    item row adds its amount, and the first item of an order adds one order;
+    ``dropDuplicates`` remembers the orders seen, also across restarts.
 
-    Both run in update mode: per batch, only the (day, status) keys that changed are written,
-    merged into small versioned tables under ``out_dir``. Work per batch follows the batch
-    size and the result size, not the number of orders seen so far.
+    Version ``v=<batch>`` of the table in ``out_dir/revenue`` is the version before plus the
+    batch. It is written in full by a single action, so amounts and counts always stand at the
+    same batch, and a replayed batch rebuilds the same version.
     """
     o = orders.select(
         "order_id", epoch_ms_to_date("order_date").alias("order_date"), "order_status"
@@ -70,43 +36,39 @@ def start_daily_revenue(
     joined = items.select("order_item_order_id", "order_item_subtotal").join(
         o, F.col("order_item_order_id") == F.col("order_id"), "inner"
     )
-    amounts = joined.groupBy(*KEYS).agg(
-        F.sum(money("order_item_subtotal")).cast(MONEY).alias("total_amount")
+    amounts = joined.select(
+        *KEYS,
+        money("order_item_subtotal").cast(MONEY).alias("total_amount"),
+        F.lit(0).cast("bigint").alias("total_orders"),
     )
-    counts = (
-        joined.select("order_id", *KEYS)
-        .dropDuplicates(["order_id"])
-        .groupBy(*KEYS)
-        .agg(F.count(F.lit(1)).alias("total_orders"))
+    first_items = joined.select("order_id", *KEYS).dropDuplicates(["order_id"]).select(
+        *KEYS,
+        F.lit(None).cast(MONEY).alias("total_amount"),
+        F.lit(1).cast("bigint").alias("total_orders"),
     )
-    out, cp = out_dir.rstrip("/"), checkpoint_dir.rstrip("/")
-    queries = []
-    for name, df, cols in (
-        ("amounts", amounts, ["total_amount"]),
-        ("orders", counts, ["total_orders"]),
-    ):
-        queries.append(
-            df.writeStream.outputMode("update")
-            .foreachBatch(_upsert(f"{out}/{name}", cols))
-            .option("checkpointLocation", f"{cp}/{name}")
-            .trigger(**trigger_options(trigger))
-            .start()
-        )
-    return queries
+    table = f"{out_dir.rstrip('/')}/revenue"
 
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > 0:
+            batch = batch.unionByName(batch.sparkSession.read.parquet(f"{table}/v={batch_id - 1}"))
+        current = batch.groupBy(*KEYS).agg(
+            F.sum("total_amount").cast(MONEY).alias("total_amount"),
+            F.sum("total_orders").alias("total_orders"),
+        )
+        current.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
 
-def _latest(spark: SparkSession, table_dir: str) -> DataFrame:
-    versions = spark.read.parquet(table_dir)
-    newest = versions.agg(F.max("v")).first()[0]
-    return versions.filter(F.col("v") == newest).drop("v")
+    return (
+        amounts.unionByName(first_items)
+        .writeStream.outputMode("append")
+        .foreachBatch(publish)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(**trigger_options(trigger))
+        .start()
+    )
 
 
 def published_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current daily revenue: the newest versions of both tables, joined on the key."""
-    out = out_dir.rstrip("/")
-    amounts = _latest(spark, f"{out}/amounts")
-    counts = _latest(spark, f"{out}/orders").select(
-        *[F.col(k).alias(f"_o_{k}") for k in KEYS], "total_orders"
-    )
-    cond = reduce(lambda a, b: a & b, [amounts[k].eqNullSafe(counts[f"_o_{k}"]) for k in KEYS])
-    return amounts.join(counts, cond, "inner").select(*KEYS, "total_amount", "total_orders")
+    """The current daily revenue: the newest version of the table."""
+    versions = spark.read.parquet(f"{out_dir.rstrip('/')}/revenue")
+    newest = versions.agg(F.max("v")).first()[0]
+    return versions.filter(F.col("v") == newest).select(*KEYS, "total_amount", "total_orders")
