@@ -2,32 +2,49 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators import logs as ops
 from storelens.plans.inputs import log_lines
 from storelens.sinks.writers import sink_parquet
+from storelens.sources.text import scan_text_tree
 from storelens.workspace import fresh_dir
 
 NEEDLE = "payment"
 
 
-def log_search(
-    spark: SparkSession, data_dir: str, needle: str = NEEDLE, out_dir: str | None = None
-) -> DataFrame:
-    """The log search job: hit and body lines are written once (``lines/``), then the hit
-    counts per file (``hits_by_file/``) and in total (``hits_total/``) are computed from that
-    written result. Returns the hit and body lines."""
-    out = (out_dir or fresh_dir(spark, "log_search")).rstrip("/")
-    sink_parquet(ops.log_search(log_lines(spark, data_dir), needle), f"{out}/lines")
-    found = spark.read.parquet(f"{out}/lines")
+def publish_search(lines: DataFrame, needle: str, out_dir: str) -> DataFrame:
+    """Writes the hit and body lines of ``lines`` once (``lines/``), then the hit counts per file
+    (``hits_by_file/``) and in total (``hits_total/``) from that written result. Returns the hit
+    and body lines."""
+    out = out_dir.rstrip("/")
+    sink_parquet(ops.log_search(lines, needle), f"{out}/lines")
+    found = lines.sparkSession.read.parquet(f"{out}/lines")
     hits = found.filter(F.col("kind") == "hit")
     sink_parquet(hits.groupBy("file").agg(F.count(F.lit(1)).alias("hits")), f"{out}/hits_by_file")
     sink_parquet(hits.agg(F.count(F.lit(1)).alias("total_hits")), f"{out}/hits_total")
     return found
 
 
+def log_search(
+    spark: SparkSession, data_dir: str, needle: str = NEEDLE, out_dir: str | None = None
+) -> DataFrame:
+    """The log search job over the ``log_lines`` table; see ``publish_search``."""
+    return publish_search(log_lines(spark, data_dir), needle, out_dir or fresh_dir(spark, "log_search"))
+
+
+def log_directory_search(
+    spark: SparkSession, needle: str, root: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """The log search job over every file below ``root``, by default the current directory; see
+    ``publish_search``. ``file`` is the path below ``root``."""
+    lines = scan_text_tree(spark, root or f"file://{os.getcwd()}")
+    return publish_search(lines, needle, out_dir or fresh_dir(spark, "log_directory_search"))
+
+
 def log_grep(spark: SparkSession, data_dir: str, needle: str = NEEDLE) -> DataFrame:
     """Lines containing the needle."""
     return ops.log_grep(log_lines(spark, data_dir), needle)

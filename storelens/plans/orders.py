@@ -14,7 +14,7 @@ from storelens.plans.inputs import (
     text_orders,
 )
 from storelens.sinks.writers import sink_parquet
-from storelens.sources.orders_text import accepted_orders, rejected_orders
+from storelens.sources.orders_text import accepted_orders, ingest_orders, rejected_orders
 from storelens.workspace import fresh_dir
 
 
@@ -81,6 +81,17 @@ def order_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.nested_status_report(text_orders(spark, data_dir))
 
 
+def order_status_report_from_files(
+    spark: SparkSession, folder: str, out_dir: str | None = None
+) -> DataFrame:
+    """The order status job over the text dump files below ``folder``, at any depth. Malformed
+    lines go with their file and reason to ``rejects/`` under ``out_dir``."""
+    out = (out_dir or fresh_dir(spark, "order_status_report")).rstrip("/")
+    parsed = ingest_orders(spark, folder)
+    sink_parquet(rejected_orders(parsed), f"{out}/rejects")
+    return ops.nested_status_report(accepted_orders(parsed))
+
+
 def monthly_status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC month and status, from the typed export."""
     return ops.monthly_status_breakdown(shop_orders(spark, data_dir))

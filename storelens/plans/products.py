@@ -15,6 +15,7 @@ from storelens.sinks.writers import sink_parquet
 from storelens.sources.products_text import (
     PRODUCT_COLUMNS,
     accepted_products,
+    ingest_products,
     rejected_products,
 )
 from storelens.workspace import fresh_dir
@@ -32,6 +33,19 @@ def category_price_report(spark: SparkSession, data_dir: str, out_dir: str | Non
     return published
 
 
+def category_price_report_from_files(
+    spark: SparkSession, folder: str, out_dir: str | None = None
+) -> DataFrame:
+    """The category price job over catalogue text files below ``folder``. Malformed lines go with
+    their reason to ``rejects/``, the report to ``report/`` as one snappy Parquet file."""
+    out = (out_dir or fresh_dir(spark, "category_price_report")).rstrip("/")
+    parsed = ingest_products(spark, folder)
+    sink_parquet(rejected_products(parsed), f"{out}/rejects")
+    stats = ops.category_price_stats(accepted_products(parsed))
+    sink_parquet(stats, f"{out}/report", "snappy", single_file=True)
+    return spark.read.parquet(f"{out}/report").orderBy("productCatID")
+
+
 def product_ingest_text(spark: SparkSession, data_dir: str, out_dir: str | None = None):
     """Parse the catalogue into the six-field product table (``products/``); rejected lines
     go with their reason to ``rejects/``. Returns the written products."""

@@ -16,35 +16,52 @@ from storelens.plans.inputs import (
     shop_orders,
 )
 from storelens.sinks.writers import sink_parquet, sink_text_lines, text_to_lines
-from storelens.sources.tables import read_table
+from storelens.sources.tables import read_table, scan_avro
 from storelens.workspace import fresh_dir
 
 log = logging.getLogger(__name__)
 
 
-def daily_revenue_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet"
-) -> DataFrame:
-    """The daily revenue job.
+def publish_daily_revenue(orders: DataFrame, items: DataFrame, out_dir: str) -> DataFrame:
+    """Per UTC day and status: revenue and distinct orders, sorted newest first.
 
-    Per UTC day and status: revenue and distinct orders, sorted newest first. The result is
-    computed once and written as one gzip Parquet file; the snappy Parquet file and the
-    headerless comma-delimited text file are written from that small result, each replacing
+    The result is computed once and written as one gzip Parquet file; the snappy Parquet file and
+    the headerless comma-delimited text file are written from that small result, each replacing
     earlier output under ``out_dir`` (``gzip/``, ``snappy/``, ``text/``). Returns the rows as
-    read back from the published Parquet. The exports are read as ``fmt`` (``parquet`` or
-    ``avro``).
+    read back from the published Parquet.
     """
-    out = (out_dir or fresh_dir(spark, "daily_revenue_report")).rstrip("/")
-    result = rev.daily_revenue(
-        shop_orders(spark, data_dir, fmt), order_items(spark, data_dir, fmt)
-    )
-    sink_parquet(result, f"{out}/gzip", "gzip", single_file=True)
-    published = rev.sort_revenue(spark.read.parquet(f"{out}/gzip"))
+    out = out_dir.rstrip("/")
+    sink_parquet(rev.daily_revenue(orders, items), f"{out}/gzip", "gzip", single_file=True)
+    published = rev.sort_revenue(orders.sparkSession.read.parquet(f"{out}/gzip"))
     sink_parquet(published, f"{out}/snappy", "snappy", single_file=True)
     sink_text_lines(text_to_lines(published), f"{out}/text", single_file=True)
     return published
 
 
+def daily_revenue_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """The daily revenue job over the exports in ``data_dir``, read as ``fmt`` (``parquet`` or
+    ``avro``); see ``publish_daily_revenue``."""
+    return publish_daily_revenue(
+        shop_orders(spark, data_dir, fmt),
+        order_items(spark, data_dir, fmt),
+        out_dir or fresh_dir(spark, "daily_revenue_report"),
+    )
+
+
+def daily_revenue_from_avro(
+    spark: SparkSession, orders_path: str, items_path: str, out_dir: str | None = None
+) -> DataFrame:
+    """The daily revenue job over Avro exports, each read with the schema stored in its files; see
+    ``publish_daily_revenue``."""
+    return publish_daily_revenue(
+        scan_avro(spark, orders_path),
+        scan_avro(spark, items_path),
+        out_dir or fresh_dir(spark, "daily_revenue_from_avro"),
+    )
+
+
 def revenue_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None):
     """The daily revenue report as comma-delimited text, written as one file under
     ``out_dir``; returns one row per line of the report, a status with a line break included."""

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of the text file(s) at ``path``, column ``value``.
+    """One row per line of the text file at ``path`` or of all files below it, column ``value``.
 
     Lines end at ``\\n`` only; a carriage return before it stays part of the line.
     """
-    return spark.read.option("lineSep", "\n").text(path)
+    return spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
 
 
 # The split table is broadcast to the lines when it has at most this many rows (one per file
