@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm.tables import stored
+from storelens.llm.tables import distilled, sent_if_small, stored
 
 #: Blanks that do not count when texts are compared: space, and tab to carriage return.
 BLANKS = " \t\n\x0b\x0c\r"
@@ -44,7 +44,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         ),
         "fingerprints",
     )
-    shared = prints.groupBy("hash").count().filter("count > 1").select("hash")
+    shared = stored(prints.groupBy("hash").count().filter("count > 1").select("hash"), "shared-hashes")
+    # Few groups of copies go to every task, so that texts and hot groups need no shuffle.
+    shared = sent_if_small(shared, shared.count())
     # Grouping by the text as well compares the bytes, and combines copies before the shuffle.
     classes = (
         bare.select(F.unhex(F.md5("bare")).alias("hash"), "bare")
@@ -67,7 +69,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .select("hash", "sha", "best")
         .join(classes, ["hash", "sha"])
     )
-    return prints.join(best, ["hash", "sha"], "left").select(
+    best = stored(best, "copies-that-stay")
+    return prints.join(sent_if_small(best, best.count()), ["hash", "sha"], "left").select(
         "doc_id",
         F.when(F.col("size").isNull(), F.col("doc_id")).otherwise(F.col("best.doc_id")).alias("keep_id"),
         F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
@@ -82,19 +85,20 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Rows leave by id and text hash, so a repeated id with two texts keeps both. Where one id
     repeats the same text, one of its rows stays.
     """
-    dropped = (
-        exact_duplicates(docs, id_col, text_col)
+    dropped = distilled(
+        lambda: exact_duplicates(docs, id_col, text_col)
         .groupBy(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"))
         .agg(F.sum(F.col("kept").cast("int")).alias("_kept"), F.count(F.lit(1)).alias("_rows"))
-        .filter("_kept < _rows")
+        .filter("_kept < _rows"),
+        "dropped",
     )
-    dropped = stored(dropped, "dropped")
+    rows = dropped.count()
     sha = F.sha2(without_blanks(F.col(text_col)), 256)
     same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_doc_sha") == F.col("_sha"))
     marked = docs.withColumn("_doc_sha", sha)
-    gone = marked.join(dropped.select("_id", "_sha"), same, "left_anti").drop("_doc_sha")
+    gone = marked.join(sent_if_small(dropped.select("_id", "_sha"), rows), same, "left_anti").drop("_doc_sha")
     once = (
-        marked.join(dropped.filter("_kept = 1").select("_id", "_sha"), same, "left_semi")
+        marked.join(sent_if_small(dropped.filter("_kept = 1").select("_id", "_sha"), rows), same, "left_semi")
         .dropDuplicates([id_col, "_doc_sha"])
         .drop("_doc_sha")
     )

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.workspace import fresh_dir
 
+#: Folders that ``stored`` has written for the ``distilled`` table in the making.
+_steps: ContextVar[list[str] | None] = ContextVar("steps", default=None)
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet below the shared folder and read back.
@@ -17,9 +23,27 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark: SparkSession = df.sparkSession
     path = fresh_dir(spark, name)
     df.write.parquet(path)
+    if (steps := _steps.get()) is not None:
+        steps.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def distilled(build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """What ``build`` returns, stored; the tables that ``build`` stored on the way are removed, so
+    nothing else may read them."""
+    outer = _steps.set(steps := [])
+    try:
+        df = build()
+    finally:
+        _steps.reset(outer)
+    result = stored(df, name)
+    spark = df.sparkSession
+    for path in steps:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    return result
+
+
 #: A table of a few short columns is sent to every executor only up to this many rows.
 MAX_BROADCAST_ROWS = 500_000
 
