@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm.tables import MAX_BROADCAST_ROWS, sent_if_small, stored
+from storelens.llm.tables import MAX_BROADCAST_ROWS, distilled, sent_if_small, stored
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
@@ -99,7 +99,9 @@ def contaminated(
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
     """``docs`` without the documents that hold a test item; all columns unchanged."""
-    leaks = contaminated(docs, items, **options).select(F.col("doc_id").alias("_leak")).distinct()
-    leaks = stored(leaks, "contaminated")
+    leaks = distilled(
+        lambda: contaminated(docs, items, **options).select(F.col("doc_id").alias("_leak")).distinct(),
+        "contaminated",
+    )
     leaks = sent_if_small(leaks, leaks.count())
     return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["_leak"]), "left_anti")

@@ -25,7 +25,7 @@ from pyspark.sql.window import Window
 from storelens.llm.buffers import bytes_of, utf8
 from storelens.llm.components import components
 from storelens.llm.shingles import mix, shingle_sets
-from storelens.llm.tables import sent_if_small, stored
+from storelens.llm.tables import distilled, sent_if_small, stored
 
 #: Bits of a signature for each member of the set, and the fewest of any signature.
 BITS_A_MEMBER = 4
@@ -133,9 +133,10 @@ def worth_comparing(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
     )
 
 
-def pairs_apart(apart: DataFrame, percent: int) -> DataFrame:
+def pairs_apart(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(``a``, ``b``): sets of one tile and of different components that may be linked. ``apart``
-    has ``key``, ``doc_id``, ``component``, ``n_shingles``, ``bits``, and ``sets``, the tile's size.
+    has ``key``, ``doc_id``, ``component``, and ``sets``, the tile's size; ``sets`` has
+    ``n_shingles`` and ``bits`` of each ``doc_id``.
 
     A tile of many sets is cut into blocks, and every two blocks meet in a task of their own.
     """
@@ -166,7 +167,8 @@ def pairs_apart(apart: DataFrame, percent: int) -> DataFrame:
 
     blocks = F.ceil(F.col("sets") / BLOCK_SETS)
     met = (
-        apart.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
+        apart.join(sets.select("doc_id", "n_shingles", "bits"), "doc_id")
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
         .withColumn("low", F.least("block", "other"))
         .withColumn("high", F.greatest("block", "other"))
@@ -285,10 +287,10 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         "pairs",
     )
     likely = stored(worth_comparing(pairs, sets, percent), "likely-pairs")
-    links = stored(verified(docs, likely, n, percent), "verified")
+    links = distilled(lambda: verified(docs, likely, n, percent), "verified")
     # Rows that share an id connect the groups of copies that they belong to.
     links = links.unionByName(later.select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
-    found = components(links)
+    found = distilled(lambda: components(links), "components")
     labels = found.select(F.col("node").alias("doc_id"), "component")
     apart = (
         agreeing.join(labels, "doc_id", "left")
@@ -298,12 +300,12 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         .filter("differ and sets > 2")  # two sets have been compared
         .drop("differ")
     )
-    apart = stored(apart.join(sets.select("doc_id", "n_shingles", "bits"), "doc_id"), "apart")
-    rest = stored(pairs_apart(apart, percent).join(pairs, ["a", "b"], "left_anti"), "pairs")
+    apart = stored(apart, "apart")
+    rest = stored(pairs_apart(apart, sets, percent).join(pairs, ["a", "b"], "left_anti"), "pairs")
     if not rest.isEmpty():
-        more = stored(verified(docs, rest, n, percent), "verified")
+        more = distilled(lambda: verified(docs, rest, n, percent), "verified")
         if not more.isEmpty():
-            found = components(links.unionByName(more))
+            found = distilled(lambda: components(links.unionByName(more)), "components")
     return sets.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
@@ -311,6 +313,11 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with the smallest id of each group of linked documents; columns unchanged."""
-    gone = near_duplicates(docs, n, percent).filter("doc_id > component_id").select(F.col("doc_id").alias("_gone"))
-    gone = stored(gone.distinct(), "near-duplicates")
+    gone = distilled(
+        lambda: near_duplicates(docs, n, percent)
+        .filter("doc_id > component_id")
+        .select(F.col("doc_id").alias("_gone"))
+        .distinct(),
+        "near-duplicates",
+    )
     return docs.join(sent_if_small(gone, gone.count()), F.col("doc_id") == F.col("_gone"), "left_anti")
