@@ -7,6 +7,9 @@ are dealt to shards by anchor, copies of a piece counting once, and each shard s
 of its pieces: ranks by the first eight bytes, then by twice as many with each refinement, and only
 for suffixes that still share a rank. The last refinement ends at the wanted length, so suffixes of
 equal rank are equal strings and the earliest of them stays.
+
+A common line with other text around it in every document gives one anchor more pieces than a shard
+should hold. The strings of such pieces are dealt one by one, by a hash of the whole string.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from storelens.llm.tables import sent_if_small, stored
 
 LENGTH = 100
 ANCHOR_BYTES = 32
+#: Bytes of pieces that a shard holds on average, and the most that may share an anchor in it.
 SHARD_BYTES = 4 << 20
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407))
 _STEP = 0x9E3779B97F4A7C15
@@ -111,6 +115,31 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def repeated_strings(firsts: DataFrame, length: int) -> DataFrame:
+    """(``id``, ``start``, ``end``): the strings in pieces (``id``, ``start``, ``piece``) that an
+    earlier one equals. Strings meet by their hash, so no task holds all pieces of an anchor."""
+    codes = F.transform(
+        F.sequence(F.lit(1), F.length("piece") - length + 1),
+        lambda at: F.unhex(F.md5(F.substring("piece", at, F.lit(length)))),
+    )
+    strings = firsts.select("id", "start", F.posexplode(codes).alias("at", "string")).select(
+        "string", "id", (F.col("start") + F.col("at")).alias("start")
+    )
+    strings = stored(strings, "strings")
+    again = stored(
+        strings.groupBy("string")
+        .agg(F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("times"))
+        .filter("times > 1")
+        .drop("times"),
+        "repeated-strings",
+    )
+    return (
+        strings.join(sent_if_small(again, again.count()), "string")
+        .filter(F.struct("id", "start") > F.col("first"))
+        .select("id", "start", (F.col("start") + 1).alias("end"))
+    )
+
+
 def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
     """(``id``, ``start``, ``end``): where strings begin that also begin earlier."""
 
@@ -172,9 +201,16 @@ def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
         cut.groupBy("anchor", code.alias("code")).agg(F.min(F.struct("id", "start", "piece")).alias("first")),
         "first-pieces",
     )
-    size = firsts.agg(F.sum(F.length("first.piece"))).first()[0] or 0
+    sizes = firsts.groupBy("anchor").agg(F.sum(F.length("first.piece")).alias("size"))
+    size, largest = (n or 0 for n in sizes.agg(F.sum("size"), F.max("size")).first())
+    sorted_, dealt = firsts, None
+    if largest > SHARD_BYTES:
+        common = stored(sizes.filter(F.col("size") > SHARD_BYTES).select("anchor"), "common-anchors")
+        common = sent_if_small(common, common.count())
+        sorted_ = firsts.join(common, "anchor", "left_anti")
+        dealt = repeated_strings(firsts.join(common, "anchor", "left_semi").select("first.*"), length)
     inside = (
-        firsts.select(F.pmod(F.xxhash64("anchor"), F.lit(size // SHARD_BYTES + 1)).alias("shard"), "first.*")
+        sorted_.select(F.pmod(F.xxhash64("anchor"), F.lit(size // SHARD_BYTES + 1)).alias("shard"), "first.*")
         .groupBy("shard")
         .applyInArrow(sort_suffixes, "id long, start long, end long")
     )
@@ -184,7 +220,8 @@ def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
         .filter(F.struct("id", "start") > F.col("first"))
         .select("id", "start", (F.col("start") + F.col("strings")).alias("end"))
     )
-    return inside.unionByName(copies)
+    found = inside.unionByName(copies)
+    return found if dealt is None else found.unionByName(dealt)
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:

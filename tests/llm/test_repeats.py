@@ -1,6 +1,7 @@
 import hashlib
 import random
 
+from storelens.llm import repeats
 from storelens.llm.repeats import repeat_digest, without_repeats
 from tests.llm.rows import documents, table
 
@@ -47,3 +48,25 @@ def test_odd_tables(spark):
     assert sorted(len(r.kept) for r in without_repeats(rows).collect()) == [0, len(text), len(text)]
     assert without_repeats(documents(spark, [])).count() == 0
     assert without_repeats(documents(spark, [(1, None)])).first().n_bytes == 0
+
+
+def test_a_common_line_is_not_sorted_in_one_shard(spark, monkeypatch):
+    bound = 8_000
+    search = repeats.equal_strings
+
+    def bounded(data, starts, length):
+        assert len(data) <= 3 * bound
+        return search(data, starts, length)
+
+    monkeypatch.setattr(repeats, "SHARD_BYTES", bound)
+    monkeypatch.setattr(repeats, "equal_strings", bounded)
+    rng = random.Random(6)
+    text = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    line, ends = text(80), [text(90) for _ in range(40)]
+    texts = [(i, text(120) + line + (rng.choice(ends) if i % 3 else text(90))) for i in range(600)]
+    texts += [(600 + k, "-" * (100 + k)) for k in range(150)]
+    got = {
+        i: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"])
+        for i, r in table(repeat_digest(documents(spark, texts, "kept"))).items()
+    }
+    assert got == by_hand(texts)
