@@ -20,7 +20,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.llm.buffers import bytes_of, utf8
@@ -116,32 +116,33 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def repeated_strings(firsts: DataFrame, length: int) -> DataFrame:
-    """(``id``, ``start``, ``end``): the strings in pieces (``id``, ``start``, ``piece``) that an
-    earlier one equals. Strings meet by their hash, so no task holds all pieces of an anchor."""
+    """(``row``, ``start``, ``end``): the strings in pieces (``id``, ``row``, ``start``, ``piece``)
+    that an earlier one equals. Strings meet by their hash, so no task holds all pieces of an anchor."""
     codes = F.transform(
         F.sequence(F.lit(1), F.length("piece") - length + 1),
         lambda at: F.unhex(F.md5(F.substring("piece", at, F.lit(length)))),
     )
-    strings = firsts.select("id", "start", F.posexplode(codes).alias("at", "string")).select(
-        "string", "id", (F.col("start") + F.col("at")).alias("start")
+    strings = firsts.select("id", "row", "start", F.posexplode(codes).alias("at", "string")).select(
+        "string", "id", "row", (F.col("start") + F.col("at")).alias("start")
     )
     strings = stored(strings, "strings")
     again = stored(
         strings.groupBy("string")
-        .agg(F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("times"))
+        .agg(F.min(F.struct("id", "row", "start")).alias("first"), F.count(F.lit(1)).alias("times"))
         .filter("times > 1")
         .drop("times"),
         "repeated-strings",
     )
     return (
         strings.join(sent_if_small(again, again.count()), "string")
-        .filter(F.struct("id", "start") > F.col("first"))
-        .select("id", "start", (F.col("start") + 1).alias("end"))
+        .filter(F.struct("id", "row", "start") > F.col("first"))
+        .select("row", "start", (F.col("start") + 1).alias("end"))
     )
 
 
 def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
-    """(``id``, ``start``, ``end``): where strings begin that also begin earlier."""
+    """(``row``, ``start``, ``end``): where strings begin that also begin earlier. ``texts`` has
+    ``row``, a key of each text, ``text``, and ``id``; the order is that of ``id``, then ``row``."""
 
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,7 +150,7 @@ def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
             ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
             flat = np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["id", "anchors"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["row", "anchors"])
 
     def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,20 +158,22 @@ def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
             rows: list[tuple] = []
             for i, (anchors, starts, strings, _) in enumerate(pieces(offsets, data, length)):
                 wanted = np.asarray(batch.column(2)[i].values).view(np.uint64)
-                who = batch.column(0)[i].as_py()
+                row, who = (batch.column(c)[i].as_py() for c in (0, 3))
                 for k in np.flatnonzero(np.isin(anchors, wanted)):
                     at = offsets[i] + starts[k]
                     text = data[at : at + strings[k] + length - 1].tobytes()
-                    rows.append((int(anchors[k].view(np.int64)), who, int(starts[k]), text))
-            columns = zip(*rows, strict=True) if rows else [[]] * 4
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+                    rows.append((int(anchors[k].view(np.int64)), who, row, int(starts[k]), text))
+            columns = zip(*rows, strict=True) if rows else [[]] * 5
+            kinds = (*[pa.int64()] * 4, pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["anchor", "id", "start", "piece"]
+                [pa.array(c, t) for c, t in zip(columns, kinds, strict=True)],
+                ["anchor", "id", "row", "start", "piece"],
             )
 
     def sort_suffixes(shard: pa.Table) -> pa.Table:
-        shard = shard.combine_chunks().sort_by([("id", "ascending"), ("start", "ascending")])
-        ids, first = (shard[c].to_numpy() for c in ("id", "start"))
+        shard = shard.combine_chunks().sort_by([(c, "ascending") for c in ("id", "row", "start")])
+        ids, rows, first = (shard[c].to_numpy() for c in ("id", "row", "start"))
+        text = np.cumsum(np.concatenate([[0], (ids[1:] != ids[:-1]) | (rows[1:] != rows[:-1])]))
         texts = shard["piece"].to_pylist()
         sizes = np.array([len(t) for t in texts])
         offsets = np.cumsum(sizes) - sizes
@@ -179,26 +182,31 @@ def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
         within = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
         strings = equal_strings(np.frombuffer(b"".join(texts), np.uint8), offsets[owner] + within, length)
         # Order of the corpus: pieces of one text may overlap, so their strings are ordered too.
-        place = np.lexsort((first[owner] + within, ids[owner]))
+        place = np.lexsort((first[owner] + within, text[owner]))
         later = np.ones(len(owner), bool)
         later[place[np.unique(strings[place], return_index=True)[1]]] = False
         edge = np.flatnonzero(within == 0)
         found = []
         for k, (a, n) in enumerate(zip(edge, counts, strict=True)):
-            found += [(ids[k], first[k] + s, first[k] + e) for s, e in zip(*runs(later[a : a + n]), strict=True)]
+            found += [(rows[k], first[k] + s, first[k] + e) for s, e in zip(*runs(later[a : a + n]), strict=True)]
         columns = np.array(found, np.int64).reshape(-1, 3)
-        return pa.table({c: columns[:, k].copy() for k, c in enumerate(("id", "start", "end"))})
+        return pa.table({c: columns[:, k].copy() for k, c in enumerate(("row", "start", "end"))})
 
-    anchors = stored(texts.mapInArrow(find_anchors, "id long, anchors array<long>"), "anchors")
-    each = anchors.select("id", F.explode("anchors").alias("anchor"))
+    anchors = stored(
+        texts.select("row", "text").mapInArrow(find_anchors, "row long, anchors array<long>"), "anchors"
+    )
+    each = anchors.select("row", F.explode("anchors").alias("anchor"))
     shared = each.groupBy("anchor").count().filter("count > 1").select("anchor")
-    wanted = each.join(shared, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("wanted"))
+    wanted = each.join(shared, "anchor").groupBy("row").agg(F.collect_set("anchor").alias("wanted"))
     cut = stored(
-        texts.join(wanted, "id").mapInArrow(cut_pieces, "anchor long, id long, start long, piece binary"), "pieces"
+        texts.join(wanted, "row")
+        .select("row", "text", "wanted", "id")
+        .mapInArrow(cut_pieces, "anchor long, id long, row long, start long, piece binary"),
+        "pieces",
     )
     code = F.xxhash64("piece")
     firsts = stored(
-        cut.groupBy("anchor", code.alias("code")).agg(F.min(F.struct("id", "start", "piece")).alias("first")),
+        cut.groupBy("anchor", code.alias("code")).agg(F.min(F.struct("id", "row", "start", "piece")).alias("first")),
         "first-pieces",
     )
     sizes = firsts.groupBy("anchor").agg(F.sum(F.length("first.piece")).alias("size"))
@@ -212,25 +220,38 @@ def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
     inside = (
         sorted_.select(F.pmod(F.xxhash64("anchor"), F.lit(size // SHARD_BYTES + 1)).alias("shard"), "first.*")
         .groupBy("shard")
-        .applyInArrow(sort_suffixes, "id long, start long, end long")
+        .applyInArrow(sort_suffixes, "row long, start long, end long")
     )
     copies = (
-        cut.select("anchor", code.alias("code"), "id", "start", (F.length("piece") - length + 1).alias("strings"))
-        .join(firsts.select("anchor", "code", F.struct("first.id", "first.start").alias("first")), ["anchor", "code"])
-        .filter(F.struct("id", "start") > F.col("first"))
-        .select("id", "start", (F.col("start") + F.col("strings")).alias("end"))
+        cut.select("anchor", code.alias("code"), "id", "row", "start", (F.length("piece") - length + 1).alias("strings"))
+        .join(
+            firsts.select("anchor", "code", F.struct("first.id", "first.row", "first.start").alias("first")),
+            ["anchor", "code"],
+        )
+        .filter(F.struct("id", "row", "start") > F.col("first"))
+        .select("row", "start", (F.col("start") + F.col("strings")).alias("end"))
     )
     found = inside.unionByName(copies)
     return found if dealt is None else found.unionByName(dealt)
 
 
+def with_row_keys(rows: DataFrame, shared: DataFrame, n_shared: int, code: Column) -> DataFrame:
+    """``rows`` with a key ``row``: the id, or a hash of id and text (``code``) for the ``n_shared``
+    ids of ``shared``, which have different texts."""
+    if not n_shared:
+        return rows.withColumn("row", F.col("id"))
+    key = F.when(F.col("is_shared"), F.xxhash64("id", code)).otherwise(F.col("id"))
+    return rows.join(sent_if_small(shared, n_shared), "id", "left").withColumn("row", key).drop("is_shared")
+
+
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """For every row of ``docs`` (``doc_id``, ``text``): ``kept`` (the UTF-8 bytes that stay),
     ``n_bytes`` and ``spans`` (array of ``start``, ``end`` of the removed bytes, end exclusive).
 
     Removed is every byte of a string of ``length`` bytes that also begins earlier: in a document
     with a smaller id, or before in the same one. Null counts as empty. Rows without an id come
-    last. Rows that share an id don't count as earlier than each other, start for start.
+    last. Different texts that share an id, or have none, are ordered by a hash; equal ones count as
+    one.
     """
     texts = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"), utf8(F.col("text")).alias("text")
@@ -239,14 +260,21 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     prints = stored(
         texts.select("id", F.unhex(F.md5("text")).alias("hash"), F.length("text").alias("size")), "prints"
     )
+    code = F.xxhash64("hash")
+    shared = stored(
+        prints.groupBy("id").agg((F.min(code) < F.max(code)).alias("is_shared")).filter("is_shared"), "shared-ids"
+    )
+    n_shared = shared.count()
+    prints = with_row_keys(prints, shared, n_shared, code)
+    texts = with_row_keys(texts, shared, n_shared, F.xxhash64(F.unhex(F.md5("text"))))
     first = prints.filter(F.col("size") >= length).groupBy("hash").agg(F.min("id").alias("first"))
     copied = stored(
-        prints.join(first, "hash").filter("id > first").select("id", F.lit(0).alias("start"), (F.col("size") - length + 1).alias("end")).distinct(),
+        prints.join(first, "hash").filter("id > first").select("row", F.lit(0).alias("start"), (F.col("size") - length + 1).alias("end")).distinct(),
         "copied",
     )
-    once = texts.join(sent_if_small(copied.select("id"), copied.count()), "id", "left_anti")
+    once = texts.join(sent_if_small(copied.select("row"), copied.count()), "row", "left_anti")
     found = repeated_runs(once, length).unionByName(copied)
-    spans = found.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
+    spans = found.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -269,7 +297,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             )
 
     return (
-        texts.join(spans, "id", "left")
+        texts.join(spans, "row", "left")
+        .select("id", "text", "runs")
         .mapInArrow(cut, "id long, n_bytes long, kept binary, spans array<struct<start:long,end:long>>")
         .select(F.when(F.col("id") != _NO_ID, F.col("id")).alias("doc_id"), "n_bytes", "kept", "spans")
     )

@@ -70,3 +70,19 @@ def test_a_common_line_is_not_sorted_in_one_shard(spark, monkeypatch):
         for i, r in table(repeat_digest(documents(spark, texts, "kept"))).items()
     }
     assert got == by_hand(texts)
+
+
+def test_texts_that_share_an_id_are_searched_one_by_one(spark):
+    rng = random.Random(8)
+    text = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    known, other, short, passage = text(400), text(300), text(120), text(150)
+    texts = [(1, known), (None, known), (None, other), (None, short), (None, text(50) + passage), (None, passage)]
+    texts += [(5, known), (5, text(200)), (5, short + other), (6, text(130))]
+    rows = without_repeats(documents(spark, texts)).collect()
+    kept = sorted((r.doc_id or 0, r.n_bytes, len(r.kept)) for r in rows)
+    passages = [k for k in kept if k[0] == 0 and k[1] in (150, 200)]
+    assert passages in ([(0, 150, 0), (0, 200, 200)], [(0, 150, 150), (0, 200, 50)])
+    assert [k for k in kept if k not in passages] == [
+        (0, 120, 0), (0, 300, 0), (0, 400, 0), (1, 400, 400), (5, 200, 200), (5, 400, 0), (5, 420, 420), (6, 130, 130),
+    ]
+    assert {bytes(r.kept).decode() for r in rows if r.n_bytes in (420, 130)} == {short + other, texts[-1][1]}
