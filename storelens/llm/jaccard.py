@@ -30,9 +30,9 @@ from storelens.llm.tables import distilled, sent_if_small, stored
 #: Bits of a signature for each member of the set, and the fewest of any signature.
 BITS_A_MEMBER = 4
 LEAST_BITS = 256
-#: Sets of one tile that a task compares with each other.
+#: Sets in a block of a tile. Two blocks at most are compared at once.
 BLOCK_SETS = 2_000
-#: Rows of tiles that a task takes.
+#: Rows of tiles of a single block that are compared at once, on average.
 SHARD_ROWS = 50_000
 
 
@@ -133,12 +133,32 @@ def worth_comparing(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
     )
 
 
+def blocks_met(apart: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rows of ``apart``, with ``n_shingles`` and ``bits``, once for each block that theirs
+    meets (``low``, ``high``), and the ``shard`` that compares them. Two blocks of a large tile are
+    a shard of their own; tiles of a single block share shards."""
+    blocks = F.ceil(F.col("sets") / BLOCK_SETS)
+    shards = apart.filter(F.col("sets") <= BLOCK_SETS).count() // SHARD_ROWS + 1
+    return (
+        apart.join(sets.select("doc_id", "n_shingles", "bits"), "doc_id")
+        .withColumn("block", F.floor((F.col("place") - 1) / BLOCK_SETS))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+        .withColumn("low", F.least("block", "other"))
+        .withColumn("high", F.greatest("block", "other"))
+        .withColumn(
+            "shard",
+            F.when(blocks > 1, F.xxhash64("key", "low", "high")).otherwise(F.pmod(F.xxhash64("key"), F.lit(shards))),
+        )
+        .drop("other", "sets", "place")
+    )
+
+
 def pairs_apart(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(``a``, ``b``): sets of one tile and of different components that may be linked. ``apart``
-    has ``key``, ``doc_id``, ``component``, and ``sets``, the tile's size; ``sets`` has
-    ``n_shingles`` and ``bits`` of each ``doc_id``.
+    has ``key``, ``doc_id``, ``component``, ``sets``, the tile's size, and ``place``, the row's number
+    in the tile; ``sets`` has ``n_shingles`` and ``bits`` of each ``doc_id``.
 
-    A tile of many sets is cut into blocks, and every two blocks meet in a task of their own.
+    A tile of many sets is cut into blocks, and every two blocks meet by themselves.
     """
 
     def compare(shard: pa.Table) -> pa.Table:
@@ -165,18 +185,8 @@ def pairs_apart(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         pairs = np.unique(np.concatenate(found), axis=0)
         return pa.table({"a": pairs[:, 0].copy(), "b": pairs[:, 1].copy()})
 
-    blocks = F.ceil(F.col("sets") / BLOCK_SETS)
-    met = (
-        apart.join(sets.select("doc_id", "n_shingles", "bits"), "doc_id")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-        .withColumn("low", F.least("block", "other"))
-        .withColumn("high", F.greatest("block", "other"))
-        .drop("other", "sets")
-    )
-    shards = apart.count() // SHARD_ROWS + 1
     return (
-        met.withColumn("shard", F.pmod(F.xxhash64("key", "low", "high"), F.lit(shards)))
+        blocks_met(apart, sets)
         .groupBy("shard")
         .applyInArrow(compare, "a long, b long")
         .distinct()
@@ -299,6 +309,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         .withColumn("sets", F.count(F.lit(1)).over(tile))
         .filter("differ and sets > 2")  # two sets have been compared
         .drop("differ")
+        .withColumn("place", F.row_number().over(tile.orderBy("doc_id")))
     )
     apart = stored(apart, "apart")
     rest = stored(pairs_apart(apart, sets, percent).join(pairs, ["a", "b"], "left_anti"), "pairs")

@@ -69,3 +69,16 @@ def test_large_tiles_are_compared_in_blocks(spark, monkeypatch):
     want = by_hand(texts, 4, 85)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(documents(spark, texts), 4, 85).collect()}
     assert got == want and 2 < len({c for _, c in want.values()}) < 80
+
+
+def test_large_tiles_do_not_outgrow_a_task(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", 5)
+    monkeypatch.setattr(jaccard, "SHARD_ROWS", 10)
+    apart = spark.range(1, 101).selectExpr(
+        "7L as key", "id as doc_id", "id as component", "100L as sets", "cast(id as int) as place"
+    )
+    sets = spark.range(1, 101).selectExpr("id as doc_id", "50L as n_shingles", "cast('x' as binary) as bits")
+    met = jaccard.blocks_met(apart, sets)
+    sizes = [r["count"] for r in met.groupBy("shard").count().collect()]
+    assert sum(sizes) == 100 * 20 and max(sizes) <= 10
+    assert jaccard.pairs_apart(apart, sets, 80).count() == 100 * 99 // 2
