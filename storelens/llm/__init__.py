@@ -13,4 +13,7 @@ to a data folder. Nothing else in the library imports this subpackage.
 * ``perplexity``       -- a Kneser-Ney word model counted over the corpus.
 * ``repeats``          -- long byte strings that occur earlier in the corpus.
 * ``personal_data``    -- e-mail, network, card and phone spans.
+* ``runs``             -- words that a text repeats periodically.
+* ``url_rules``        -- verdicts on URLs from rules for hosts and paths.
+* ``manifest``         -- a Merkle tree over all documents, with proofs.
 """
