@@ -1,12 +1,15 @@
 """Line predicates and renderings for log search.
 
-The needle is always a literal: ``contains`` and ``replace`` never interpret it as a pattern.
+A needle is a literal: ``contains`` and ``replace`` never interpret it as a pattern. Only a needle
+wrapped in ``Regex`` is one.
 The exception test is ``error`` followed later by ``exception`` in any ASCII case, with any
 characters (a carriage return included) in between.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,13 +20,18 @@ LEVEL_PATTERN = RECORD_PATTERN + r"(\S+)"
 EXCEPTION_TYPE_PATTERN = r"(?<![A-Za-z0-9._$])[A-Za-z0-9._$]*Exception(?![A-Za-z0-9._$])"
 
 
+class Regex(str):
+    """A needle that is a regular expression, in the syntax of Spark's ``rlike``."""
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def has_needle(line: Column | str, needle: str) -> Column:
-    """The line contains ``needle`` as a literal, case-sensitive substring."""
-    return _col(line).contains(needle)
+    """The line contains ``needle`` as a case-sensitive substring, or a match of it if it is a
+    ``Regex``."""
+    return _col(line).rlike(needle) if isinstance(needle, Regex) else _col(line).contains(needle)
 
 
 def looks_like_exception(line: Column | str) -> Column:
@@ -40,6 +48,10 @@ def highlight(line: Column | str, needle: str, before: str = "[", after: str = "
     """The line without trailing white space, every non-overlapping occurrence of the needle
     (left to right) wrapped in ``before``/``after``."""
     trimmed = F.regexp_replace(_col(line), r"\s+\z", "")
+    if isinstance(needle, Regex):
+        # In a replacement, a backslash takes the next character literally.
+        literal = lambda text: re.sub(r"([\\$])", r"\\\1", text)
+        return F.regexp_replace(trimmed, needle, f"{literal(before)}$0{literal(after)}")
     return F.replace(trimmed, F.lit(needle), F.lit(before + needle + after))
 
 
@@ -56,6 +68,19 @@ def record_level(line: Column | str) -> Column:
     return F.when(level != "", level)
 
 
+def record_message(line: Column | str) -> Column:
+    """What a record line says: the text after its first `` - ``, or after the level word."""
+    said = F.regexp_extract(_col(line), LEVEL_PATTERN + r"((?s:.*))", 3)
+    dash = F.instr(said, " - ")
+    return F.when(dash > 0, F.substring(said, dash + 3, F.length(said))).otherwise(said)
+
+
+def without_numbers(text: Column | str) -> Column:
+    """The text without blanks, tabs and carriage returns around it, each run of digits as ``#``,
+    so that messages that differ in ids or line numbers only become equal."""
+    return F.regexp_replace(F.btrim(_col(text), F.lit(" \t\r")), "[0-9]+", "#")
+
+
 def exception_type(line: Column | str) -> Column:
     """The first maximal run of ``[A-Za-z0-9._$]`` ending in ``Exception``, else null."""
     t = F.regexp_extract(_col(line), EXCEPTION_TYPE_PATTERN, 0)

@@ -2,7 +2,8 @@
 
 Rules of the search, per file in line order:
 
-* A line containing the needle (a literal, case-sensitive) is a *hit*, once per line.
+* A line containing the needle (a case-sensitive literal, or a pattern if it is a ``Regex``) is a
+  *hit*, once per line.
 * A hit that also looks like an exception report (``error`` then ``exception``, any ASCII
   case) *opens a block*. The body starts on the next line and ends, inclusively, at the
   earliest of its ``max_body``-th line, the file's last line, or its ``rules_to_close``-th
@@ -46,10 +47,13 @@ from storelens.functions.logs import (
     is_rule_line,
     looks_like_exception,
     record_level,
+    record_message,
     record_timestamp,
     stamp_to_ms,
+    without_numbers,
 )
-from storelens.operators.ordered import DEFAULT_BUCKET, running_aggregate
+from storelens.functions.text import parsed_once
+from storelens.operators.ordered import DEFAULT_BUCKET, following_value, running_aggregate
 from storelens.workspace import shared_dir
 
 LINE_COLUMNS = ["file", "line_no", "line"]
@@ -464,3 +468,37 @@ def log_late_lines(lines: DataFrame, bucket: int = DEFAULT_BUCKET) -> DataFrame:
         "prior_max",
         (stamp_to_ms("prior_max") - stamp_to_ms("ts")).alias("lag_ms"),
     )
+
+
+def log_error_groups(lines: DataFrame, bucket: int = DEFAULT_BUCKET) -> DataFrame:
+    """Error records by what went wrong and where: ``message, frame, records, files, first_ts,
+    last_ts``. ``frame`` is the first stack frame that follows a record before the next one, null
+    if there is none. Numbers are masked in both, so one fault is one group whatever its ids.
+
+    Only records and stack frames are put in order. A record's frame is then the row that follows
+    it, which may lie in a later bucket of lines, so no task needs a whole file.
+    """
+    level = record_level("line")
+    is_error, is_frame = F.upper(level) == "ERROR", F.col("line").startswith("\tat ")
+    text = F.when(is_error, record_message("line")).when(is_frame, F.col("line"))
+    rows = parsed_once(
+        lines,
+        "file",
+        "line_no",
+        level.alias("level"),
+        is_frame.alias("is_frame"),
+        without_numbers(text).alias("text"),
+        F.when(is_error, record_timestamp("line")).alias("ts"),
+    ).filter("level IS NOT NULL OR is_frame")
+    frame = F.when(F.col("is_frame"), F.col("text"))
+    followed = following_value(rows, ["file"], "line_no", frame, "frame", bucket)
+    return (
+        followed.filter("ts IS NOT NULL")
+        .groupBy(F.col("text").alias("message"), "frame")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.countDistinct("file").alias("files"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
+    )

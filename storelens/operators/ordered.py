@@ -59,3 +59,35 @@ def running_aggregate(
     else:
         result = F.greatest(F.col("_carry"), F.col("_within"))
     return joined.withColumn(out, result).drop("_v", "_bucket", "_within", "_carry")
+
+
+def following_value(
+    df: DataFrame,
+    partition_cols: list[str],
+    order_col: str,
+    value: Column,
+    out: str,
+    bucket: int = DEFAULT_BUCKET,
+) -> DataFrame:
+    """Add ``out``: ``value`` of the next row of the same ``partition_cols``, null after the last.
+
+    ``order_col`` must be unique within a partition. The last row of a bucket gets the first value
+    of the next bucket that holds any row, however far away that is.
+    """
+    keys = [*partition_cols, "_bucket"]
+    # A struct tells a null value from a missing row.
+    b = (
+        df.withColumn("_v", F.struct(value.alias("v")))
+        .withColumn("_bucket", F.floor(F.col(order_col) / F.lit(bucket)))
+        .repartition(*keys)
+    )
+    first = b.groupBy(*keys).agg(F.min_by("_v", order_col).alias("_first"))
+    later = Window.partitionBy(*partition_cols).orderBy("_bucket")
+    carry = first.select(*keys, F.lead("_first").over(later).alias("_carry"))
+    inside = Window.partitionBy(*keys).orderBy(order_col)
+    within = b.withColumn("_within", F.lead("_v").over(inside))
+    return (
+        within.join(carry, keys, "left")
+        .withColumn(out, F.coalesce("_within", "_carry")["v"])
+        .drop("_v", "_bucket", "_within", "_carry")
+    )

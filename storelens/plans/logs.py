@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.functions.logs import Regex
 from storelens.operators import logs as ops
 from storelens.plans.inputs import log_lines
 from storelens.sinks.writers import sink_parquet
@@ -14,6 +15,8 @@ from storelens.sources.text import scan_text_tree
 from storelens.workspace import fresh_dir
 
 NEEDLE = "payment"
+#: Orders that something went wrong with.
+TROUBLED_ORDERS = "(failed|retry|declined)[^:]* order=[0-9]+"
 
 
 def publish_search(lines: DataFrame, needle: str, out_dir: str) -> DataFrame:
@@ -36,6 +39,15 @@ def log_search(
     return publish_search(log_lines(spark, data_dir), needle, out_dir or fresh_dir(spark, "log_search"))
 
 
+def log_search_by_pattern(
+    spark: SparkSession, data_dir: str, pattern: str = TROUBLED_ORDERS, out_dir: str | None = None
+) -> DataFrame:
+    """The log search job with a regular expression as needle, to hunt incidents across services;
+    see ``publish_search``."""
+    out = out_dir or fresh_dir(spark, "log_search_by_pattern")
+    return publish_search(log_lines(spark, data_dir), Regex(pattern), out)
+
+
 def log_directory_search(
     spark: SparkSession, needle: str, root: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
@@ -100,6 +112,11 @@ def log_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.log_late_lines(log_lines(spark, data_dir))
 
 
+def log_error_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error records of all services by message and stack frame, for incident triage."""
+    return ops.log_error_groups(log_lines(spark, data_dir))
+
+
 # --- DuckDB reference SQL ------------------------------------------------------------------
 # The blocks follow the search literally: each file's first candidate opens a block, and the
 # next opener is the first candidate after the current block's end (a recursive walk).
@@ -157,6 +174,10 @@ search AS (
 
 LOG_SEARCH_SQL = f"WITH {LOG_BLOCKS_CTE_SQL} SELECT * FROM search"
 
+LOG_SEARCH_BY_PATTERN_SQL = LOG_SEARCH_SQL.replace(
+    _NEEDLE_SQL, f"regexp_matches(line, '{TROUBLED_ORDERS}')"
+)
+
 LOG_EXCEPTION_BLOCKS_SQL = f"""
 WITH {LOG_BLOCKS_CTE_SQL}
 SELECT b.file, b.start_line, b.end_line, b.end_line - b.start_line AS body_lines,
@@ -246,3 +267,27 @@ SELECT file, line_no, ts, prior_max,
          - epoch_ms(CAST(replace(ts, ',', '.') AS TIMESTAMP)) AS lag_ms
 FROM prior WHERE ts < prior_max
 """
+
+_MASKED = "regexp_replace(trim({c}, ' ' || chr(9) || chr(13)), '[0-9]+', '#', 'g')"
+
+LOG_ERROR_GROUPS_SQL = f"""
+WITH rows AS (
+    SELECT file, line_no, line, regexp_extract(line, '{_RECORD}(\\S+)', 2) AS level,
+           regexp_extract(line, '{_RECORD}(\\S+)((?s:.*))', 3) AS said
+    FROM log_lines
+),
+kept AS (
+    SELECT *, LEAD(line) OVER w AS next_line, LEAD(level) OVER w AS next_level
+    FROM rows WHERE level <> '' OR starts_with(line, chr(9) || 'at ')
+    WINDOW w AS (PARTITION BY file ORDER BY line_no)
+),
+errors AS (
+    SELECT file, substr(line, 1, 23) AS ts,
+           CASE WHEN contains(said, ' - ') THEN substr(said, instr(said, ' - ') + 3) ELSE said END AS said,
+           CASE WHEN next_level = '' THEN next_line END AS next_line
+    FROM kept WHERE upper(level) = 'ERROR'
+)
+SELECT {_MASKED.format(c="said")} AS message, {_MASKED.format(c="next_line")} AS frame,
+       COUNT(*) AS records, COUNT(DISTINCT file) AS files, MIN(ts) AS first_ts, MAX(ts) AS last_ts
+FROM errors GROUP BY 1, 2
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from storelens.plans import logs, orders, products, revenue
+from storelens.plans import logs, orders, products, revenue, sales
 from tests.oracle import assert_same
 
 CASES = {
@@ -101,6 +101,11 @@ CASES = {
     "exception_types_by_file": (logs.exception_types_by_file, logs.EXCEPTION_TYPES_BY_FILE_SQL),
     "log_errors_per_hour": (logs.log_errors_per_hour, logs.LOG_ERRORS_PER_HOUR_SQL),
     "log_late_lines": (logs.log_late_lines, logs.LOG_LATE_LINES_SQL),
+    "log_error_groups": (logs.log_error_groups, logs.LOG_ERROR_GROUPS_SQL),
+    "products_bought_together": (
+        sales.products_bought_together, sales.PRODUCTS_BOUGHT_TOGETHER_SQL
+    ),
+    "customer_retention": (sales.customer_retention, sales.CUSTOMER_RETENTION_SQL),
 }
 
 # Jobs that publish files: compared on the rows they return.
@@ -115,6 +120,8 @@ PUBLISHING = {
         orders.order_text_to_export_format, orders.ORDER_TEXT_TO_EXPORT_FORMAT_SQL
     ),
     "log_search": (logs.log_search, logs.LOG_SEARCH_SQL),
+    "log_search_by_pattern": (logs.log_search_by_pattern, logs.LOG_SEARCH_BY_PATTERN_SQL),
+    "sales_table": (sales.sales_table, sales.SALES_TABLE_SQL),
 }
 
 
@@ -137,7 +144,7 @@ def test_odd_rows_match_reference_sql(spark, odd_dir, name):
     assert_same(job(spark, odd_dir), sql, odd_dir)
 
 
-@pytest.mark.parametrize("name", ["log_search", "order_ingest_text", "category_price_report"])
+@pytest.mark.parametrize("name", ["log_search", "order_ingest_text", "category_price_report", "sales_table"])
 def test_odd_rows_published(spark, odd_dir, scratch_dir, name):
     job, sql = PUBLISHING[name]
     assert_same(job(spark, odd_dir, out_dir=scratch_dir), sql, odd_dir)
