@@ -39,9 +39,9 @@ def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxic_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document, learned from two thirds of the labelled ones."""
     docs = documents(spark, data_dir)
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    labels = read_table(spark, data_dir, "labels")
     held_out = in_fold(F.col("doc_id"), 3, 1)
-    model = train_toxicity_model(docs.filter(~held_out).join(labels, "doc_id"))
+    model = train_toxicity_model(docs, labels.filter(~held_out))
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", "predicted"
     )

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.llm.buffers import bytes_of, utf8
+from storelens.llm.tables import in_sample
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -131,12 +132,15 @@ def fit(windows: np.ndarray, labels: list[str], epochs: int = 12, batch: int = 6
 
 
 def train_language_model(labelled: DataFrame, max_rows: int = TRAINING_ROWS) -> LanguageModel | None:
-    """A model from at most ``max_rows`` rows of ``labelled`` (``text``, ``lang``), chosen by a hash
-    of the text, with one window from somewhere in each. None without usable rows."""
+    """A model from at most ``max_rows`` rows of ``labelled`` (``doc_id``, ``text``, ``lang``), chosen
+    by a hash, with one window from somewhere in each. A language on fewer than one row in
+    ``max_rows`` may be missed. None without usable rows."""
+    known = labelled.filter(F.col("lang").isNotNull())
+    key = F.struct("doc_id", F.xxhash64("text"))
     spread = F.abs(F.xxhash64("text") % F.greatest(F.length("text") - WINDOW, F.lit(1)))
     rows = (
-        labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .select("lang", F.substring("text", spread.cast("int") + 1, F.lit(WINDOW)).alias("part"), F.xxhash64("text", "lang").alias("at"))
+        known.filter(in_sample(key, known.count(), max_rows) & F.col("text").rlike(r"\p{L}"))
+        .select("lang", F.substring("text", spread.cast("int") + 1, F.lit(WINDOW)).alias("part"), F.xxhash64(key).alias("at"))
         .orderBy("at", "lang")
         .limit(max_rows)
         .collect()

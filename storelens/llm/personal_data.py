@@ -67,7 +67,8 @@ def personal_spans(text: str) -> list[tuple[str, int, int]]:
             starts_run = not end or text[end - 1] not in DIGITS
             if starts_run and end >= done["ip"] and (ip := IP.match(text, end)):
                 done["ip"] = ip.end()
-                if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in ip.groups()):
+                parts = [part.lstrip("0") for part in ip.groups()]
+                if all(len(part) < 3 or (len(part) == 3 and part <= "255") for part in parts):
                     spans["ip"].append(ip.span())
             if end >= done["card"] and (card := CARD.match(text, end)):
                 done["card"] = card.end()
@@ -114,15 +115,17 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def personal_data_digest(docs: DataFrame) -> DataFrame:
-    """Per document the number of values of each kind, a hash of the spans of e-mail, network, card
-    and phone values, and all spans as ``kind:start:end``, comma-joined."""
+    """Per document the number of e-mail, network, card and phone values, a hash of their spans, all
+    spans as ``kind:start:end``, comma-joined, and the number of logins and accounts."""
     listed = lambda spans: F.array_join(
         F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
     )
     of = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    counted = lambda kind: F.size(of(kind)).cast("long").alias(f"n_{kind}")
     return find_personal_data(docs).select(
         "doc_id",
-        *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in KINDS],
+        *[counted(k) for k in KINDS[:4]],
         F.sha2(listed(of(*KINDS[:4])), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        *[counted(k) for k in KINDS[4:]],
     )

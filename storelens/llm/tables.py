@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.workspace import fresh_dir
@@ -52,3 +52,12 @@ def sent_if_small(df: DataFrame, rows: int) -> DataFrame:
     """``df``, marked for broadcast when its counted ``rows`` stay within the bound; beyond it
     Spark plans a shuffled join."""
     return F.broadcast(df) if rows <= MAX_BROADCAST_ROWS else df
+
+
+def in_sample(key: Column, rows: int, wanted: int) -> Column:
+    """True for slightly more than ``wanted`` of ``rows`` rows, chosen by a hash of their ``key``.
+    Before a limit, this keeps tasks from sending rows that the limit drops."""
+    if rows <= wanted:
+        return F.lit(True)
+    share = (1.1 * wanted + 50) / rows
+    return F.xxhash64(key) <= min(int(share * 2**64), 2**64 - 1) - 2**63

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.llm.buffers import bytes_of, utf8
+from storelens.llm.tables import in_sample, sent_if_small, stored
 
 #: Where the four characters lie: none, one, two or three gaps of one character each.
 PATTERNS = ((1, 2, 3), (1, 2, 4), (1, 3, 4), (2, 3, 4), (1, 3, 5), (2, 3, 5), (2, 4, 5), (2, 4, 6))
@@ -76,7 +77,8 @@ class ToxicityModel:
         """The highest decision value of any window of ``text``, and where it begins."""
         best = (0.0, 0)
         for i in range(0, max(len(text), 1), CHUNK):
-            sums = self.window_sums(text[i : i + CHUNK + WINDOW + SPAN])
+            # What follows the chunk completes its last windows and begins none of its own.
+            sums = self.window_sums(text[i : i + CHUNK + WINDOW + SPAN])[:CHUNK]
             if len(sums) and sums.max() > best[0]:
                 best = (float(sums.max()), i + int(sums.argmax()))
         return best
@@ -92,26 +94,39 @@ def subsequences_of(data: np.ndarray, k: int) -> np.ndarray:
 
 
 class Landmarks:
-    """The kernel against a set of windows, over the subsequences that these have."""
+    """The kernel against a set of windows. Of all pairs of a subsequence and a landmark, only those
+    that occur are held, by subsequence."""
 
     def __init__(self, windows: np.ndarray):
-        self.features = np.unique(windows)
-        self.place = np.full(SYMBOLS**4, len(self.features), np.int32)
-        self.place[self.features] = np.arange(len(self.features))
-        self.table = np.zeros((len(self.features) + 1, len(windows)), np.float32)
-        for j, window in enumerate(windows):
-            np.add.at(self.table[:, j], self.place[window], DISCOUNTS[:, None])
-        self.table[-1] = 0
-
-    def kernel(self, windows: np.ndarray) -> np.ndarray:
-        rows = [np.tensordot(DISCOUNTS, self.table[self.place[w]].sum(1), 1) for w in windows]
-        return np.array(rows)
+        self.count = len(windows)
+        held = windows.reshape(-1)
+        order = np.argsort(held, kind="stable")
+        self.features = held[order]
+        self.owner = (order // windows[0].size).astype(np.int32)
+        self.value = np.tile(np.repeat(DISCOUNTS, windows.shape[2]), self.count)[order]
+        self.first = np.searchsorted(self.features, np.arange(SYMBOLS**4 + 1)).astype(np.int32)
+
+    def kernel(self, windows: np.ndarray, at_once: int = 64) -> np.ndarray:
+        found = np.zeros((len(windows), self.count), np.float32)
+        for i in range(0, len(windows), at_once):
+            part = windows[i : i + at_once]
+            asked = part.reshape(-1)
+            first, times = self.first[asked], self.first[asked + 1] - self.first[asked]
+            window = np.repeat(np.arange(len(asked)) // part[0].size, times)
+            pair = np.arange(len(window)) + np.repeat(first - (np.cumsum(times) - times), times)
+            discount = np.tile(np.repeat(DISCOUNTS, windows.shape[2]), len(part))
+            sums = np.bincount(
+                window * self.count + self.owner[pair],
+                np.repeat(discount, times) * self.value[pair],
+                len(part) * self.count,
+            )
+            found[i : i + at_once] = sums.reshape(len(part), -1)
+        return found
 
     def folded(self, parts: np.ndarray) -> np.ndarray:
         """One weight for each subsequence, from the part that each landmark has."""
-        weights = np.zeros(SYMBOLS**4, np.float32)
-        weights[self.features] = self.table[:-1] @ parts
-        return weights
+        sums = np.bincount(self.features, self.value * parts[self.owner], SYMBOLS**4)
+        return sums.astype(np.float32)
 
 
 def window_at(text: np.ndarray, start: int) -> np.ndarray:
@@ -128,8 +143,9 @@ def machine(kernel: np.ndarray, labels: np.ndarray, cost: float = 0.1) -> np.nda
     share *= cost * len(labels)
     for _ in range(30):
         active = labels * (kernel @ w) < 1
-        rows, c = kernel[active], share[active][:, None]
-        new = np.linalg.solve(rows.T @ (c * rows) + np.eye(len(w)), rows.T @ (c[:, 0] * labels[active]))
+        rows, c = kernel[active], share[active]
+        products = rows.T @ (c[:, None].astype(rows.dtype) * rows)
+        new = np.linalg.solve(products + np.eye(len(w)), rows.T @ (c * labels[active]))
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
@@ -146,7 +162,7 @@ def suspicious_starts(texts: list[np.ndarray], toxic: np.ndarray) -> list[np.nda
         for text in texts:
             s = np.concatenate([[27], _SYMBOL[text], np.full(length, 27)]).astype(np.uint64) + np.uint64(1)
             mixed = sum(s[k : k + len(text)] * powers[k] for k in range(length))
-            hashes.append((mixed >> np.uint64(42)).astype(np.int64))
+            hashes.append((mixed >> np.uint64(42)).astype(np.int32))
         counts = np.zeros((2, 1 << 22), np.float32)
         for held, label in zip(hashes, toxic, strict=True):
             counts[int(label), np.unique(held)] += 1
@@ -199,7 +215,7 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, rounds: int = 4) -> Toxicity
         sizes, vectors = np.linalg.eigh(landmarks.kernel(windows[picked]))
         root = vectors / np.sqrt(np.maximum(sizes, 1e-3 * sizes.max()))
         mapped = landmarks.kernel(windows) @ root
-        w = machine(np.hstack([mapped, np.ones((len(mapped), 1))]), labels)
+        w = machine(np.hstack([mapped, np.ones((len(mapped), 1), np.float32)]), labels)
         model = ToxicityModel(landmarks.folded(root @ w[:-1]), 1.0, 0.0)
         del landmarks, mapped  # before the next round builds its own
         found = sorted(((*model.worst(texts[i]), i) for i in clean))
@@ -221,14 +237,21 @@ def logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 def train_toxicity_model(
-    labelled: DataFrame, max_rows: int = TRAINING_ROWS, max_chars: int = TRAINING_CHARS
+    docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS, max_chars: int = TRAINING_CHARS
 ) -> ToxicityModel | None:
-    """A model from at most ``max_rows`` texts of up to ``max_chars`` characters, chosen by a hash.
-    ``labelled`` has ``text`` and ``toxic`` (0 or 1). None unless both labels occur."""
+    """A model from the texts of at most ``max_rows`` labelled documents, chosen by a hash of their
+    id. ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; other
+    values are ignored). Of a text of more than ``max_chars`` characters a part of that length is
+    read, from anywhere in it. None unless both labels occur."""
+    known = labels.filter("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "toxic").distinct()
+    chosen = stored(known.filter(in_sample(F.col("doc_id"), known.count(), max_rows)), "labelled")
+    beyond = F.greatest(F.length("text") - max_chars, F.lit(0))
+    place = F.pmod(F.xxhash64("doc_id"), beyond + 1).cast("int") + 1
     rows = (
-        labelled.filter(F.col("toxic").isin(0, 1) & F.length("text").between(1, max_chars))
-        .select("text", "toxic", F.xxhash64("text", "toxic").alias("at"))
-        .orderBy("at", "text")
+        docs.select("doc_id", "text").join(sent_if_small(chosen, chosen.count()), "doc_id")
+        .filter("text != ''")
+        .select(F.substring("text", place, F.lit(max_chars)).alias("text"), "toxic", F.xxhash64("doc_id").alias("at"))
+        .orderBy("at", "text", "toxic")
         .limit(max_rows)
         .collect()
     )

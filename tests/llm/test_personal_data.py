@@ -59,3 +59,14 @@ def test_whole_table(spark):
     assert digest.count() == 6
     assert table(digest)[4]["spans"] == "ip:2:9" and table(digest)[None]["n_phone"] == 1
     assert find_personal_data(documents(spark, [])).count() == 0
+
+
+def test_long_numbers():
+    assert personal_spans("0" * 5_000 + ".1.2.3") == [("ip", 0, 5_006)]
+    assert personal_spans("9" * 5_000 + ".1.2.3") == []
+
+
+def test_column_order(spark):
+    assert personal_data_digest(documents(spark, [(1, "a")])).columns[:7] == [
+        "doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans"
+    ]

@@ -1,7 +1,9 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
-from storelens.llm.tables import distilled, stored
+from pyspark.sql import functions as F
+
+from storelens.llm.tables import distilled, in_sample, stored
 
 
 def folder_of(df):
@@ -23,3 +25,9 @@ def test_only_the_result_of_a_distilled_table_stays(spark):
     assert sorted(r["id"] for r in result.collect()) == [6, 8]
     assert not any(p.exists() for p in places)
     assert before.count() == 5
+
+
+def test_sample_is_slightly_larger_than_wanted(spark):
+    rows = spark.range(100_000)
+    assert 1_000 < rows.filter(in_sample(F.col("id"), 100_000, 1_000)).count() < 1_400
+    assert rows.filter(in_sample(F.col("id"), 100_000, 99_999)).count() == 100_000
