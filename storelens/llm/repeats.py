@@ -83,13 +83,27 @@ def pieces(offsets: np.ndarray, data: np.ndarray, length: int) -> Iterator[tuple
             yield anchors[starts], starts, np.diff(np.append(starts, len(anchors))), inner
 
 
+def occurring_twice(values: np.ndarray) -> np.ndarray:
+    """Where ``values`` holds a value that it holds more than once, in ascending order."""
+    order = np.argsort(values)
+    same = values[order[1:]] == values[order[:-1]]
+    return np.sort(order[np.concatenate([same, [False]]) | np.concatenate([[False], same])])
+
+
 def equal_strings(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """A number for the ``length`` bytes at each of ``starts``: equal numbers, equal strings.
 
-    Refines suffix ranks by doubling; suffixes that already differ from all others are left out.
+    Refines suffix ranks by doubling; suffixes that already differ from all others are left out, as
+    are bytes outside the strings.
     """
-    padded = np.concatenate([data, np.zeros(length + 8, np.uint8)])
-    keys = np.zeros(len(data) + length, np.uint64)
+    edges = np.zeros(len(data) + 1, np.int32)
+    np.add.at(edges, starts, 1)
+    np.add.at(edges, starts + length, -1)
+    held = np.cumsum(edges[:-1]) > 0
+    starts = (np.cumsum(held) - 1)[starts]
+    size = int(held.sum())
+    padded = np.concatenate([data[held], np.zeros(length + 8, np.uint8)])
+    keys = np.zeros(size + length, np.uint64)
     for k in range(8):
         keys = (keys << np.uint64(8)) | padded[k : k + len(keys)]
     ranks = np.unique(keys, return_inverse=True)[1]
@@ -105,8 +119,8 @@ def refined(ranks: np.ndarray, at: np.ndarray, ahead: int) -> np.ndarray:
     open_ = at[np.bincount(ranks)[ranks[at]] > 1]
     pairs = ranks[open_].astype(np.uint64) << np.uint64(32) | ranks[open_ + ahead].astype(np.uint64)
     new = ranks.copy()
-    new[open_] = len(ranks) + np.unique(pairs, return_inverse=True)[1]
-    return np.unique(new, return_inverse=True)[1]
+    new[open_] = ranks.max(initial=0) + 1 + np.unique(pairs, return_inverse=True)[1]
+    return new
 
 
 def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -174,23 +188,24 @@ def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
         shard = shard.combine_chunks().sort_by([(c, "ascending") for c in ("id", "row", "start")])
         ids, rows, first = (shard[c].to_numpy() for c in ("id", "row", "start"))
         text = np.cumsum(np.concatenate([[0], (ids[1:] != ids[:-1]) | (rows[1:] != rows[:-1])]))
-        texts = shard["piece"].to_pylist()
-        sizes = np.array([len(t) for t in texts])
-        offsets = np.cumsum(sizes) - sizes
-        counts = sizes - length + 1
-        owner = np.repeat(np.arange(len(texts)), counts)
+        offsets, data = bytes_of(shard["piece"].combine_chunks())
+        counts = np.diff(offsets) - length + 1
+        owner = np.repeat(np.arange(len(counts)), counts)
         within = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-        strings = equal_strings(np.frombuffer(b"".join(texts), np.uint8), offsets[owner] + within, length)
+        # Only strings whose hash another one shares can have an equal.
+        some = occurring_twice(string_hashes(data, length)[0][offsets[owner] + within])
+        strings = equal_strings(data, (offsets[owner] + within)[some], length)
         # Order of the corpus: pieces of one text may overlap, so their strings are ordered too.
-        place = np.lexsort((first[owner] + within, text[owner]))
-        later = np.ones(len(owner), bool)
-        later[place[np.unique(strings[place], return_index=True)[1]]] = False
-        edge = np.flatnonzero(within == 0)
-        found = []
-        for k, (a, n) in enumerate(zip(edge, counts, strict=True)):
-            found += [(rows[k], first[k] + s, first[k] + e) for s, e in zip(*runs(later[a : a + n]), strict=True)]
-        columns = np.array(found, np.int64).reshape(-1, 3)
-        return pa.table({c: columns[:, k].copy() for k, c in enumerate(("row", "start", "end"))})
+        place = np.lexsort(((first[owner] + within)[some], text[owner[some]]))
+        later = np.zeros(len(owner), bool)
+        later[some] = True
+        later[some[place[np.unique(strings[place], return_index=True)[1]]]] = False
+        # A run ends with its piece at the latest.
+        opens = later & ~np.concatenate([[False], later[:-1] & (within[1:] > 0)])
+        closes = later & ~np.concatenate([later[1:] & (within[1:] > 0), [False]])
+        begin, end = np.flatnonzero(opens), np.flatnonzero(closes)
+        base = first[owner[begin]]
+        return pa.table({"row": rows[owner[begin]], "start": base + within[begin], "end": base + within[end] + 1})
 
     anchors = stored(
         texts.select("row", "text").mapInArrow(find_anchors, "row long, anchors array<long>"), "anchors"
