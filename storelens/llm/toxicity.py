@@ -106,7 +106,7 @@ class Landmarks:
         self.value = np.tile(np.repeat(DISCOUNTS, windows.shape[2]), self.count)[order]
         self.first = np.searchsorted(self.features, np.arange(SYMBOLS**4 + 1)).astype(np.int32)
 
-    def kernel(self, windows: np.ndarray, at_once: int = 64) -> np.ndarray:
+    def kernel(self, windows: np.ndarray, at_once: int = 8) -> np.ndarray:
         found = np.zeros((len(windows), self.count), np.float32)
         for i in range(0, len(windows), at_once):
             part = windows[i : i + at_once]
@@ -143,9 +143,12 @@ def machine(kernel: np.ndarray, labels: np.ndarray, cost: float = 0.1) -> np.nda
     share *= cost * len(labels)
     for _ in range(30):
         active = labels * (kernel @ w) < 1
-        rows, c = kernel[active], share[active]
-        products = rows.T @ (c[:, None].astype(rows.dtype) * rows)
-        new = np.linalg.solve(products + np.eye(len(w)), rows.T @ (c * labels[active]))
+        products, sums = np.eye(len(w)), np.zeros(len(w))
+        for part in np.array_split(np.flatnonzero(active), len(kernel) // 1_000 + 1):
+            rows, c = kernel[part], share[part]
+            products += rows.T @ (c[:, None].astype(rows.dtype) * rows)
+            sums += rows.T @ (c * labels[part])
+        new = np.linalg.solve(products, sums)
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
@@ -166,9 +169,10 @@ def suspicious_starts(texts: list[np.ndarray], toxic: np.ndarray) -> list[np.nda
         counts = np.zeros((2, 1 << 22), np.float32)
         for held, label in zip(hashes, toxic, strict=True):
             counts[int(label), np.unique(held)] += 1
-        clean, bad = counts[0] / max((toxic == 0).sum(), 1), counts[1] / max((toxic == 1).sum(), 1)
+        clean, bad = (counts[k] / float(max((toxic == k).sum(), 1)) for k in (0, 1))
         least = max(3 / max(toxic.sum(), 1), 0.01)
-        odds = np.where(bad >= least, np.log((bad + 1e-4) / (clean + least / 8)), 0)
+        odds, told = np.zeros_like(bad), bad >= least
+        odds[told] = np.log((bad[told] + 1e-4) / (clean[told] + least / 8))
         for i in np.flatnonzero(toxic):
             value = odds[hashes[i]]
             for at in np.argsort(-value)[:12]:
@@ -214,8 +218,9 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, rounds: int = 4) -> Toxicity
         landmarks = Landmarks(windows[picked])
         sizes, vectors = np.linalg.eigh(landmarks.kernel(windows[picked]))
         root = vectors / np.sqrt(np.maximum(sizes, 1e-3 * sizes.max()))
-        mapped = landmarks.kernel(windows) @ root
-        w = machine(np.hstack([mapped, np.ones((len(mapped), 1), np.float32)]), labels)
+        mapped = np.ones((len(windows), len(root) + 1), np.float32)
+        np.matmul(landmarks.kernel(windows), root, out=mapped[:, :-1])
+        w = machine(mapped, labels)
         model = ToxicityModel(landmarks.folded(root @ w[:-1]), 1.0, 0.0)
         del landmarks, mapped  # before the next round builds its own
         found = sorted(((*model.worst(texts[i]), i) for i in clean))
