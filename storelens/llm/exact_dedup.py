@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm.tables import distilled, sent_if_small, stored
+from storelens.llm.tables import distilled, free_name, sent_if_small, stored
 
 #: Blanks that do not count when texts are compared: space, and tab to carriage return.
 BLANKS = " \t\n\x0b\x0c\r"
@@ -93,13 +93,14 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         "dropped",
     )
     rows = dropped.count()
-    sha = F.sha2(without_blanks(F.col(text_col)), 256)
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_doc_sha") == F.col("_sha"))
-    marked = docs.withColumn("_doc_sha", sha)
-    gone = marked.join(sent_if_small(dropped.select("_id", "_sha"), rows), same, "left_anti").drop("_doc_sha")
+    doc_sha, drop_id, drop_sha = (free_name(docs, name) for name in ("_doc_sha", "_id", "_sha"))
+    same = F.col(id_col).eqNullSafe(F.col(drop_id)) & (F.col(doc_sha) == F.col(drop_sha))
+    named = lambda df: df.select(F.col("_id").alias(drop_id), F.col("_sha").alias(drop_sha))
+    marked = docs.withColumn(doc_sha, F.sha2(without_blanks(F.col(text_col)), 256))
+    gone = marked.join(sent_if_small(named(dropped), rows), same, "left_anti").drop(doc_sha)
     once = (
-        marked.join(sent_if_small(dropped.filter("_kept = 1").select("_id", "_sha"), rows), same, "left_semi")
-        .dropDuplicates([id_col, "_doc_sha"])
-        .drop("_doc_sha")
+        marked.join(sent_if_small(named(dropped.filter("_kept = 1")), rows), same, "left_semi")
+        .dropDuplicates([id_col, doc_sha])
+        .drop(doc_sha)
     )
     return gone.unionByName(once)

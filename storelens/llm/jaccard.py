@@ -25,7 +25,7 @@ from pyspark.sql.window import Window
 from storelens.llm.buffers import bytes_of, utf8
 from storelens.llm.components import components
 from storelens.llm.shingles import mix, shingle_sets
-from storelens.llm.tables import distilled, sent_if_small, stored
+from storelens.llm.tables import distilled, free_name, sent_if_small, stored
 
 #: Bits of a signature for each member of the set, and the fewest of any signature.
 BITS_A_MEMBER = 4
@@ -324,11 +324,12 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with the smallest id of each group of linked documents; columns unchanged."""
+    name = free_name(docs, "_gone")
     gone = distilled(
         lambda: near_duplicates(docs, n, percent)
         .filter("doc_id > component_id")
-        .select(F.col("doc_id").alias("_gone"))
+        .select(F.col("doc_id").alias(name))
         .distinct(),
         "near-duplicates",
     )
-    return docs.join(sent_if_small(gone, gone.count()), F.col("doc_id") == F.col("_gone"), "left_anti")
+    return docs.join(sent_if_small(gone, gone.count()), F.col("doc_id") == F.col(name), "left_anti")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from storelens.llm.tables import stored
+from storelens.llm.tables import free_name, stored
 
 MAX_REPEATS = 4.0
 BLOCK_TOKENS = 1_000_000
@@ -134,14 +134,17 @@ def mix_sources(
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with ``copies``, ``block`` and ``weight`` of the mix; rows with 0 copies go."""
+    """``docs`` with how often the mix holds each document, ``copies``, and its ``block`` and
+    ``weight``; documents with 0 copies go. The table holds each document once, so a reader repeats
+    a row ``copies`` times. Where ``docs`` has a column of such a name, that one stays as it is and
+    the new one gets an underscore at its end."""
+    doc_id, source = free_name(docs, "_id"), free_name(docs, "_source")
+    added = [F.col(c).alias(free_name(docs, c)) for c in ("copies", "block", "weight")]
     mix = (
         mix_sources(docs, **options)
         .filter("copies > 0")
-        .select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "copies", "block", "weight")
+        .select(F.col("doc_id").alias(doc_id), F.col("source").alias(source), *added)
         .distinct()
     )
-    kept = docs.drop("copies", "block", "weight")
-    return kept.join(
-        mix, kept["doc_id"].eqNullSafe(mix["_id"]) & kept["source"].eqNullSafe(mix["_source"])
-    ).drop("_id", "_source")
+    same = docs["doc_id"].eqNullSafe(mix[doc_id]) & docs["source"].eqNullSafe(mix[source])
+    return docs.join(mix, same).drop(doc_id, source)

@@ -54,6 +54,14 @@ def sent_if_small(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= MAX_BROADCAST_ROWS else df
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores as it takes to differ from all columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def in_sample(key: Column, rows: int, wanted: int) -> Column:
     """True for slightly more than ``wanted`` of ``rows`` rows, chosen by a hash of their ``key``.
     Before a limit, this keeps tasks from sending rows that the limit drops."""

@@ -15,7 +15,8 @@ def by_hand(docs, items):
     for i, text, *_ in docs:
         for k, item in items:
             want = shingles(item)
-            if want and len(want & shingles(text)) >= 0.8 * len(want):
+            n = min([5, *[len(s.split()) for s in want]])
+            if want and len(want & shingles(text, n)) >= 0.8 * len(want):
                 found.add((i, k))
     return found
 
@@ -47,3 +48,11 @@ def test_empty_tables(spark):
     none, tests = documents(spark, []), spark.createDataFrame([], "item_id long, text string")
     assert contaminated(none, tests).count() == 0
     assert drop_contaminated(documents(spark, [(1, "a")]), tests).count() == 1
+
+
+def test_short_items_in_long_documents(spark):
+    tests = spark.createDataFrame([(1, "What is entropy?"), (2, "Yes"), (3, "two words")], "item_id long, text string")
+    long = "filler word " * 5_000
+    docs = documents(spark, [(1, f"{long} what IS  entropy {long}"), (2, f"{long} yes"), (3, "words two"), (4, "is entropy")])
+    found = {(r.doc_id, r.item_id, r.containment) for r in contaminated(docs, tests).collect()}
+    assert found == {(1, 1, 1.0), (2, 2, 1.0)}

@@ -45,7 +45,7 @@ def test_documents_keep_their_columns(spark):
     docs = corpus(spark)
     mixed = mixed_documents(docs)
     assert mixed.count() == docs.count()
-    assert set(docs.columns) | {"block", "weight"} == set(mixed.columns)
+    assert set(docs.columns) | {"block", "weight", "copies_"} == set(mixed.columns)
 
 
 def test_odd_rows(spark):

@@ -25,3 +25,16 @@ def test_stages_take_an_empty_table(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, str(tmp_path))
     assert docs.count() == 0
+
+
+def test_stages_leave_columns_of_any_name_alone(spark, tmp_path):
+    names = ["_row", "_id", "_sha", "_doc_sha", "_gone", "_leak", "_source", "weight", "block", "hash", "row"]
+    text = lambda k: " ".join(f"word{k}x{i}" for i in range(30))
+    rows = documents(spark, [(i, text(i % 25), "en", "s") for i in range(30)])
+    docs = rows.selectExpr("*", *[f"concat('{name}', doc_id) as {name}" for name in names])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, text(3))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.run(spark, str(tmp_path))
+    assert kept.columns == [*docs.columns, "copies", "block_", "weight_"]
+    rows = kept.collect()
+    assert len(rows) == 24 and all(r[name] == f"{name}{r.doc_id}" for r in rows for name in names)
