@@ -99,11 +99,12 @@ class Landmarks:
 
     def __init__(self, windows: np.ndarray):
         self.count = len(windows)
-        held = windows.reshape(-1)
-        order = np.argsort(held, kind="stable")
-        self.features = held[order]
-        self.owner = (order // windows[0].size).astype(np.int32)
-        self.value = np.tile(np.repeat(DISCOUNTS, windows.shape[2]), self.count)[order]
+        owner = np.repeat(np.arange(self.count), windows[0].size)
+        values = np.tile(np.repeat(DISCOUNTS, windows.shape[2]), self.count)
+        # A subsequence that a landmark repeats, such as blanks, is one pair.
+        pairs, pair = np.unique(windows.reshape(-1) * np.int64(self.count) + owner, return_inverse=True)
+        self.features, self.owner = pairs // self.count, pairs % self.count
+        self.value = np.bincount(pair, values)
         self.first = np.searchsorted(self.features, np.arange(SYMBOLS**4 + 1)).astype(np.int32)
 
     def kernel(self, windows: np.ndarray, at_once: int = 8) -> np.ndarray:
@@ -200,11 +201,12 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, rounds: int = 4) -> Toxicity
     rng = np.random.default_rng(11)
     seeds = suspicious_starts(texts, toxic)
     positives = [window_at(t, int(at)) for t, places in zip(texts, seeds, strict=True) for at in places]
-    positives += [
+    spread = [
         spread_out(t, int(at), ord(sign))
         for t, places in zip(texts, seeds, strict=True)
         for at, sign in zip(places, ". .", strict=False)
     ]
+    positives += spread
     clean = np.flatnonzero(toxic == 0)
     negatives = [window_at(texts[i], int(rng.integers(max(len(texts[i]) - WINDOW, 1)))) for i in clean]
     model = ToxicityModel(np.zeros(SYMBOLS**4, np.float32), 0.0, 0.0)
@@ -225,8 +227,10 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, rounds: int = 4) -> Toxicity
         del landmarks, mapped  # before the next round builds its own
         found = sorted(((*model.worst(texts[i]), i) for i in clean))
         negatives += [window_at(texts[i], at) for _, at, i in found[len(found) // 2 :]]
-    values = np.array([model.worst(t)[0] for t in texts])
-    model.slope, model.offset = logistic(values, toxic)
+    values = [model.worst(t)[0] for t in texts]
+    # Insults with inserted characters count too, or their lower values would seem harmless.
+    values += [float(DISCOUNTS @ model.weights[window].sum(1)) for window in spread]
+    model.slope, model.offset = logistic(np.array(values), np.append(toxic, np.ones(len(spread))))
     return model
 
 
