@@ -104,6 +104,12 @@ def stamp_to_ms(ts: Column | str) -> Column:
     return F.timestamp_diff("MILLISECOND", epoch, stamp)
 
 
+def service_of(path: Column | str) -> Column:
+    """The name of the directory that directly holds a log file, which is its service's name on
+    every host; empty for a path without a directory."""
+    return F.regexp_extract(_col(path), "([^/]*)/[^/]*$", 1)
+
+
 def directory_prefixes(path: Column | str) -> Column:
     """Every prefix of a path ending just before a ``/``, the empty one excluded:
     ``/a/b/f`` gives ``/a`` and ``/a/b``."""

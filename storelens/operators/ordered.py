@@ -91,3 +91,73 @@ def following_value(
         .withColumn(out, F.coalesce("_within", "_carry")["v"])
         .drop("_v", "_bucket", "_within", "_carry")
     )
+
+
+def gap_sessions(
+    events: DataFrame, keys: list[str], at: str, gap: int, measures: dict[str, Column]
+) -> DataFrame:
+    """Runs of events of the same ``keys`` in which none comes more than ``gap`` after the one
+    before: ``keys``, ``started_at`` and ``ended_at`` (first and last ``at``) and ``measures``.
+
+    A measure is an aggregate that can be taken in two steps, as ``sum``, ``count_if`` and ``max``
+    can: numbers are added up, of anything else the greatest counts. Events without ``at`` are
+    ignored.
+
+    Events in one slot of length ``gap`` always belong together. They are combined before they are
+    shuffled, so a key costs one row per slot in use, however many events it has.
+    """
+    slots = (
+        events.filter(F.col(at).isNotNull())
+        .groupBy(*keys, F.floor(F.col(at) / F.lit(gap)).alias("_slot"))
+        .agg(
+            F.min(at).alias("started_at"),
+            F.max(at).alias("ended_at"),
+            *[measure.alias(name) for name, measure in measures.items()],
+        )
+    )
+    line = Window.partitionBy(*keys).orderBy("_slot")
+    apart = F.col("started_at") - F.lag("ended_at").over(line) > gap
+    numbered = slots.withColumn("_new", apart.cast("int")).withColumn("_run", F.sum("_new").over(line))
+    kinds = dict(slots.dtypes)
+    again = [(F.sum if kinds[m] in ("bigint", "double") else F.max)(m).alias(m) for m in measures]
+    return (
+        numbered.withColumn("_run", F.coalesce("_run", F.lit(0)))
+        .groupBy(*keys, "_run")
+        .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *again)
+        .drop("_run")
+    )
+
+
+def counts_within(
+    spans: DataFrame, keys: list[str], events: DataFrame, at: str, marked: Column, bucket: int
+) -> DataFrame:
+    """Per span (``keys``, ``started_at`` and ``ended_at``, both inclusive) the ``events`` whose
+    ``at`` lies in it, and how many of them are ``marked``.
+
+    No event is paired with a span. Both lie on one time line, cut into buckets, on which the
+    events are counted up: a span holds the count at its end less the count before its start.
+    Marked events have a time line of their own.
+    """
+    # Doubled times leave room for a span's ends beside the events of the same moment.
+    points = events.filter(F.col(at).isNotNull()).select(
+        F.coalesce(marked, F.lit(False)).alias("_marked"),
+        (F.col(at) * 2).alias("_at"),
+        F.lit(1).alias("_one"),
+    )
+    before, after = F.col("started_at") * 2 - 1, F.col("ended_at") * 2 + 1
+    ends = F.array(*[
+        F.struct(F.lit(m).alias("_marked"), edge.alias("_at"), F.lit(sign).alias("_sign"))
+        for m in (True, False)
+        for edge, sign in ((before, -1), (after, 1))
+    ])
+    edges = spans.select(*keys, "started_at", F.inline(ends))
+    line = points.unionByName(edges, allowMissingColumns=True)
+    counted = running_aggregate(
+        line, ["_marked"], "_at", F.coalesce("_one", F.lit(0)), "sum", "_count", bucket=2 * bucket
+    )
+    change = F.col("_sign") * F.col("_count")
+    return (
+        counted.filter("_sign IS NOT NULL")
+        .groupBy(*keys, "started_at")
+        .agg(F.sum(change).alias("events"), F.sum(F.when(F.col("_marked"), change)).alias("marked"))
+    )

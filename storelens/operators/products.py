@@ -11,8 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.money import half_up_mean
+from storelens.operators.ordered import following_value
 from storelens.sources.products_text import PRODUCT_COLUMNS
 
+#: About three months.
+HISTORY_BUCKET_MS = 90 * 24 * 60 * 60 * 1000
+
 
 def filter_price_below(products: DataFrame, limit: float = 100) -> DataFrame:
     """Products priced strictly below ``limit`` (negative prices pass)."""
@@ -122,3 +126,22 @@ def approx_price_quantiles_by_category(
     )
 
 
+def price_history(listings: DataFrame, bucket_ms: int = HISTORY_BUCKET_MS) -> DataFrame:
+    """Which price of a product was valid from when to when: ``productID, valid_from, valid_to,
+    price``, from rows of ``productID, listed_at, listing_id, price``.
+
+    Of listings made at the same time the greatest ``listing_id`` counts. A listing that repeats
+    the current price starts no new period; the last period has no end. A product's listings are
+    followed in buckets of time, so a product with very many of them is spread over tasks.
+    """
+    listed = listings.groupBy("productID", "listed_at").agg(F.max_by("price", "listing_id").alias("price"))
+    # Along times turned round, the row that follows is the listing before.
+    turned = listed.withColumn("_back", -F.col("listed_at"))
+    compared = following_value(turned, ["productID"], "_back", F.col("price"), "_before", bucket_ms)
+    starts = compared.filter(~F.col("price").eqNullSafe(F.col("_before"))).select(
+        "productID", F.col("listed_at").alias("valid_from"), "price"
+    )
+    periods = following_value(
+        starts, ["productID"], "valid_from", F.col("valid_from"), "valid_to", bucket_ms
+    )
+    return periods.select("productID", "valid_from", "valid_to", "price")

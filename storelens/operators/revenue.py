@@ -379,6 +379,68 @@ def yearly_revenue_by_department(
     )
 
 
+def revenue_rollup(
+    orders: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame
+) -> DataFrame:
+    """Revenue and distinct orders by every subset of UTC year, department and order status, with
+    all subtotals and the grand total. ``by_year``, ``by_department`` and ``by_status`` tell which
+    columns a row is grouped by; the others are null. Unknown years, departments and statuses form
+    groups of their own.
+
+    The subtotals are built from one small table. An order has one year and status but maybe
+    several departments, so that table counts it twice: in each of its departments, and in only
+    one of them for the totals over departments.
+    """
+    department = _product_category(products).join(
+        categories.select("category_id", F.col("category_department_id").alias("department_id")),
+        "category_id",
+    )
+    # Summed per order and product first; a product on many orders is dealt over several keys.
+    per_pair = items.groupBy(
+        F.col("order_item_order_id").alias("order_id"),
+        F.col("order_item_product_id").alias("product_id"),
+    ).agg(_sum_money("order_item_subtotal").alias("amount"))
+    spread = F.sequence(F.lit(0), F.lit(PRODUCT_SALTS - 1))
+    dealt = department.select("product_id", "department_id", F.explode(spread).alias("salt"))
+    salted = per_pair.withColumn("salt", F.pmod(F.hash("order_id"), F.lit(PRODUCT_SALTS)))
+    per_department = (
+        salted.join(dealt, ["product_id", "salt"], "left")
+        .groupBy("order_id", "department_id")
+        .agg(F.sum("amount").alias("amount"))
+    )
+    one = F.row_number().over(Window.partitionBy("order_id").orderBy("department_id")) == 1
+    year = F.year(epoch_ms_to_date("order_date")).alias("year")
+    parts = (
+        orders.select("order_id", year, "order_status")
+        .join(per_department.withColumn("one", one), "order_id")
+        .groupBy("year", "department_id", "order_status")
+        .agg(
+            F.sum("amount").alias("amount"),
+            F.count(F.lit(1)).alias("in_department"),
+            F.count_if("one").alias("in_total"),
+        )
+    )
+    by = {"by_year": "year", "by_department": "department_id", "by_status": "order_status"}
+    flags = [(F.grouping(column) == 0).alias(flag) for flag, column in by.items()]
+    return (
+        parts.cube(*by.values())
+        .agg(
+            *flags,
+            F.coalesce(F.sum("amount"), _zero()).cast(MONEY).alias("revenue"),
+            F.sum("in_department").alias("in_department"),
+            F.sum("in_total").alias("in_total"),
+        )
+        # Without any order there is no grand total either.
+        .filter("in_total IS NOT NULL")
+        .select(
+            *by,
+            *by.values(),
+            "revenue",
+            F.when(F.col("by_department"), F.col("in_department")).otherwise(F.col("in_total")).alias("orders"),
+        )
+    )
+
+
 def items_without_catalogue(items: DataFrame, products: DataFrame) -> DataFrame:
     """Products sold on item rows that have no accepted catalogue line."""
     per_product = items.groupBy("order_item_product_id").agg(

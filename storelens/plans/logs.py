@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from storelens.functions.logs import Regex
 from storelens.operators import logs as ops
-from storelens.plans.inputs import log_lines
+from storelens.operators import records
+from storelens.plans.inputs import log_lines, shop_orders
 from storelens.sinks.writers import sink_parquet
 from storelens.sources.text import scan_text_tree
 from storelens.workspace import fresh_dir
@@ -117,6 +118,29 @@ def log_error_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.log_error_groups(log_lines(spark, data_dir))
 
 
+def log_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The log as a table of records, each with its parsed fields and its stack trace, as the base
+    for further analysis. Written below ``out_dir`` as ``records/``, divided by day and replacing
+    earlier output; returns the written records."""
+    out = (out_dir or fresh_dir(spark, "log_records")).rstrip("/")
+    # Few files per day, and several tasks for a busy one.
+    found = records.log_records(log_lines(spark, data_dir))
+    daily = found.withColumn("day", F.substring("ts", 1, 10)).hint("rebalance", "day")
+    daily.write.mode("overwrite").partitionBy("day").parquet(f"{out}/records")
+    return spark.read.schema(daily.schema).parquet(f"{out}/records").select(*records.RECORD_COLUMNS)
+
+
+def order_log_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and when the services mentioned each order, and whether anything failed, for customer
+    support."""
+    return records.order_log_trail(log_lines(spark, data_dir), shop_orders(spark, data_dir))
+
+
+def error_rate_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each service's error rate changed lastingly, as after a bad release."""
+    return records.error_rate_shifts(log_lines(spark, data_dir))
+
+
 # --- DuckDB reference SQL ------------------------------------------------------------------
 # The blocks follow the search literally: each file's first candidate opens a block, and the
 # next opener is the first candidate after the current block's end (a recursive walk).
@@ -291,3 +315,41 @@ SELECT {_MASKED.format(c="said")} AS message, {_MASKED.format(c="next_line")} AS
        COUNT(*) AS records, COUNT(DISTINCT file) AS files, MIN(ts) AS first_ts, MAX(ts) AS last_ts
 FROM errors GROUP BY 1, 2
 """
+
+LOG_RECORDS_SQL = f"""
+WITH numbered AS (
+    SELECT file, line_no, regexp_replace(line, '\\r$', '') AS line,
+           regexp_matches(line, '{_RECORD}\\S') AS is_start,
+           COUNT(*) FILTER (is_start) OVER (PARTITION BY file ORDER BY line_no) AS record
+    FROM log_lines
+),
+records AS (
+    SELECT file, MIN(line_no) AS line_no, MAX(line) FILTER (is_start) AS head,
+           string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT is_start) AS detail, COUNT(*) AS lines
+    FROM numbered GROUP BY file, record
+),
+parsed AS (
+    SELECT *, trim(regexp_extract(head, '{_RECORD}(\\S+)((?s:.*))', 3)) AS said,
+           regexp_extract(said, '(?s)^\\[([^\\]]*)\\] (\\S+) - (.*)$', ['thread', 'logger', 'message']) AS f,
+           regexp_matches(said, '(?s)^\\[[^\\]]*\\] \\S+ - ') AS usual
+    FROM records
+)
+SELECT file, line_no, substr(head, 1, 23) AS ts, upper(regexp_extract(head, '{_RECORD}(\\S+)', 2)) AS level,
+       CASE WHEN usual THEN f.thread END AS thread, CASE WHEN usual THEN f.logger END AS logger,
+       CASE WHEN usual THEN f.message ELSE said END AS message, detail, lines
+FROM parsed
+"""
+
+ORDER_LOG_TRAIL_SQL = f"""
+WITH mentions AS (
+    SELECT DISTINCT file, line_no, substr(line, 1, 23) AS ts,
+           upper(regexp_extract(line, '{_RECORD}(\\S+)', 2)) AS level,
+           TRY_CAST(unnest(regexp_extract_all(line, 'order=([0-9]+)', 1)) AS BIGINT) AS order_id
+    FROM log_lines WHERE regexp_matches(line, '{_RECORD}\\S')
+)
+SELECT m.order_id, COUNT(*) AS records, COUNT(*) FILTER (level = 'ERROR') AS errors,
+       list_sort(list(DISTINCT regexp_extract(file, '([^/]*)/[^/]*$', 1))) AS services,
+       MIN(ts) AS first_ts, MAX(ts) AS last_ts, ANY_VALUE(o.order_status) AS order_status
+FROM mentions m LEFT JOIN shop_orders o USING (order_id)
+WHERE m.order_id IS NOT NULL GROUP BY m.order_id
+"""

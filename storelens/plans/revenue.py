@@ -199,6 +199,17 @@ def yearly_revenue_by_department(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The management report: revenue and orders by year, department and order status, with every
+    subtotal and the grand total."""
+    return rev.revenue_rollup(
+        shop_orders(spark, data_dir),
+        order_items(spark, data_dir),
+        products(spark, data_dir),
+        read_table(spark, data_dir, "categories"),
+    )
+
+
 def items_without_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products sold but missing from the parseable catalogue."""
     return rev.items_without_catalogue(order_items(spark, data_dir), products(spark, data_dir))
@@ -446,6 +457,21 @@ WHERE o.order_date IS NOT NULL
 GROUP BY 1, 2, 3
 """
 
+REVENUE_ROLLUP_SQL = f"""
+{_CATALOGUE_CATEGORY},
+sold AS (
+    SELECT CAST(year(epoch_ms(o.order_date)) AS INTEGER) AS year, o.order_status, o.order_id,
+           c.category_department_id AS department_id, i.order_item_subtotal
+    {_ITEMS_JOINED}
+    LEFT JOIN product_category pc ON pc.product_id = i.order_item_product_id
+    LEFT JOIN categories c ON c.category_id = pc.category_id
+)
+SELECT GROUPING(year) = 0 AS by_year, GROUPING(department_id) = 0 AS by_department,
+       GROUPING(order_status) = 0 AS by_status, year, department_id, order_status,
+       {_AMOUNT_OR_ZERO} AS revenue, COUNT(DISTINCT order_id) AS orders
+FROM sold AS i GROUP BY CUBE (year, department_id, order_status)
+"""
+
 ITEMS_WITHOUT_CATALOGUE_SQL = f"""
 WITH {PRODUCTS_CTE_SQL}
 SELECT i.order_item_product_id, COUNT(*) AS item_rows, {_AMOUNT_OR_ZERO} AS subtotal

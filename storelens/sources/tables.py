@@ -22,6 +22,11 @@ SCHEMAS: dict[str, str] = {
         "order_item_quantity INT, order_item_subtotal DOUBLE, order_item_product_price FLOAT"
     ),
     "log_lines": "file STRING, line_no BIGINT, line STRING",
+    "product_listings": "listing_id BIGINT, listed_at BIGINT, value STRING",
+    "payment_attempts": (
+        "attempt_id BIGINT, attempt_order_id BIGINT, attempted_at BIGINT, card_country STRING, "
+        "ship_country STRING, result STRING"
+    ),
 }
 
 # Avro is built into Spark but not always registered under its short name.

@@ -14,6 +14,8 @@ from storelens.streaming.logs import (
     start_incremental_log_search,
     start_log_search,
 )
+from storelens.streaming.payments import start_paid_orders
+from storelens.streaming.prices import start_price_history
 from storelens.streaming.revenue import start_daily_revenue
 
 __all__ = [
@@ -23,4 +25,6 @@ __all__ = [
     "start_incremental_log_search",
     "start_log_search",
     "start_order_ingest",
+    "start_paid_orders",
+    "start_price_history",
 ]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from storelens.plans import logs, orders, products, revenue, sales
+from storelens.plans import logs, orders, payments, products, revenue, sales
 from tests.oracle import assert_same
 
 CASES = {
@@ -102,6 +102,14 @@ CASES = {
     "log_errors_per_hour": (logs.log_errors_per_hour, logs.LOG_ERRORS_PER_HOUR_SQL),
     "log_late_lines": (logs.log_late_lines, logs.LOG_LATE_LINES_SQL),
     "log_error_groups": (logs.log_error_groups, logs.LOG_ERROR_GROUPS_SQL),
+    "order_log_trail": (logs.order_log_trail, logs.ORDER_LOG_TRAIL_SQL),
+    "revenue_rollup": (revenue.revenue_rollup, revenue.REVENUE_ROLLUP_SQL),
+    "payment_retry_sessions": (
+        payments.payment_retry_sessions, payments.PAYMENT_RETRY_SESSIONS_SQL
+    ),
+    "declines_during_incidents": (
+        payments.declines_during_incidents, payments.DECLINES_DURING_INCIDENTS_SQL
+    ),
     "products_bought_together": (
         sales.products_bought_together, sales.PRODUCTS_BOUGHT_TOGETHER_SQL
     ),
@@ -121,6 +129,7 @@ PUBLISHING = {
     ),
     "log_search": (logs.log_search, logs.LOG_SEARCH_SQL),
     "log_search_by_pattern": (logs.log_search_by_pattern, logs.LOG_SEARCH_BY_PATTERN_SQL),
+    "log_records": (logs.log_records, logs.LOG_RECORDS_SQL),
     "sales_table": (sales.sales_table, sales.SALES_TABLE_SQL),
 }
 
