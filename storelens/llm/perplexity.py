@@ -1,9 +1,10 @@
 """How likely texts are under a word model of the corpus itself.
 
-An interpolated Kneser-Ney model over word pairs, with a discount each for pairs seen once, twice
-and more often. Words and pairs are counted in Spark: tasks sort what their texts hold and deal it
-over shards by hash, and each shard merges its part into sorted arrays in the session's shared
-folder. Scoring tasks map these files into memory and look words and pairs up by binary search, so
+An interpolated, modified Kneser-Ney model over runs of up to three words, with discounts of its own
+at every order for runs seen once, twice and more often. Runs are counted in Spark: tasks add up what
+their texts hold and deal it over shards by hash, and each shard merges its part into arrays sorted
+by hash in the session's shared folder. From the longest runs, each order passes on what the next
+shorter one needs. Scoring tasks map these files into memory and look runs up by binary search, so
 no process ever holds the model as a whole.
 
 The shared folder has to be mounted on every machine under one path.
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from urllib.parse import unquote, urlparse
@@ -25,14 +26,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.llm.buffers import bytes_of, utf8
-from storelens.llm.shingles import slices, word_hashes
+from storelens.llm.shingles import mix, slices, word_hashes
 from storelens.workspace import fresh_dir
 
 #: Hash of the token that ends every text; it also stands before the first word.
 END = np.uint64(0x1D8E4E27C47D124F)
-BYTES_A_SHARD = 24 << 20
-#: Columns of the table of words.
-COUNT, FOLLOWS, ONCE, TWICE, OFTEN = range(5)
+#: Text whose runs share a shard.
+BYTES_A_SHARD = 16 << 20
+#: What is known of a run: how often it counts, then as the start of longer runs their counts in
+#: total and how many of them count once, twice and more often.
+FACTS = 5
+#: Most different words that a run's 32-bit word numbers can tell apart.
+MAX_WORDS = 2**32 - 1
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def save(path: str, array: np.ndarray) -> None:
@@ -48,25 +54,47 @@ def mapped(path: str) -> np.ndarray:
     return np.load(path, mmap_mode="r") if os.path.exists(path) else np.zeros(0, np.uint64)
 
 
+def narrow(values: np.ndarray) -> np.ndarray:
+    """The same numbers in the smallest type that holds them all."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
+
+
 def packed(values: np.ndarray) -> bytes:
-    """Bytes of equal weight side by side: sorted numbers compress well that way."""
-    return values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Bytes of equal weight side by side, which compress well."""
+    small = np.ascontiguousarray(narrow(values))
+    return small.view(np.uint8).reshape(-1, small.itemsize).T.tobytes()
+
+
+def unpacked(data: bytes, rows: int, columns: int) -> np.ndarray:
+    width = len(data) // (rows * columns)
+    return np.frombuffer(data, np.uint8).reshape(width, -1).T.copy().view(f"u{width}").reshape(rows, columns)
+
+
+def run_hashes(runs: np.ndarray) -> Iterator[np.ndarray]:
+    """Hashes of the last word, the last two words and so on. ``runs`` has a column for each run and
+    its words from the last to the first."""
+    held = np.zeros(runs.shape[1], np.uint64)
+    for words in runs:
+        held = mix(held + (words.astype(np.uint64) + np.uint64(1)) * _STEP)
+        yield held
 
 
-def unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64)[:, 0]
+def summed(runs: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted hashes of the distinct runs, the runs, and the sums of their values."""
+    *_, keys = run_hashes(runs)
+    order = np.argsort(keys)
+    keys = keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    first = np.flatnonzero(new)
+    if len(first):
+        values = np.add.reduceat(values[:, order], first, axis=1)
+    return keys[first], runs[:, order[first]], values
 
 
-def merged(keys: list[bytes], counts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct keys with the sums of their counts."""
-    if not keys:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    all_keys = np.concatenate([unpacked(k) for k in keys])
-    order = np.argsort(all_keys)
-    all_keys = all_keys[order]
-    first = np.flatnonzero(np.concatenate([[True], all_keys[1:] != all_keys[:-1]])) if len(order) else order
-    values = np.concatenate([np.frombuffer(c, np.uint32) for c in counts])[order].astype(np.int64)
-    return all_keys[first], np.add.reduceat(values, first) if len(first) else values
+def halves(words: np.ndarray) -> np.ndarray:
+    """Word hashes as runs of two 32-bit numbers."""
+    return np.ascontiguousarray(words).view(np.uint32).reshape(-1, 2).T
 
 
 def tokens(offsets: np.ndarray, data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -77,96 +105,86 @@ def tokens(offsets: np.ndarray, data: np.ndarray) -> Iterator[tuple[np.ndarray,
         yield np.insert(words, bounds[1:], END), bounds + np.arange(len(bounds))
 
 
+def kneser_ney_discounts(seen: np.ndarray) -> np.ndarray:
+    """Discounts for counts of 0, 1, 2 and 3 or more, from how many runs count 1 to 4."""
+    usual = np.array([0.0, 0.5, 1.0, 1.5])
+    if not seen.all():
+        return usual
+    y = seen[0] / (seen[0] + 2 * seen[1])
+    found = np.array([0.0, *(k - (k + 1) * y * seen[k] / seen[k - 1] for k in (1, 2, 3))])
+    return np.where((found > 0) & (found < np.arange(4)), found, usual)
+
+
 @dataclass
 class WordModel:
     folder: str
-    ranges: int
+    order: int
     shards: int
     offsets: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
     train_tokens: int = 0
-    frequent: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    discounts: np.ndarray = field(default_factory=lambda: np.array([0.0, 0.5, 1.0, 1.5]))
-    pair_kinds: int = 0
-    word_discount: float = 0.5
+    #: For each order the counts in total and how many runs count 1, 2, 3, 4, and 3 or more.
+    seen: np.ndarray = field(default_factory=lambda: np.zeros((0, 6), np.int64))
 
     @property
     def n_words(self) -> int:
         return int(self.offsets[-1])
 
-    def range_of(self, words: np.ndarray) -> np.ndarray:
-        return ((words >> np.uint64(32)) * np.uint64(self.ranges) >> np.uint64(32)).astype(np.int64)
+    def shard_of(self, keys: np.ndarray) -> np.ndarray:
+        """Shards hold ranges of hashes, so that frequent words burden none of them."""
+        return ((keys >> np.uint64(32)) * np.uint64(self.shards) >> np.uint64(32)).astype(np.int64)
+
+    def store(self, order: int, shard: int, keys: np.ndarray, facts: np.ndarray) -> None:
+        save(f"{self.folder}/keys-{order}-{shard}.npy", keys)
+        save(f"{self.folder}/facts-{order}-{shard}.npy", np.ascontiguousarray(narrow(facts).T))
 
-    def numbers(self, words: np.ndarray) -> np.ndarray:
-        """The number of each word in the vocabulary, -1 for unknown ones."""
-        distinct, back = np.unique(words, return_inverse=True)
-        found = np.full(len(distinct), -1, np.int64)
-        edges = np.searchsorted(self.range_of(distinct), np.arange(self.ranges + 1))
-        for r in np.flatnonzero(np.diff(edges)):
-            known, asked = mapped(f"{self.folder}/words-{r}.npy"), distinct[edges[r] : edges[r + 1]]
+    def facts(self, order: int, keys: np.ndarray, columns: int) -> np.ndarray:
+        """The stored row of each hash; zeros for unknown ones."""
+        distinct, back = np.unique(keys, return_inverse=True)
+        rows = np.zeros((len(distinct), columns), np.int64)
+        edges = np.searchsorted(self.shard_of(distinct), np.arange(self.shards + 1))
+        for s in np.flatnonzero(np.diff(edges)):
+            known, asked = mapped(f"{self.folder}/keys-{order}-{s}.npy"), distinct[edges[s] : edges[s + 1]]
             if len(known):
                 at = np.minimum(np.searchsorted(known, asked), len(known) - 1)
-                found[edges[r] : edges[r + 1]] = np.where(known[at] == asked, at + self.offsets[r], -1)
-        return found[back]
-
-    def facts(self, numbers: np.ndarray) -> np.ndarray:
-        """Rows of the table of words; zeros for unknown ones."""
-        distinct, back = np.unique(numbers, return_inverse=True)
-        rows = np.zeros((len(distinct), 5))
-        edges = np.searchsorted(distinct, self.offsets)
-        for r in np.flatnonzero(np.diff(edges)):
-            part = slice(edges[r], edges[r + 1])
-            at = distinct[part] - self.offsets[r]
-            rows[part, 0] = mapped(f"{self.folder}/counts-{r}.npy")[at]
-            rows[part, 1:] = mapped(f"{self.folder}/facts-{r}.npy")[at]
+                hit = np.flatnonzero(known[at] == asked)
+                rows[edges[s] + hit] = mapped(f"{self.folder}/facts-{order}-{s}.npy")[at[hit]]
         return rows[back]
 
-    def shard_of(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Pairs are dealt by their first word; those of very frequent first words by both."""
-        size = max(self.n_words, 1)
-        both = (before * 31 + word * 7919) % self.shards
-        return np.where(np.isin(before, self.frequent), both, before * self.shards // size)
-
-    def pair_counts(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
-        counts = np.zeros(len(word), np.int64)
-        known = np.flatnonzero((before >= 0) & (word >= 0))
-        shard = self.shard_of(before[known], word[known])
-        keys = before[known].astype(np.uint64) << np.uint64(32) | word[known].astype(np.uint64)
-        order = np.lexsort((keys, shard))
-        edges = np.searchsorted(shard[order], np.arange(self.shards + 1))
-        for s in np.flatnonzero(np.diff(edges)):
-            asked = order[edges[s] : edges[s + 1]]
-            held = mapped(f"{self.folder}/pairs-{s}.npy")
-            if len(held):
-                at = np.minimum(np.searchsorted(held, keys[asked]), len(held) - 1)
-                n = mapped(f"{self.folder}/pair-counts-{s}.npy")[at]
-                counts[known[asked]] = np.where(held[at] == keys[asked], n, 0)
-        return counts
+    def words(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's number in the vocabulary, ``MAX_WORDS`` for unknown ones, and its count."""
+        *_, keys = run_hashes(halves(words))
+        place, count = self.facts(0, keys, 2).T
+        return np.where(place > 0, self.offsets[self.shard_of(keys)] + place - 1, MAX_WORDS).astype(np.uint32), count
+
+    def runs(self, number: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """For each token the run of ``order`` words that it ends; ends fill up before a text."""
+        [end], _ = self.words(np.array([END]))
+        rows = [number]
+        while len(rows) < self.order:
+            before = np.concatenate([[end], rows[-1][:-1]]).astype(np.uint32)
+            before[ends[:-1]] = end
+            rows.append(before)
+        return np.stack(rows)
 
     def chances(self, words: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each token its count in training and its probability after the token before it."""
-        number = self.numbers(words)
-        before = np.concatenate([self.numbers(np.array([END])), number[:-1]])
-        before[ends[:-1]] = before[0]
-        fact, context = self.facts(number), self.facts(before)
-        alone = np.full(len(words), 1 / (self.n_words + 1))
-        if self.pair_kinds:
-            d = self.word_discount
-            alone = (np.maximum(fact[:, FOLLOWS] - d, 0) + d * self.n_words * alone) / self.pair_kinds
-        pairs = self.pair_counts(before, number)
-        total = np.maximum(context[:, COUNT], 1)
-        rest = context[:, ONCE:] @ self.discounts[1:]
-        after = (pairs - self.discounts[np.minimum(pairs, 3)] + rest * alone) / total
-        return fact[:, COUNT], np.where(context[:, COUNT] > 0, after, alone)
-
-
-def kneser_ney_discounts(seen: np.ndarray) -> np.ndarray:
-    """Discounts for counts of 0, 1, 2 and 3 or more, from how many pairs occur 1 to 4 times."""
-    usual = np.array([0.0, 0.5, 1.0, 1.5])
-    if not seen.all():
-        return usual
-    y = seen[0] / (seen[0] + 2 * seen[1])
-    found = np.array([0.0, *(k - (k + 1) * y * seen[k] / seen[k - 1] for k in (1, 2, 3))])
-    return np.where((found > 0) & (found < np.arange(4)), found, usual)
+        """For each token its count in training and its probability after the tokens before it."""
+        number, counts = self.words(words)
+        chance = np.full(len(words), 1 / (self.n_words + 1))
+        if not self.train_tokens:
+            return counts, chance
+        blank = run_hashes(np.repeat(self.words(np.array([END]))[0], self.order)[:, None])
+        total, once, twice, often = self.seen[0, [0, 1, 2, 5]]
+        for k, keys in enumerate(run_hashes(self.runs(number, ends)), 1):
+            d = kneser_ney_discounts(self.seen[k - 1, 1:5].astype(float))
+            facts = self.facts(k, keys, FACTS if k < self.order else 1)
+            n = facts[:, 0]
+            rest = d[1] * once + d[2] * twice + d[3] * often
+            chance = np.where(total > 0, (n - d[np.minimum(n, 3)] + rest * chance) / np.maximum(total, 1), chance)
+            if k < self.order:  # what comes before a token is the run that the last one ended
+                before = np.concatenate([facts[:1], facts[:-1]])
+                before[ends[:-1]] = self.facts(k, next(blank), FACTS)
+                total, once, twice, often = before[:, 1:].T
+        return counts, chance
 
 
 def shared_path(docs: DataFrame) -> str:
@@ -177,111 +195,95 @@ def shared_path(docs: DataFrame) -> str:
     return unquote(url.path)
 
 
-def train_word_model(docs: DataFrame) -> WordModel:
-    """Counts words and pairs of all texts of ``docs`` (``text``; null counts as empty)."""
+def train_word_model(docs: DataFrame, order: int = 3) -> WordModel:
+    """Counts words and runs of up to ``order`` words in all texts of ``docs`` (``text``; null counts
+    as empty)."""
     texts = docs.select(utf8(F.col("text")).alias("text"))
     size = texts.agg(F.sum(F.length("text") + 8)).first()[0] or 0
-    parts = size // BYTES_A_SHARD + 1
-    model = WordModel(shared_path(docs), ranges=parts, shards=parts)
+    model = WordModel(shared_path(docs), order, shards=size // BYTES_A_SHARD + 1)
     os.makedirs(model.folder, exist_ok=True)
-
-    def dealt(shard: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        order = np.argsort(shard, kind="stable")
-        edges = np.searchsorted(shard[order], np.arange(parts + 1))
-        rows = [(int(s), order[edges[s] : edges[s + 1]]) for s in np.flatnonzero(np.diff(edges))]
-        yield pa.RecordBatch.from_arrays(
+    packets = "shard long, n long, runs binary, vals binary, seen array<long>"
+    nothing = [0] * 6 * order
+
+    def dealt(keys: np.ndarray, runs: np.ndarray, values: np.ndarray, seen: list[int]) -> pa.RecordBatch:
+        """A packet for each shard, and one with ``seen`` alone."""
+        edges = np.searchsorted(model.shard_of(keys), np.arange(model.shards + 1))
+        used = np.flatnonzero(np.diff(edges))
+        parts = [slice(edges[s], edges[s + 1]) for s in used]
+        return pa.RecordBatch.from_arrays(
             [
-                pa.array([s for s, _ in rows], pa.int64()),
-                pa.array([packed(keys[at]) for _, at in rows], pa.binary()),
-                pa.array([counts[at].astype(np.uint32).tobytes() for _, at in rows], pa.binary()),
+                pa.array([*used.tolist(), 0], pa.int64()),
+                pa.array([*np.diff(edges)[used].tolist(), 0], pa.int64()),
+                pa.array([*(packed(runs[:, at]) for at in parts), b""], pa.binary()),
+                pa.array([*(packed(values[:, at]) for at in parts), b""], pa.binary()),
+                pa.array([*[nothing] * len(used), seen], pa.list_(pa.int64())),
             ],
-            ["shard", "keys", "counts"],
+            ["shard", "n", "runs", "vals", "seen"],
         )
 
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held = [np.unique(words, return_counts=True) for words, _ in tokens(*bytes_of(batch.column(0)))]
-            if held:
-                words, counts = merged([packed(w) for w, _ in held], [c.astype(np.uint32).tobytes() for _, c in held])
-                yield from dealt(model.range_of(words), words, counts)
+    def counted(runs_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                held = []
+                for words, ends in tokens(*bytes_of(batch.column(0))):
+                    held.append(summed(runs_of(words, ends), np.ones((1, len(words)), np.int64))[1:])
+                if held:
+                    yield dealt(*summed(*(np.hstack(part) for part in zip(*held, strict=True))), nothing)
+
+        return texts.mapInArrow(count, packets)
+
+    def gathered(shard: pa.Table, words: int, columns: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        runs, values = [np.zeros((words, 0), np.uint8)], [np.zeros((columns, 0), np.int64)]
+        for n, run, value in zip(*(shard[c].to_pylist() for c in ("n", "runs", "vals")), strict=True):
+            if n:
+                runs.append(unpacked(run, words, n))
+                values.append(unpacked(value, columns, n).astype(np.int64))
+        return summed(np.hstack(runs), np.hstack(values))
 
     def write_words(shard: pa.Table) -> pa.Table:
-        r = shard["shard"][0].as_py()
-        words, counts = merged(shard["keys"].to_pylist(), shard["counts"].to_pylist())
-        save(f"{model.folder}/words-{r}.npy", words)
-        save(f"{model.folder}/counts-{r}.npy", counts)
-        often = np.flatnonzero(counts > counts.sum() / parts)  # at most ``parts`` of them
-        return pa.table({
-            "r": [r], "n": [len(words)], "tokens": [int(counts.sum())],
-            "often": pa.array([often], pa.list_(pa.int64())), "counts": pa.array([counts[often]], pa.list_(pa.int64())),
-        })
-
-    packets = "shard long, keys binary, counts binary"
+        s = shard["shard"][0].as_py()
+        keys, _, [counts] = gathered(shard, 2, 1)
+        model.store(0, s, keys, np.stack([np.arange(1, len(keys) + 1), counts]))
+        return pa.table({"s": [s], "n": [len(keys)], "tokens": [int(counts.sum())]})
+
     written = (
-        texts.mapInArrow(count_words, packets)
+        counted(lambda words, ends: halves(words))
         .groupBy("shard")
-        .applyInArrow(write_words, "r long, n long, tokens long, often array<long>, counts array<long>")
+        .applyInArrow(write_words, "s long, n long, tokens long")
         .collect()
     )
-    sizes = np.zeros(parts, np.int64)
+    sizes = np.zeros(model.shards, np.int64)
     for row in written:
-        sizes[row["r"]] = row["n"]
+        sizes[row["s"]] = row["n"]
     model.offsets = np.concatenate([[0], np.cumsum(sizes)])
     model.train_tokens = sum(row["tokens"] for row in written)
-    model.frequent = np.array(
-        [model.offsets[row["r"]] + at for row in written for at, n in zip(row["often"], row["counts"], strict=True)
-         if n > model.train_tokens / parts], np.int64,
-    )
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = model.numbers(np.array([END]))
-        for batch in batches:
-            held = []
-            for words, ends in tokens(*bytes_of(batch.column(0))):
-                number = model.numbers(words)
-                before = np.concatenate([end, number[:-1]])
-                before[ends[:-1]] = end
-                held.append(np.unique(before.astype(np.uint64) << np.uint64(32) | number.astype(np.uint64), return_counts=True))
-            if held:
-                keys, counts = merged([packed(k) for k, _ in held], [c.astype(np.uint32).tobytes() for _, c in held])
-                before, word = (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
-                yield from dealt(model.shard_of(before, word), keys, counts)
-
-    def write_pairs(shard: pa.Table) -> pa.Table:
-        s = shard["shard"][0].as_py()
-        keys, counts = merged(shard["keys"].to_pylist(), shard["counts"].to_pylist())
-        save(f"{model.folder}/pairs-{s}.npy", keys)
-        save(f"{model.folder}/pair-counts-{s}.npy", counts.astype(np.uint32 if counts.max() >> 16 else np.uint16))
-        # What each word needs to know: the words it follows, and its own pairs by how often they occur.
-        word, before = (keys & np.uint64(0xFFFFFFFF)), (keys >> np.uint64(32))
-        facts = np.concatenate([word * np.uint64(4), before * np.uint64(4) + np.minimum(counts, 3).astype(np.uint64)])
-        facts, n = np.unique(facts, return_counts=True)
-        [packet] = dealt(np.searchsorted(model.offsets, (facts // np.uint64(4)).astype(np.int64), "right") - 1, facts, n)
-        seen = [[int((counts == k).sum()) for k in (1, 2, 3, 4)]] + [[0] * 4] * (packet.num_rows - 1)
-        return pa.Table.from_batches([packet]).append_column("seen", pa.array(seen, pa.list_(pa.int64())))
-
-    def write_facts(shard: pa.Table) -> pa.Table:
-        r = shard["shard"][0].as_py()
-        keys, counts = merged(shard["keys"].to_pylist(), shard["counts"].to_pylist())
-        table = np.zeros((sizes[r], 4), np.uint32)
-        table[(keys // np.uint64(4)).astype(np.int64) - model.offsets[r], (keys % np.uint64(4)).astype(np.int64)] = counts
-        save(f"{model.folder}/facts-{r}.npy", table)
-        follows = table[:, 0]
-        seen = np.sum(shard["seen"].to_pylist(), axis=0)
-        return pa.table({"seen": pa.array([[*seen, follows.sum(), (follows == 1).sum(), (follows == 2).sum()]], pa.list_(pa.int64()))})
-
-    written = (
-        texts.mapInArrow(count_pairs, packets)
-        .groupBy("shard")
-        .applyInArrow(write_pairs, f"{packets}, seen array<long>")
-        .groupBy("shard")
-        .applyInArrow(write_facts, "seen array<long>")
-        .collect()
-    )
-    if written:
-        *seen, model.pair_kinds, once, twice = np.sum([row["seen"] for row in written], axis=0).tolist()
-        model.discounts = kneser_ney_discounts(np.array(seen, float))
-        model.word_discount = once / (once + 2 * twice) if once and twice else 0.5
+    if model.n_words >= MAX_WORDS:
+        raise ValueError(f"the texts hold {model.n_words} different words, of {MAX_WORDS} at most")
+
+    def write_runs(k: int) -> Callable[[pa.Table], pa.Table]:
+        def write(shard: pa.Table) -> pa.Table:
+            keys, runs, values = gathered(shard, k, FACTS if k < order else 1)
+            model.store(k, shard["shard"][0].as_py(), keys, values)
+            n = values[0]
+            seen = np.sum(shard["seen"].to_pylist(), axis=0).reshape(order, 6)
+            seen[k - 1] = [n.sum(), *((n == c).sum() for c in (1, 2, 3, 4)), (n > 2).sum()]
+            if k == 1:
+                keys, runs, gives = keys[:0], runs[:, :0], values[:, :0]
+            else:
+                # The run without its first word follows one more word; that without its last goes on.
+                runs, n = runs[:, n > 0], n[n > 0]
+                gives = np.zeros((FACTS, 2 * len(n)), np.int64)
+                gives[0, : len(n)] = 1
+                gives[1:, len(n) :] = n, n == 1, n == 2, n > 2
+                keys, runs, gives = summed(np.hstack([runs[:-1], runs[1:]]), gives)
+            return pa.Table.from_batches([dealt(keys, runs, gives, seen.ravel().tolist())])
+
+        return write
+
+    rows = counted(lambda words, ends: model.runs(model.words(words)[0], ends))
+    for k in range(order, 0, -1):
+        rows = rows.groupBy("shard").applyInArrow(write_runs(k), packets)
+    model.seen = np.sum([nothing, *(row["seen"] for row in rows.select("seen").collect())], axis=0).reshape(order, 6)
     return model
 
 

@@ -1,7 +1,7 @@
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -17,45 +17,59 @@ def tokens(text):
 
 
 class ByHand:
-    def __init__(self, texts):
-        self.words, self.pairs = Counter(), Counter()
+    """The model from plain counts; None is the end of a text and stands before it."""
+
+    def __init__(self, texts, order):
+        self.order, self.words, longest = order, Counter(), Counter()
         for text in texts:
             held = tokens(text)
             self.words.update(held)
-            self.pairs.update(zip([None, *held[:-1]], held, strict=True))
-        seen = Counter(self.pairs.values())
-        self.d = kneser_ney_discounts(np.array([float(seen[k]) for k in (1, 2, 3, 4)]))
-        self.follows = Counter(w for _, w in self.pairs)
-        kinds = Counter(self.follows.values())
-        self.d1 = kinds[1] / (kinds[1] + 2 * kinds[2])
+            padded = [None] * (order - 1) + held
+            longest.update(tuple(padded[i : i + order]) for i in range(len(held)))
+        self.counts = {order: longest}
+        for k in range(order - 1, 0, -1):
+            self.counts[k] = Counter(run[1:] for run in self.counts[k + 1])
+        self.after, self.discounts = defaultdict(list), {}
+        for k, counts in self.counts.items():
+            seen = Counter(counts.values())
+            self.discounts[k] = kneser_ney_discounts(np.array([float(seen[c]) for c in (1, 2, 3, 4)]))
+            for run, n in counts.items():
+                self.after[run[:-1]].append(n)
 
     def chance(self, before, word):
-        v, t = len(self.words), len(self.pairs)
-        alone = (max(self.follows[word] - self.d1, 0) + self.d1 * v / (v + 1)) / t
-        if not self.words[before]:
-            return alone
-        rest = sum(self.d[min(n, 3)] for (u, _), n in self.pairs.items() if u == before)
-        n = self.pairs[before, word]
-        return (n - self.d[min(n, 3)] + rest * alone) / self.words[before]
+        """The chance of ``word`` after the tuple ``before``, and so on down to no word before."""
+        k = len(before) + 1
+        lower = self.chance(before[1:], word) if before else 1 / (len(self.words) + 1)
+        after, d = self.after[before], self.discounts[k]
+        if not after:
+            return lower
+        n = self.counts[k][(*before, word)]
+        return (n - d[min(n, 3)] + sum(d[min(c, 3)] for c in after) * lower) / sum(after)
+
+    def score(self, held):
+        padded = [None] * (self.order - 1) + held
+        return sum(
+            math.log10(self.chance(tuple(padded[i : i + self.order - 1]), w)) for i, w in enumerate(held)
+        )
 
 
-@pytest.mark.parametrize("shard_bytes", [perplexity.BYTES_A_SHARD, 1_000])
-def test_matches_a_model_counted_by_hand(spark, monkeypatch, shard_bytes):
+@pytest.mark.parametrize("order, shard_bytes", [(3, perplexity.BYTES_A_SHARD), (3, 1_000), (2, 1_000), (1, 1_000)])
+def test_matches_a_model_counted_by_hand(spark, monkeypatch, order, shard_bytes):
     monkeypatch.setattr(perplexity, "BYTES_A_SHARD", shard_bytes)
     rng = random.Random(8)
     text = lambda: " ".join(rng.choice(["the", "The", f"w{int(rng.paretovariate(0.7)) % 500}", "é"]) for _ in range(rng.randrange(30)))
     train = [text() for _ in range(150)] + [None, "", " \t"]
-    model, hand = train_word_model(documents(spark, list(enumerate(train)))), ByHand(train)
+    model, hand = train_word_model(documents(spark, list(enumerate(train))), order), ByHand(train, order)
     assert model.train_tokens == sum(hand.words.values()) and model.n_words == len(hand.words)
-    assert sum(hand.chance("the", w) for w in [*hand.words, "never seen"]) == pytest.approx(1)
+    before = ("the", "é")[: order - 1]
+    assert sum(hand.chance(before, w) for w in [*hand.words, "never seen"]) == pytest.approx(1)
     held = [text() + " new" * (k % 3) for k in range(40)] + ["new the", "", None]
     got = table(score_texts(documents(spark, list(enumerate(held)), "score_"), model))
     for i, t in enumerate(held):
         seen = tokens(t)
         assert got[i]["n_tokens"] == len(seen) and got[i]["n_known"] == sum(hand.words[w] > 0 for w in seen)
         base = sum(math.log10((hand.words[w] + 1) / (model.train_tokens + len(hand.words) + 1)) for w in seen)
-        score = sum(math.log10(hand.chance(u, w)) for u, w in zip([None, *seen[:-1]], seen, strict=True))
-        assert got[i]["base_score"] == pytest.approx(base) and got[i]["score"] == pytest.approx(score)
+        assert got[i]["base_score"] == pytest.approx(base) and got[i]["score"] == pytest.approx(hand.score(seen))
 
 
 def test_empty_tables_and_long_texts(spark):
