@@ -33,6 +33,8 @@ from storelens.workspace import fresh_dir
 END = np.uint64(0x1D8E4E27C47D124F)
 #: Text whose runs share a shard.
 BYTES_A_SHARD = 16 << 20
+#: Ranges of hashes within a shard, whose bounds are stored beside it.
+BUCKETS = 1 << 15
 #: What is known of a run: how often it counts, then as the start of longer runs their counts in
 #: total and how many of them count once, twice and more often.
 FACTS = 5
@@ -50,8 +52,12 @@ def save(path: str, array: np.ndarray) -> None:
 
 
 @lru_cache(maxsize=4096)
-def mapped(path: str) -> np.ndarray:
-    return np.load(path, mmap_mode="r") if os.path.exists(path) else np.zeros(0, np.uint64)
+def mapped(path: str) -> dict[str, np.ndarray]:
+    """The arrays of a shard; none if it has no runs."""
+    if not os.path.exists(path):
+        return {}
+    held = np.load(path, mmap_mode="r")
+    return {name: held[name][0] for name in held.dtype.names}
 
 
 def narrow(values: np.ndarray) -> np.ndarray:
@@ -60,14 +66,32 @@ def narrow(values: np.ndarray) -> np.ndarray:
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Bytes of equal weight side by side, which compress well."""
+    """The width of a number, then bytes of equal weight side by side, compressed."""
     small = np.ascontiguousarray(narrow(values))
-    return small.view(np.uint8).reshape(-1, small.itemsize).T.tobytes()
+    planes = small.view(np.uint8).reshape(-1, small.itemsize).T.tobytes()
+    return bytes([small.itemsize]) + pa.compress(planes, codec="zstd", asbytes=True)
 
 
 def unpacked(data: bytes, rows: int, columns: int) -> np.ndarray:
-    width = len(data) // (rows * columns)
-    return np.frombuffer(data, np.uint8).reshape(width, -1).T.copy().view(f"u{width}").reshape(rows, columns)
+    width = data[0]
+    planes = pa.decompress(data[1:], rows * columns * width, codec="zstd", asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(width, -1).T.copy().view(f"u{width}").reshape(rows, columns)
+
+
+def packet(runs: np.ndarray, values: np.ndarray) -> tuple[bytes, bytes]:
+    """Runs by their first words, each of which is told by its distance from the last: a third of
+    the size that they have in the order of their hashes."""
+    runs = runs.astype(np.uint64)
+    order = np.argsort(runs[-1] << np.uint64(32) | runs[max(len(runs) - 2, 0)])
+    runs = runs[:, order]
+    runs[-1, 1:] = np.diff(runs[-1])
+    return packed(runs), packed(values[:, order])
+
+
+def opened(runs: bytes, values: bytes, words: int, columns: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+    held = unpacked(runs, words, n).astype(np.uint32)
+    held[-1] = np.cumsum(held[-1])
+    return held, unpacked(values, columns, n).astype(np.int64)
 
 
 def run_hashes(runs: np.ndarray) -> Iterator[np.ndarray]:
@@ -133,28 +157,56 @@ class WordModel:
         """Shards hold ranges of hashes, so that frequent words burden none of them."""
         return ((keys >> np.uint64(32)) * np.uint64(self.shards) >> np.uint64(32)).astype(np.int64)
 
-    def store(self, order: int, shard: int, keys: np.ndarray, facts: np.ndarray) -> None:
-        save(f"{self.folder}/keys-{order}-{shard}.npy", keys)
-        save(f"{self.folder}/facts-{order}-{shard}.npy", np.ascontiguousarray(narrow(facts).T))
+    def split(self, order: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A hash's bucket within its shard, and what is stored of it: for words all of it, for runs
+        half. An unknown run passes for a known one about once in thirty million times."""
+        bucket = ((keys >> np.uint64(32)) * np.uint64(self.shards) & np.uint64(2**32 - 1)) // np.uint64(2**32 // BUCKETS)
+        return bucket.astype(np.int64), keys if order == 0 else keys.astype(np.uint32)
 
-    def facts(self, order: int, keys: np.ndarray, columns: int) -> np.ndarray:
-        """The stored row of each hash; zeros for unknown ones."""
+    def store(self, order: int, shard: int, keys: np.ndarray, facts: np.ndarray) -> None:
+        """Sorted hashes with their ``facts``, a row for each kind; equal facts are stored once."""
+        if not len(keys):
+            return
+        bucket, rest = self.split(order, keys)
+        sort = np.lexsort((rest, bucket))
+        *_, sums = run_hashes(facts[:, sort])
+        _, first, code = np.unique(sums, return_index=True, return_inverse=True)
+        arrays = {
+            "kinds": facts[:, sort[first]].T.astype(np.int64),
+            "rest": rest[sort],
+            "starts": np.searchsorted(bucket[sort], np.arange(BUCKETS + 1)).astype(np.uint32),
+            "code": narrow(code),
+        }
+        table = np.empty(1, [(name, array.dtype, array.shape) for name, array in arrays.items()])
+        for name, array in arrays.items():
+            table[name][0] = array
+        save(f"{self.folder}/runs-{order}-{shard}.npy", table)
+
+    def facts(self, order: int, keys: np.ndarray, columns: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each hash's place in its shard, from one, and its facts; zeros for unknown ones."""
         distinct, back = np.unique(keys, return_inverse=True)
-        rows = np.zeros((len(distinct), columns), np.int64)
+        place, rows = np.zeros(len(distinct), np.int64), np.zeros((len(distinct), columns), np.int64)
         edges = np.searchsorted(self.shard_of(distinct), np.arange(self.shards + 1))
         for s in np.flatnonzero(np.diff(edges)):
-            known, asked = mapped(f"{self.folder}/keys-{order}-{s}.npy"), distinct[edges[s] : edges[s + 1]]
-            if len(known):
-                at = np.minimum(np.searchsorted(known, asked), len(known) - 1)
-                hit = np.flatnonzero(known[at] == asked)
-                rows[edges[s] + hit] = mapped(f"{self.folder}/facts-{order}-{s}.npy")[at[hit]]
-        return rows[back]
+            if not (held := mapped(f"{self.folder}/runs-{order}-{s}.npy")):
+                continue
+            bucket, rest = self.split(order, distinct[edges[s] : edges[s + 1]])
+            low, high = (held["starts"][bucket + k].astype(np.int64) for k in (0, 1))
+            last = high - 1
+            while (low < high).any():  # a binary search in every bucket at once
+                middle = np.minimum((low + high) // 2, len(held["rest"]) - 1)
+                below = (low < high) & (held["rest"][middle] < rest)
+                low, high = np.where(below, middle + 1, low), np.where(below, high, np.minimum(middle, high))
+            hit = np.flatnonzero((low <= last) & (held["rest"][np.minimum(low, len(held["rest"]) - 1)] == rest))
+            place[edges[s] + hit] = low[hit] + 1
+            rows[edges[s] + hit] = held["kinds"][held["code"][low[hit]]]
+        return place[back], rows[back]
 
     def words(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each word's number in the vocabulary, ``MAX_WORDS`` for unknown ones, and its count."""
         *_, keys = run_hashes(halves(words))
-        place, count = self.facts(0, keys, 2).T
-        return np.where(place > 0, self.offsets[self.shard_of(keys)] + place - 1, MAX_WORDS).astype(np.uint32), count
+        place, count = self.facts(0, keys, 1)
+        return np.where(place > 0, self.offsets[self.shard_of(keys)] + place - 1, MAX_WORDS).astype(np.uint32), count[:, 0]
 
     def runs(self, number: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """For each token the run of ``order`` words that it ends; ends fill up before a text."""
@@ -176,13 +228,13 @@ class WordModel:
         total, once, twice, often = self.seen[0, [0, 1, 2, 5]]
         for k, keys in enumerate(run_hashes(self.runs(number, ends)), 1):
             d = kneser_ney_discounts(self.seen[k - 1, 1:5].astype(float))
-            facts = self.facts(k, keys, FACTS if k < self.order else 1)
+            _, facts = self.facts(k, keys, FACTS if k < self.order else 1)
             n = facts[:, 0]
             rest = d[1] * once + d[2] * twice + d[3] * often
             chance = np.where(total > 0, (n - d[np.minimum(n, 3)] + rest * chance) / np.maximum(total, 1), chance)
             if k < self.order:  # what comes before a token is the run that the last one ended
                 before = np.concatenate([facts[:1], facts[:-1]])
-                before[ends[:-1]] = self.facts(k, next(blank), FACTS)
+                before[ends[:-1]] = self.facts(k, next(blank), FACTS)[1]
                 total, once, twice, often = before[:, 1:].T
         return counts, chance
 
@@ -209,13 +261,13 @@ def train_word_model(docs: DataFrame, order: int = 3) -> WordModel:
         """A packet for each shard, and one with ``seen`` alone."""
         edges = np.searchsorted(model.shard_of(keys), np.arange(model.shards + 1))
         used = np.flatnonzero(np.diff(edges))
-        parts = [slice(edges[s], edges[s + 1]) for s in used]
+        parts = [packet(runs[:, edges[s] : edges[s + 1]], values[:, edges[s] : edges[s + 1]]) for s in used]
         return pa.RecordBatch.from_arrays(
             [
                 pa.array([*used.tolist(), 0], pa.int64()),
                 pa.array([*np.diff(edges)[used].tolist(), 0], pa.int64()),
-                pa.array([*(packed(runs[:, at]) for at in parts), b""], pa.binary()),
-                pa.array([*(packed(values[:, at]) for at in parts), b""], pa.binary()),
+                pa.array([*(held for held, _ in parts), b""], pa.binary()),
+                pa.array([*(held for _, held in parts), b""], pa.binary()),
                 pa.array([*[nothing] * len(used), seen], pa.list_(pa.int64())),
             ],
             ["shard", "n", "runs", "vals", "seen"],
@@ -233,17 +285,18 @@ def train_word_model(docs: DataFrame, order: int = 3) -> WordModel:
         return texts.mapInArrow(count, packets)
 
     def gathered(shard: pa.Table, words: int, columns: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        runs, values = [np.zeros((words, 0), np.uint8)], [np.zeros((columns, 0), np.int64)]
+        runs, values = [np.zeros((words, 0), np.uint32)], [np.zeros((columns, 0), np.int64)]
         for n, run, value in zip(*(shard[c].to_pylist() for c in ("n", "runs", "vals")), strict=True):
             if n:
-                runs.append(unpacked(run, words, n))
-                values.append(unpacked(value, columns, n).astype(np.int64))
+                held = opened(run, value, words, columns, n)
+                runs.append(held[0])
+                values.append(held[1])
         return summed(np.hstack(runs), np.hstack(values))
 
     def write_words(shard: pa.Table) -> pa.Table:
         s = shard["shard"][0].as_py()
-        keys, _, [counts] = gathered(shard, 2, 1)
-        model.store(0, s, keys, np.stack([np.arange(1, len(keys) + 1), counts]))
+        keys, _, counts = gathered(shard, 2, 1)
+        model.store(0, s, keys, counts)
         return pa.table({"s": [s], "n": [len(keys)], "tokens": [int(counts.sum())]})
 
     written = (
