@@ -91,7 +91,7 @@ def packet(runs: np.ndarray, values: np.ndarray) -> tuple[bytes, bytes]:
 def opened(runs: bytes, values: bytes, words: int, columns: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     held = unpacked(runs, words, n).astype(np.uint32)
     held[-1] = np.cumsum(held[-1])
-    return held, unpacked(values, columns, n).astype(np.int64)
+    return held, unpacked(values, columns, n)
 
 
 def run_hashes(runs: np.ndarray) -> Iterator[np.ndarray]:
@@ -112,7 +112,7 @@ def summed(runs: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     new[1:] = keys[1:] != keys[:-1]
     first = np.flatnonzero(new)
     if len(first):
-        values = np.add.reduceat(values[:, order], first, axis=1)
+        values = np.add.reduceat(values[:, order], first, axis=1, dtype=np.int64)
     return keys[first], runs[:, order[first]], values
 
 
@@ -144,15 +144,11 @@ class WordModel:
     folder: str
     order: int
     shards: int
-    offsets: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
+    n_words: int = 0
     train_tokens: int = 0
     #: For each order the counts in total and how many runs count 1, 2, 3, 4, and 3 or more.
     seen: np.ndarray = field(default_factory=lambda: np.zeros((0, 6), np.int64))
 
-    @property
-    def n_words(self) -> int:
-        return int(self.offsets[-1])
-
     def shard_of(self, keys: np.ndarray) -> np.ndarray:
         """Shards hold ranges of hashes, so that frequent words burden none of them."""
         return ((keys >> np.uint64(32)) * np.uint64(self.shards) >> np.uint64(32)).astype(np.int64)
@@ -172,7 +168,7 @@ class WordModel:
         *_, sums = run_hashes(facts[:, sort])
         _, first, code = np.unique(sums, return_index=True, return_inverse=True)
         arrays = {
-            "kinds": facts[:, sort[first]].T.astype(np.int64),
+            "kinds": narrow(facts[:, sort[first]].T),
             "rest": rest[sort],
             "starts": np.searchsorted(bucket[sort], np.arange(BUCKETS + 1)).astype(np.uint32),
             "code": narrow(code),
@@ -182,10 +178,10 @@ class WordModel:
             table[name][0] = array
         save(f"{self.folder}/runs-{order}-{shard}.npy", table)
 
-    def facts(self, order: int, keys: np.ndarray, columns: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each hash's place in its shard, from one, and its facts; zeros for unknown ones."""
+    def facts(self, order: int, keys: np.ndarray, columns: int) -> np.ndarray:
+        """The facts of each hash; zeros for unknown ones."""
         distinct, back = np.unique(keys, return_inverse=True)
-        place, rows = np.zeros(len(distinct), np.int64), np.zeros((len(distinct), columns), np.int64)
+        rows = np.zeros((len(distinct), columns), np.int64)
         edges = np.searchsorted(self.shard_of(distinct), np.arange(self.shards + 1))
         for s in np.flatnonzero(np.diff(edges)):
             if not (held := mapped(f"{self.folder}/runs-{order}-{s}.npy")):
@@ -198,15 +194,14 @@ class WordModel:
                 below = (low < high) & (held["rest"][middle] < rest)
                 low, high = np.where(below, middle + 1, low), np.where(below, high, np.minimum(middle, high))
             hit = np.flatnonzero((low <= last) & (held["rest"][np.minimum(low, len(held["rest"]) - 1)] == rest))
-            place[edges[s] + hit] = low[hit] + 1
             rows[edges[s] + hit] = held["kinds"][held["code"][low[hit]]]
-        return place[back], rows[back]
+        return rows[back]
 
     def words(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each word's number in the vocabulary, ``MAX_WORDS`` for unknown ones, and its count."""
         *_, keys = run_hashes(halves(words))
-        place, count = self.facts(0, keys, 1)
-        return np.where(place > 0, self.offsets[self.shard_of(keys)] + place - 1, MAX_WORDS).astype(np.uint32), count[:, 0]
+        number, count = self.facts(0, keys, 2).T
+        return np.where(count > 0, number, MAX_WORDS).astype(np.uint32), count
 
     def runs(self, number: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """For each token the run of ``order`` words that it ends; ends fill up before a text."""
@@ -228,13 +223,13 @@ class WordModel:
         total, once, twice, often = self.seen[0, [0, 1, 2, 5]]
         for k, keys in enumerate(run_hashes(self.runs(number, ends)), 1):
             d = kneser_ney_discounts(self.seen[k - 1, 1:5].astype(float))
-            _, facts = self.facts(k, keys, FACTS if k < self.order else 1)
+            facts = self.facts(k, keys, FACTS if k < self.order else 1)
             n = facts[:, 0]
             rest = d[1] * once + d[2] * twice + d[3] * often
             chance = np.where(total > 0, (n - d[np.minimum(n, 3)] + rest * chance) / np.maximum(total, 1), chance)
             if k < self.order:  # what comes before a token is the run that the last one ended
                 before = np.concatenate([facts[:1], facts[:-1]])
-                before[ends[:-1]] = self.facts(k, next(blank), FACTS)[1]
+                before[ends[:-1]] = self.facts(k, next(blank), FACTS)
                 total, once, twice, often = before[:, 1:].T
         return counts, chance
 
@@ -278,14 +273,14 @@ def train_word_model(docs: DataFrame, order: int = 3) -> WordModel:
             for batch in batches:
                 held = []
                 for words, ends in tokens(*bytes_of(batch.column(0))):
-                    held.append(summed(runs_of(words, ends), np.ones((1, len(words)), np.int64))[1:])
+                    held.append(summed(runs_of(words, ends), np.ones((1, len(words)), np.uint8))[1:])
                 if held:
                     yield dealt(*summed(*(np.hstack(part) for part in zip(*held, strict=True))), nothing)
 
         return texts.mapInArrow(count, packets)
 
     def gathered(shard: pa.Table, words: int, columns: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        runs, values = [np.zeros((words, 0), np.uint32)], [np.zeros((columns, 0), np.int64)]
+        runs, values = [np.zeros((words, 0), np.uint32)], [np.zeros((columns, 0), np.uint8)]
         for n, run, value in zip(*(shard[c].to_pylist() for c in ("n", "runs", "vals")), strict=True):
             if n:
                 held = opened(run, value, words, columns, n)
@@ -296,22 +291,22 @@ def train_word_model(docs: DataFrame, order: int = 3) -> WordModel:
     def write_words(shard: pa.Table) -> pa.Table:
         s = shard["shard"][0].as_py()
         keys, _, counts = gathered(shard, 2, 1)
-        model.store(0, s, keys, counts)
-        return pa.table({"s": [s], "n": [len(keys)], "tokens": [int(counts.sum())]})
+        # Frequent words get small numbers, so that runs of them pack well.
+        rank = np.empty(len(keys), np.int64)
+        rank[np.argsort(-counts[0].astype(np.int64))] = np.arange(len(keys))
+        if len(keys) * model.shards >= MAX_WORDS:
+            raise ValueError(f"the texts hold more than {MAX_WORDS} different words")
+        model.store(0, s, keys, np.stack([rank * model.shards + s, counts[0]]))
+        return pa.table({"n": [len(keys)], "tokens": [int(counts.sum())]})
 
     written = (
         counted(lambda words, ends: halves(words))
         .groupBy("shard")
-        .applyInArrow(write_words, "s long, n long, tokens long")
-        .collect()
+        .applyInArrow(write_words, "n long, tokens long")
+        .agg(F.sum("n"), F.sum("tokens"))
+        .first()
     )
-    sizes = np.zeros(model.shards, np.int64)
-    for row in written:
-        sizes[row["s"]] = row["n"]
-    model.offsets = np.concatenate([[0], np.cumsum(sizes)])
-    model.train_tokens = sum(row["tokens"] for row in written)
-    if model.n_words >= MAX_WORDS:
-        raise ValueError(f"the texts hold {model.n_words} different words, of {MAX_WORDS} at most")
+    model.n_words, model.train_tokens = written[0] or 0, written[1] or 0
 
     def write_runs(k: int) -> Callable[[pa.Table], pa.Table]:
         def write(shard: pa.Table) -> pa.Table:
@@ -325,7 +320,7 @@ def train_word_model(docs: DataFrame, order: int = 3) -> WordModel:
             else:
                 # The run without its first word follows one more word; that without its last goes on.
                 runs, n = runs[:, n > 0], n[n > 0]
-                gives = np.zeros((FACTS, 2 * len(n)), np.int64)
+                gives = np.zeros((FACTS, 2 * len(n)), np.min_scalar_type(int(n.sum())))
                 gives[0, : len(n)] = 1
                 gives[1:, len(n) :] = n, n == 1, n == 2, n > 2
                 keys, runs, gives = summed(np.hstack([runs[:-1], runs[1:]]), gives)
