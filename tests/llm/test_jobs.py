@@ -25,3 +25,11 @@ def test_languages_hold_out_a_fifth(spark, sf0001):
     got = jobs.text_languages(spark, sf0001)
     assert got.columns == ["doc_id", "held_out", "lang_pred", "score"]
     assert all(r.held_out == (crc32(str(r.doc_id).encode()) % 5 == 0) for r in got.collect())
+
+
+def test_toxicity_holds_out_a_third(spark, sf0001):
+    got = jobs.toxic_texts(spark, sf0001)
+    assert got.columns == ["doc_id", "held_out", "score", "predicted"]
+    for r in got.collect():
+        assert r.held_out == (crc32(str(r.doc_id).encode()) % 3 == 1)
+        assert r.predicted == (r.score >= 0.7)
