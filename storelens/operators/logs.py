@@ -34,6 +34,8 @@ produces them); the ``max_body``-th body line is ``start + max_body``.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -221,15 +223,15 @@ def chained_blocks(candidates: DataFrame, max_body: int, bucket: int) -> DataFra
 
     A task holds the candidates of one ``bucket`` of lines, or one short row for each bucket of
     a file: how many lines of the next bucket are covered, for 0 to ``max_body`` covered lines at
-    its own start."""
+    its own start. Only buckets with candidates in the next one need such a row, so files of a
+    single bucket, however many, are just read in order."""
 
-    def successors(pdf: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
-        pdf = pdf.sort_values("start_line", kind="stable")
-        starts = pdf["start_line"].to_numpy()
-        return pdf, starts, np.searchsorted(starts, pdf["end_line"].to_numpy(), "right")
+    columns = candidates.columns
 
     def leads(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf, starts, after = successors(pdf)
+        pdf = pdf.sort_values("start_line", kind="stable")
+        starts = pdf["start_line"].to_numpy()
+        after = np.searchsorted(starts, pdf["end_line"].to_numpy(), "right")
         part = int(pdf["_part"].iat[0])
         last = np.append(pdf["end_line"].to_numpy(), 0)
         for i in range(len(starts) - 1, -1, -1):
@@ -243,32 +245,40 @@ def chained_blocks(candidates: DataFrame, max_body: int, bucket: int) -> DataFra
 
     def entries(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_part")
-        covered, carry, before = [], 0, None
+        covered, before = [], None
         for part, lead in zip(pdf["_part"], pdf["_leads"], strict=True):
-            covered.append(carry if before == part - 1 else 0)
-            carry, before = int(lead[covered[-1]]), part
-        return pd.DataFrame({"file": pdf["file"], "_part": pdf["_part"], "_covered": covered})
-
-    def openers(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf, starts, after = successors(pdf)
-        covered = pdf["_part"].iat[0] * bucket - 1 + pdf["_covered"].iat[0]
-        kept, i = [], int(np.searchsorted(starts, covered, "right"))
-        while i < len(starts):
-            kept.append(i)
-            i = int(after[i])
-        return pdf.iloc[kept][["file", "start_line", "end_line", "rule_lines"]]
+            covered.append(int(lead[covered[-1] if before == part - 1 else 0]))
+            before = part
+        return pd.DataFrame({"file": pdf["file"], "_part": pdf["_part"] + 1, "_covered": covered})
+
+    def openers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        here, end = None, 0
+        for pdf in batches:
+            kept = []
+            rows = zip(*(pdf[c] for c in ("file", "_part", "start_line", "end_line", "_covered")), strict=True)
+            for i, (file, part, start, stop, covered) in enumerate(rows):
+                if here != (file, part):
+                    here, end = (file, part), part * bucket - 1 + covered
+                if start > end:
+                    kept.append(i)
+                    end = stop
+            yield pdf.iloc[kept][columns]
 
     parts = candidates.withColumn("_part", F.floor(F.col("start_line") / F.lit(bucket)))
+    followed = parts.select("file", (F.col("_part") - 1).alias("_part")).distinct()
     entered = (
-        parts.groupBy("file", "_part")
+        parts.join(followed, ["file", "_part"], "left_semi")
+        .groupBy("file", "_part")
         .applyInPandas(leads, "file string, _part bigint, _leads array<bigint>")
         .groupBy("file")
         .applyInPandas(entries, "file string, _part bigint, _covered bigint")
     )
     return (
-        parts.join(entered, ["file", "_part"])
-        .groupBy("file", "_part")
-        .applyInPandas(openers, candidates.schema)
+        parts.join(entered, ["file", "_part"], "left")
+        .fillna(0, ["_covered"])
+        .repartition("file", "_part")
+        .sortWithinPartitions("file", "_part", "start_line")
+        .mapInPandas(openers, candidates.schema)
     )
 
 
@@ -340,6 +350,12 @@ def log_search(lines: DataFrame, needle: str, **block_options) -> DataFrame:
     """Hits and body lines: ``file, line_no, kind ('hit' | 'body'), line``. Blocks do not overlap,
     so a line lies in at most one."""
     blocks, candidates = _exception_blocks(lines, needle, clip_to_file=False, **block_options)
+    return found_in_blocks(lines, blocks, candidates, needle)
+
+
+def found_in_blocks(lines: DataFrame, blocks: DataFrame, candidates: int, needle: str) -> DataFrame:
+    """Hits and body lines, given the ``blocks`` (``file, start_line, end_line``), of which there are
+    at most ``candidates``."""
     index = block_index(blocks, candidates)
     if candidates > MAX_BROADCAST_BLOCKS:
         lines = _near_blocks(lines, index, needle)

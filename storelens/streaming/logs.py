@@ -24,6 +24,9 @@ FOUND_SCHEMA = "file STRING, line_no BIGINT, kind STRING, line STRING"
 STATE_SCHEMA = "open_until BIGINT, rules BIGINT, last_line BIGINT"
 HITS_SCHEMA = "file STRING, hits BIGINT"
 
+# Text that one batch of newly landed files holds at most, unless a single file is larger.
+BATCH_BYTES = 512 << 20
+
 
 def _search_step(needle: str, max_body: int, rules_to_close: int, rule_width: int):
     """The per-file state machine, applied to the lines of one file in one micro-batch.
@@ -129,16 +132,23 @@ def start_incremental_log_search(
     checkpoint_dir: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int = BATCH_BYTES,
     **block_options,
 ) -> StreamingQuery:
     """Start searching log files as they land in ``landing_dir`` (any depth).
 
     The file source hands each new file to exactly one micro-batch, whole, and records it in
     the checkpoint. Each batch numbers its files' lines, runs the batch search on them and
-    writes the hit counts per file to ``out_dir/hit_counts``."""
+    writes the hit counts per file to ``out_dir/hit_counts``.
+
+    A batch takes new files up to ``max_bytes_per_trigger``, at least one. Every batch costs some
+    seconds whatever it holds, so many small files should share one; ``max_files_per_trigger``
+    counts files instead."""
     reader = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     raw = reader.text(landing_dir).select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),

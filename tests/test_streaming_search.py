@@ -11,7 +11,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from storelens.sources.tables import SCHEMAS
-from storelens.streaming.logs import found_lines, hits_by_file, start_log_search
+from storelens.streaming.logs import (
+    found_lines,
+    hits_by_file,
+    start_incremental_log_search,
+    start_log_search,
+)
 from tests.test_log_search import NEEDLE, model, random_files
 
 
@@ -73,3 +78,21 @@ def test_streaming_search_matches_model_across_batches_and_restart(spark):
         if kind == "hit":
             hits[f] = hits.get(f, 0) + 1
     assert {r.file: r.hits for r in hits_by_file(spark, out).collect()} == hits
+
+
+def test_new_files_are_taken_up_to_a_number_of_bytes(spark, scratch_dir):
+    landing = tempfile.mkdtemp(prefix="land-")
+    for k in range(12):  # made-up log files of 100 bytes
+        with open(os.path.join(landing, f"{k:02d}.log"), "w", encoding="utf-8") as f:
+            f.write("payment".ljust(99) + "\n")
+
+    query = start_incremental_log_search(
+        spark, landing, "payment", f"{scratch_dir}/out", f"{scratch_dir}/checkpoint", max_bytes_per_trigger=600
+    )
+    query.awaitTermination()
+    query.stop()
+
+    assert {r.file: r.hits for r in hits_by_file(spark, f"{scratch_dir}/out").collect()} == {
+        f"/{k:02d}.log": 1 for k in range(12)
+    }
+    assert sorted(n for n in os.listdir(f"{scratch_dir}/checkpoint/commits") if n.isdigit()) == ["0", "1"]
