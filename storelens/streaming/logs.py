@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from storelens.functions.logs import record_level, record_timestamp, stamp_to_ms
-from storelens.operators.logs import log_hits_by_file
+from storelens.functions.logs import is_rule_line, record_level, record_timestamp, stamp_to_ms
+from storelens.operators.logs import candidate_flag, found_in_blocks, log_hits_by_file
 from storelens.sources.text import number_lines, relative_path
 from storelens.streaming.batches import (
     computed_once,
@@ -23,66 +24,44 @@ from storelens.streaming.batches import (
 FOUND_SCHEMA = "file STRING, line_no BIGINT, kind STRING, line STRING"
 STATE_SCHEMA = "open_until BIGINT, rules BIGINT, last_line BIGINT"
 HITS_SCHEMA = "file STRING, hits BIGINT"
+# What a line is to the blocks; it may be both.
+CANDIDATE, RULE = 1, 2
 
 # Text that one batch of newly landed files holds at most, unless a single file is larger.
 BATCH_BYTES = 512 << 20
 
 
-def _search_step(needle: str, max_body: int, rules_to_close: int, rule_width: int):
-    """The per-file state machine, applied to the lines of one file in one micro-batch.
+def _block_step(max_body: int, rules_to_close: int):
+    """Finds the blocks that reach into the lines of one file in one micro-batch.
 
-    State: the last body line of the open block (``open_until``, -1 when none) and the rule
-    lines seen in it. Only needle and rule lines are visited one by one; body lines are then
-    selected as ranges.
+    State: the last body line of the open block (``open_until``, -1 when none), the rule lines seen
+    in it, and the last line seen. Of the lines only numbers and marks come here, a chunk at a time,
+    and only those of candidates and rule lines are kept.
     """
-    import re
-
-    import numpy as np
-
-    rule = "*" * rule_width
-    exception = re.compile(r"error.*exception", re.I | re.S | re.A)
 
     def step(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         open_until, rules, last_line = state.get if state.exists else (-1, 0, 0)
-        pdf = pd.concat(list(chunks), ignore_index=True).sort_values("line_no", kind="stable")
-        nos = pdf["line_no"].to_numpy()
-        text = pdf["line"]
-        has_needle = text.str.contains(needle, regex=False).to_numpy()
-        is_rule = text.str.contains(rule, regex=False).to_numpy()
-        hit = np.zeros(len(pdf), dtype=bool)
-        spans = []  # (first body line, last body line) of blocks seen in this batch
-        current = None if open_until < 0 else [int(nos[0]) if len(nos) else 0, open_until]
-        for i in np.flatnonzero(has_needle | is_rule):
-            ln = int(nos[i])
-            if ln <= open_until:
-                if is_rule[i]:
+        # A block left open goes on after the last line seen.
+        blocks = [] if open_until < 0 else [[last_line, open_until]]
+        marked = []
+        for pdf in chunks:
+            last_line = max(last_line, int(pdf["line_no"].max()))
+            marked.append(pdf.loc[pdf["mark"] > 0, ["line_no", "mark"]].to_numpy(np.int64))
+        marked = np.concatenate(marked)
+        for line_no, mark in marked[np.argsort(marked[:, 0], kind="stable")].tolist():
+            if line_no <= open_until:
+                if mark & RULE:
                     rules += 1
                     if rules == rules_to_close:
-                        open_until = ln
-                        current[1] = ln
-                continue
-            if has_needle[i]:
-                hit[i] = True
-                if exception.search(text.iat[i]):
-                    if current is not None:
-                        spans.append(tuple(current))
-                    open_until, rules = ln + max_body, 0
-                    current = [ln + 1, open_until]
-        if current is not None:
-            spans.append(tuple(current))
-        body = np.zeros(len(pdf), dtype=bool)
-        for lo, hi in spans:
-            body[np.searchsorted(nos, lo, "left"):np.searchsorted(nos, hi, "right")] = True
-        if len(nos):
-            last_line = int(nos[-1])
+                        open_until = blocks[-1][1] = line_no
+            elif mark & CANDIDATE:
+                open_until, rules = line_no + max_body, 0
+                blocks.append([line_no, open_until])
         if open_until < last_line:
             open_until, rules = -1, 0
         state.update((open_until, rules, last_line))
-        kind = np.where(body, "body", np.where(hit, "hit", None))
-        keep = pd.notna(kind)
-        out = pdf.loc[keep, ["file", "line_no", "line"]].copy()
-        out.insert(2, "kind", kind[keep])
-        yield out
+        start, end = np.array(blocks, np.int64).reshape(-1, 2).T
+        yield pd.DataFrame({"file": [key[0]] * len(blocks), "line_no": start, "end_line": end})
 
     return step
 
@@ -100,23 +79,44 @@ def start_log_search(
     """Start searching a stream of ``(file, line_no, line)`` rows, each file's lines arriving
     in order. Per-file block state lives in the checkpointed state store, so a block open at
     the end of a batch continues in the next, also across restarts. Hit and body lines go to
-    ``out_dir/found``; each batch's hit counts per file to ``out_dir/hit_counts``."""
-    step = _search_step(needle, max_body, rules_to_close, rule_width)
-    found = lines.groupBy("file").applyInPandasWithState(
-        step, FOUND_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    ``out_dir/found``; each batch's hit counts per file to ``out_dir/hit_counts``.
+
+    The state needs a file's lines in one task, but not their text. The text stays where it was
+    read and is joined to the blocks, as in the batch search."""
+    mark = F.when(candidate_flag(needle), CANDIDATE).otherwise(0) + F.when(
+        is_rule_line("line", rule_width), RULE
+    ).otherwise(0)
+    blocks = (
+        lines.select("file", "line_no", mark.alias("mark"))
+        .groupBy("file")
+        .applyInPandasWithState(
+            _block_step(max_body, rules_to_close),
+            "file STRING, line_no BIGINT, end_line BIGINT",
+            STATE_SCHEMA,
+            "append",
+            GroupStateTimeout.NoTimeout,
+        )
     )
+    text = lines.select("file", "line_no", "line")
     out = out_dir.rstrip("/")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        with computed_once(batch) as lines:
-            write_batch(lines, f"{out}/found", batch_id)
-            hits = lines.filter(F.col("kind") == "hit").groupBy("file").agg(
-                F.count(F.lit(1)).alias("hits")
+        with computed_once(batch) as rows:
+            blocks = rows.filter("end_line IS NOT NULL").select(
+                "file", F.col("line_no").alias("start_line"), "end_line"
             )
-            write_batch(hits, f"{out}/hit_counts", batch_id)
+            text = rows.filter("end_line IS NULL").drop("end_line")
+            found = found_in_blocks(text, blocks, blocks.count(), needle)
+            write_batch(found, f"{out}/found", batch_id)
+        written = rows.sparkSession.read.schema(FOUND_SCHEMA).parquet(f"{out}/found/batch={batch_id}")
+        hits = written.filter(F.col("kind") == "hit").groupBy("file").agg(
+            F.count(F.lit(1)).alias("hits")
+        )
+        write_batch(hits, f"{out}/hit_counts", batch_id)
 
     return (
-        found.writeStream.outputMode("append")
+        text.unionByName(blocks, allowMissingColumns=True)
+        .writeStream.outputMode("append")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**trigger_options(trigger))

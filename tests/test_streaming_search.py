@@ -6,12 +6,15 @@ from __future__ import annotations
 import os
 import tempfile
 import time
+import weakref
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from storelens.sources.tables import SCHEMAS
 from storelens.streaming.logs import (
+    _block_step,
     found_lines,
     hits_by_file,
     start_incremental_log_search,
@@ -96,3 +99,29 @@ def test_new_files_are_taken_up_to_a_number_of_bytes(spark, scratch_dir):
         f"/{k:02d}.log": 1 for k in range(12)
     }
     assert sorted(n for n in os.listdir(f"{scratch_dir}/checkpoint/commits") if n.isdigit()) == ["0", "1"]
+
+
+def test_lines_of_one_file_are_taken_a_chunk_at_a_time():
+    class State:
+        exists = False
+
+        def update(self, value):
+            self.value = value
+
+    taken = []
+
+    def chunks():
+        for k in range(50):
+            assert sum(ref() is not None for ref in taken) <= 1
+            # Every hundredth line is a candidate, and nothing closes its block early.
+            numbers = range(k * 100 + 1, k * 100 + 101)
+            pdf = pd.DataFrame({"file": "/a", "line_no": numbers, "mark": [1] + [0] * 99})
+            taken.append(weakref.ref(pdf))
+            yield pdf
+            del pdf
+
+    state = State()
+    [blocks] = _block_step(max_body=150, rules_to_close=4)(("/a",), chunks(), state)
+    assert blocks["line_no"].tolist() == list(range(1, 5000, 200))
+    assert (blocks["end_line"] - blocks["line_no"] == 150).all()
+    assert state.value == (-1, 0, 5000)
