@@ -57,7 +57,7 @@ def mapped(path: str) -> dict[str, np.ndarray]:
     if not os.path.exists(path):
         return {}
     held = np.load(path, mmap_mode="r")
-    return {name: held[name][0] for name in held.dtype.names}
+    return {name: np.asarray(held[name][0]) for name in held.dtype.names}
 
 
 def narrow(values: np.ndarray) -> np.ndarray:
@@ -65,11 +65,41 @@ def narrow(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(int(values.max(initial=0))))
 
 
+def picked(rows: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """``rows[:, order]``, a row at a time, which takes a fraction of the time."""
+    out = np.empty((len(rows), len(order)), rows.dtype)
+    for row, to in zip(rows, out, strict=True):
+        to[:] = row[order]
+    return out
+
+
+def sorting(keys: np.ndarray) -> np.ndarray:
+    """The order that sorts 64-bit hashes. Their places take the lowest bits while they are sorted,
+    which is faster than ``argsort``; the few hashes that differ only there are put right after."""
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    places = keys & ~low
+    places |= np.arange(len(keys), dtype=np.uint64)
+    places.sort()
+    places &= low
+    order = places.view(np.int64)
+    found = keys[order]
+    return order[np.argsort(found, kind="stable")] if (found[1:] < found[:-1]).any() else order
+
+
+def alike(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts ``keys``, and where in it each distinct key begins."""
+    order = sorting(keys)
+    keys = keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    return order, np.flatnonzero(new)
+
+
 def packed(values: np.ndarray) -> bytes:
     """The width of a number, then bytes of equal weight side by side, compressed."""
     small = np.ascontiguousarray(narrow(values))
-    planes = small.view(np.uint8).reshape(-1, small.itemsize).T.tobytes()
-    return bytes([small.itemsize]) + pa.compress(planes, codec="zstd", asbytes=True)
+    planes = np.ascontiguousarray(small.view(np.uint8).reshape(-1, small.itemsize).T)
+    return bytes([small.itemsize]) + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
 def unpacked(data: bytes, rows: int, columns: int) -> np.ndarray:
@@ -83,9 +113,9 @@ def packet(runs: np.ndarray, values: np.ndarray) -> tuple[bytes, bytes]:
     the size that they have in the order of their hashes."""
     runs = runs.astype(np.uint64)
     order = np.argsort(runs[-1] << np.uint64(32) | runs[max(len(runs) - 2, 0)])
-    runs = runs[:, order]
+    runs = picked(runs, order)
     runs[-1, 1:] = np.diff(runs[-1])
-    return packed(runs), packed(values[:, order])
+    return packed(runs), packed(picked(values, order))
 
 
 def opened(runs: bytes, values: bytes, words: int, columns: int, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -105,15 +135,14 @@ def run_hashes(runs: np.ndarray) -> Iterator[np.ndarray]:
 
 def summed(runs: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sorted hashes of the distinct runs, the runs, and the sums of their values."""
-    *_, keys = run_hashes(runs)
-    order = np.argsort(keys)
-    keys = keys[order]
-    new = np.ones(len(keys), bool)
-    new[1:] = keys[1:] != keys[:-1]
-    first = np.flatnonzero(new)
+    for keys in run_hashes(runs):
+        pass
+    order, first = alike(keys)
     if len(first):
-        values = np.add.reduceat(values[:, order], first, axis=1, dtype=np.int64)
-    return keys[first], runs[:, order[first]], values
+        # Sums are made as wide numbers, but held as narrow ones: nearly all of them are small.
+        values = np.stack([narrow(np.add.reduceat(row[order], first, dtype=np.int64)) for row in values])
+    first = order[first]
+    return keys[first], picked(runs, first), values
 
 
 def halves(words: np.ndarray) -> np.ndarray:
@@ -164,14 +193,18 @@ class WordModel:
         if not len(keys):
             return
         bucket, rest = self.split(order, keys)
-        sort = np.lexsort((rest, bucket))
-        *_, sums = run_hashes(facts[:, sort])
-        _, first, code = np.unique(sums, return_index=True, return_inverse=True)
+        # The hashes are in order, and so are their buckets (15 bits); the stored halves are not.
+        sort = sorting(bucket.astype(np.uint64) << np.uint64(49) | rest.astype(np.uint64) << np.uint64(17)) if order else slice(None)
+        for sums in run_hashes(facts):
+            pass
+        by_facts, first = alike(sums)
+        code = np.empty(len(keys), np.min_scalar_type(len(first) - 1))
+        code[by_facts] = np.repeat(np.arange(len(first), dtype=code.dtype), np.diff(first, append=len(keys)))
         arrays = {
-            "kinds": narrow(facts[:, sort[first]].T),
+            "kinds": narrow(facts[:, by_facts[first]].T),
             "rest": rest[sort],
-            "starts": np.searchsorted(bucket[sort], np.arange(BUCKETS + 1)).astype(np.uint32),
-            "code": narrow(code),
+            "starts": np.searchsorted(bucket, np.arange(BUCKETS + 1)).astype(np.uint32),
+            "code": code[sort],
         }
         table = np.empty(1, [(name, array.dtype, array.shape) for name, array in arrays.items()])
         for name, array in arrays.items():
@@ -268,12 +301,13 @@ def train_word_model(docs: DataFrame, order: int = 3) -> WordModel:
             ["shard", "n", "runs", "vals", "seen"],
         )
 
-    def counted(runs_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    def once(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return runs, np.ones((1, runs.shape[1]), np.uint8)
+
+    def counted(runs_of: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                held = []
-                for words, ends in tokens(*bytes_of(batch.column(0))):
-                    held.append(summed(runs_of(words, ends), np.ones((1, len(words)), np.uint8))[1:])
+                held = [runs_of(words, ends) for words, ends in tokens(*bytes_of(batch.column(0)))]
                 if held:
                     yield dealt(*summed(*(np.hstack(part) for part in zip(*held, strict=True))), nothing)
 
@@ -300,7 +334,7 @@ def train_word_model(docs: DataFrame, order: int = 3) -> WordModel:
         return pa.table({"n": [len(keys)], "tokens": [int(counts.sum())]})
 
     written = (
-        counted(lambda words, ends: halves(words))
+        counted(lambda words, ends: summed(*once(halves(words)))[1:])  # most words come again soon, most runs don't
         .groupBy("shard")
         .applyInArrow(write_words, "n long, tokens long")
         .agg(F.sum("n"), F.sum("tokens"))
@@ -319,8 +353,8 @@ def train_word_model(docs: DataFrame, order: int = 3) -> WordModel:
                 keys, runs, gives = keys[:0], runs[:, :0], values[:, :0]
             else:
                 # The run without its first word follows one more word; that without its last goes on.
-                runs, n = runs[:, n > 0], n[n > 0]
-                gives = np.zeros((FACTS, 2 * len(n)), np.min_scalar_type(int(n.sum())))
+                runs, n = picked(runs, np.flatnonzero(n)), n[n > 0]
+                gives = np.zeros((FACTS, 2 * len(n)), np.min_scalar_type(int(n.max(initial=1))))
                 gives[0, : len(n)] = 1
                 gives[1:, len(n) :] = n, n == 1, n == 2, n > 2
                 keys, runs, gives = summed(np.hstack([runs[:-1], runs[1:]]), gives)
@@ -328,7 +362,7 @@ def train_word_model(docs: DataFrame, order: int = 3) -> WordModel:
 
         return write
 
-    rows = counted(lambda words, ends: model.runs(model.words(words)[0], ends))
+    rows = counted(lambda words, ends: once(model.runs(model.words(words)[0], ends)))
     for k in range(order, 0, -1):
         rows = rows.groupBy("shard").applyInArrow(write_runs(k), packets)
     model.seen = np.sum([nothing, *(row["seen"] for row in rows.select("seen").collect())], axis=0).reshape(order, 6)

@@ -1,6 +1,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -77,3 +78,24 @@ def test_empty_tables_and_long_texts(spark):
     [row] = score_texts(documents(spark, [(None, "word " * 100_000)]), model).collect()
     assert row.n_tokens == 100_001 and row.n_known == 0 and row.score == row.base_score == 0
     assert score_texts(documents(spark, []), model).count() == 0
+
+
+def test_adding_up_and_storing_runs_takes_little_memory(tmp_path):
+    n = 400_000
+    runs = np.random.default_rng(5).integers(0, n, (2, n), np.uint32)
+    values = np.ones((perplexity.FACTS, n), np.uint8)
+    tracemalloc.start()
+    try:
+        keys, _, sums = perplexity.summed(runs, values)
+        perplexity.WordModel(str(tmp_path), order=3, shards=1).store(2, 0, keys, sums)
+        assert tracemalloc.get_traced_memory()[1] < 100 * n
+    finally:
+        tracemalloc.stop()
+    assert sums.sum() == values.size
+
+
+def test_hashes_that_differ_only_in_their_lowest_bits_are_sorted():
+    rng = np.random.default_rng(3)
+    keys = rng.integers(0, 40, 5_000, np.uint64) << np.uint64(40) | rng.integers(0, 9, 5_000, np.uint64)
+    for held in (keys, keys[:1], keys[:0]):
+        assert (held[perplexity.sorting(held)] == np.sort(held)).all()
