@@ -3,8 +3,8 @@
 Equal strings are brought together first. Every string of the wanted length has an anchor, the
 smallest hash of the shorter strings inside it, so equal strings have equal anchors. Consecutive
 strings with one anchor form a piece of text. Pieces whose anchor occurs once are done. The others
-are dealt to shards by anchor, copies of a piece counting once, and each shard sorts the suffixes
-of its pieces: ranks by the first eight bytes, then by twice as many with each refinement, and only
+are dealt to shards by anchor, copies within one batch of texts counting once, and each shard sorts
+the suffixes of its different pieces: ranks by the first eight bytes, then by twice as many with each refinement, and only
 for suffixes that still share a rank. The last refinement ends at the wanted length, so suffixes of
 equal rank are equal strings and the earliest of them stays.
 
@@ -20,12 +20,12 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.llm.buffers import bytes_of, utf8
 from storelens.llm.shingles import mix, slices
-from storelens.llm.tables import sent_if_small, stored
+from storelens.llm.tables import distilled, sent_if_small, stored
 
 LENGTH = 100
 ANCHOR_BYTES = 32
@@ -86,8 +86,9 @@ def pieces(offsets: np.ndarray, data: np.ndarray, length: int) -> Iterator[tuple
 def occurring_twice(values: np.ndarray) -> np.ndarray:
     """Where ``values`` holds a value that it holds more than once, in ascending order."""
     order = np.argsort(values)
-    same = values[order[1:]] == values[order[:-1]]
-    return np.sort(order[np.concatenate([same, [False]]) | np.concatenate([[False], same])])
+    same = np.zeros(len(values) + 1, bool)  # as the one before
+    same[1 : len(values)] = values[order[1:]] == values[order[:-1]]
+    return np.sort(order[same[:-1] | same[1:]])
 
 
 def equal_strings(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -129,6 +130,18 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def first_and_later(found: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """The rows of ``found`` (``id``, ``row``, ``start``, ``piece``, ...) that hold a piece first, in the
+    order of the corpus, and those that hold it again elsewhere."""
+    found = found.sort_by([(c, "ascending") for c in ("id", "row", "start")])
+    which = found["piece"].combine_chunks().dictionary_encode().indices.to_numpy()
+    first = np.unique(which, return_index=True)[1]
+    rows, starts = (found[c].to_numpy() for c in ("row", "start"))
+    # A document that the corpus holds twice is no copy of itself.
+    later = (rows != rows[first][which]) | (starts != starts[first][which])
+    return found.take(pa.array(first)), found.filter(pa.array(later))
+
+
 def repeated_strings(firsts: DataFrame, length: int) -> DataFrame:
     """(``row``, ``start``, ``end``): the strings in pieces (``id``, ``row``, ``start``, ``piece``)
     that an earlier one equals. Strings meet by their hash, so no task holds all pieces of an anchor."""
@@ -161,12 +174,24 @@ def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.concatenate([p[0], p[3]]) for p in pieces(*bytes_of(batch.column(1)), length)]
-            ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-            flat = np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["row", "anchors"])
+            anchors = np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64)
+            rows = np.repeat(batch.column(0).to_numpy(), np.array([len(f) for f in found], np.int64))
+            known = np.zeros(len(anchors), bool)
+            known[occurring_twice(anchors)] = True
+            # One row without a text tells other batches of an anchor that this one repeats.
+            told = np.unique(anchors[known])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.concatenate([anchors, told])),
+                    pa.array(np.concatenate([rows, told]), mask=np.arange(len(rows) + len(told)) >= len(rows)),
+                    pa.array(np.concatenate([known, np.zeros(len(told), bool)])),
+                ],
+                ["anchor", "row", "known"],
+            )
 
     def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = [(c, pa.int64()) for c in ("anchor", "id", "row", "start", "end")]
+        schema = pa.schema([*kinds, ("piece", pa.binary())])
         for batch in batches:
             offsets, data = bytes_of(batch.column(1))
             rows: list[tuple] = []
@@ -174,18 +199,17 @@ def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
                 wanted = np.asarray(batch.column(2)[i].values).view(np.uint64)
                 row, who = (batch.column(c)[i].as_py() for c in (0, 3))
                 for k in np.flatnonzero(np.isin(anchors, wanted)):
-                    at = offsets[i] + starts[k]
-                    text = data[at : at + strings[k] + length - 1].tobytes()
-                    rows.append((int(anchors[k].view(np.int64)), who, row, int(starts[k]), text))
-            columns = zip(*rows, strict=True) if rows else [[]] * 5
-            kinds = (*[pa.int64()] * 4, pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, kinds, strict=True)],
-                ["anchor", "id", "row", "start", "piece"],
-            )
+                    start, end = int(starts[k]), int(starts[k] + strings[k])
+                    text = data[offsets[i] + start : offsets[i] + end + length - 1].tobytes()
+                    rows.append((int(anchors[k].view(np.int64)), who, row, start, end, text))
+            columns = zip(*rows, strict=True) if rows else [[]] * len(schema)
+            cut = pa.table([pa.array(c, t) for c, t in zip(columns, schema.types, strict=True)], schema)
+            first, later = first_and_later(cut)
+            yield from first.to_batches()
+            yield from later.set_column(5, schema.field(5), pa.nulls(len(later), pa.binary())).to_batches()
 
     def sort_suffixes(shard: pa.Table) -> pa.Table:
-        shard = shard.combine_chunks().sort_by([(c, "ascending") for c in ("id", "row", "start")])
+        shard, copies = first_and_later(shard)
         ids, rows, first = (shard[c].to_numpy() for c in ("id", "row", "start"))
         text = np.cumsum(np.concatenate([[0], (ids[1:] != ids[:-1]) | (rows[1:] != rows[:-1])]))
         offsets, data = bytes_of(shard["piece"].combine_chunks())
@@ -205,47 +229,40 @@ def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
         closes = later & ~np.concatenate([later[1:] & (within[1:] > 0), [False]])
         begin, end = np.flatnonzero(opens), np.flatnonzero(closes)
         base = first[owner[begin]]
-        return pa.table({"row": rows[owner[begin]], "start": base + within[begin], "end": base + within[end] + 1})
-
-    anchors = stored(
-        texts.select("row", "text").mapInArrow(find_anchors, "row long, anchors array<long>"), "anchors"
+        inside = {"row": rows[owner[begin]], "start": base + within[begin], "end": base + within[end] + 1}
+        return pa.concat_tables([pa.table(inside), copies.select(list(inside))])
+
+    anchors = texts.select("row", "text").mapInArrow(find_anchors, "anchor long, row long, known boolean")
+    # Known ones need not meet, so an anchor that all texts hold fills no task.
+    meeting = Window.partitionBy("anchor", F.when(F.col("known"), F.col("row")))
+    wanted = (
+        anchors.withColumn("times", F.count(F.lit(1)).over(meeting))
+        .filter("row is not null and (known or times > 1)")
+        .groupBy("row")
+        .agg(F.collect_set("anchor").alias("wanted"))
     )
-    each = anchors.select("row", F.explode("anchors").alias("anchor"))
-    shared = each.groupBy("anchor").count().filter("count > 1").select("anchor")
-    wanted = each.join(shared, "anchor").groupBy("row").agg(F.collect_set("anchor").alias("wanted"))
     cut = stored(
         texts.join(wanted, "row")
         .select("row", "text", "wanted", "id")
-        .mapInArrow(cut_pieces, "anchor long, id long, row long, start long, piece binary"),
+        .mapInArrow(cut_pieces, "anchor long, id long, row long, start long, end long, piece binary"),
         "pieces",
     )
-    code = F.xxhash64("piece")
-    firsts = stored(
-        cut.groupBy("anchor", code.alias("code")).agg(F.min(F.struct("id", "row", "start", "piece")).alias("first")),
-        "first-pieces",
-    )
-    sizes = firsts.groupBy("anchor").agg(F.sum(F.length("first.piece")).alias("size"))
+    copies = cut.filter("piece is null").select("row", "start", "end")
+    firsts = cut.filter("piece is not null")
+    sizes = firsts.groupBy("anchor").agg(F.sum(F.length("piece")).alias("size"))
     size, largest = (n or 0 for n in sizes.agg(F.sum("size"), F.max("size")).first())
     sorted_, dealt = firsts, None
     if largest > SHARD_BYTES:
         common = stored(sizes.filter(F.col("size") > SHARD_BYTES).select("anchor"), "common-anchors")
         common = sent_if_small(common, common.count())
         sorted_ = firsts.join(common, "anchor", "left_anti")
-        dealt = repeated_strings(firsts.join(common, "anchor", "left_semi").select("first.*"), length)
+        dealt = repeated_strings(firsts.join(common, "anchor", "left_semi"), length)
     inside = (
-        sorted_.select(F.pmod(F.xxhash64("anchor"), F.lit(size // SHARD_BYTES + 1)).alias("shard"), "first.*")
+        sorted_.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(size // SHARD_BYTES + 1)))
+        .drop("anchor")
         .groupBy("shard")
         .applyInArrow(sort_suffixes, "row long, start long, end long")
     )
-    copies = (
-        cut.select("anchor", code.alias("code"), "id", "row", "start", (F.length("piece") - length + 1).alias("strings"))
-        .join(
-            firsts.select("anchor", "code", F.struct("first.id", "first.row", "first.start").alias("first")),
-            ["anchor", "code"],
-        )
-        .filter(F.struct("id", "row", "start") > F.col("first"))
-        .select("row", "start", (F.col("start") + F.col("strings")).alias("end"))
-    )
     found = inside.unionByName(copies)
     return found if dealt is None else found.unionByName(dealt)
 
@@ -288,7 +305,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         "copied",
     )
     once = texts.join(sent_if_small(copied.select("row"), copied.count()), "row", "left_anti")
-    found = repeated_runs(once, length).unionByName(copied)
+    found = distilled(lambda: repeated_runs(once, length).unionByName(copied), "repeated-runs")
     spans = found.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

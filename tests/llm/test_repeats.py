@@ -1,8 +1,12 @@
 import hashlib
 import random
+from pathlib import Path
+
+import pyarrow as pa
 
 from storelens.llm import repeats
-from storelens.llm.repeats import repeat_digest, without_repeats
+from storelens.llm.repeats import first_and_later, repeat_digest, without_repeats
+from storelens.workspace import shared_dir
 from tests.llm.rows import documents, table
 
 
@@ -86,3 +90,23 @@ def test_texts_that_share_an_id_are_searched_one_by_one(spark):
         (0, 120, 0), (0, 300, 0), (0, 400, 0), (1, 400, 400), (5, 200, 200), (5, 400, 0), (5, 420, 420), (6, 130, 130),
     ]
     assert {bytes(r.kept).decode() for r in rows if r.n_bytes in (420, 130)} == {short + other, texts[-1][1]}
+
+
+def test_no_pieces_of_the_texts_stay_on_disk(spark):
+    rng = random.Random(9)
+    text = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    shared = [text(4000) for _ in range(100)]
+    texts = [(i, text(49) + "AB"[i // 100] + shared[i % 100]) for i in range(200)]
+    folder = Path(shared_dir(spark).removeprefix("file:"))
+    size = lambda: sum(f.stat().st_size for f in folder.rglob("*.parquet"))
+    before = size()
+    rows = without_repeats(documents(spark, texts)).collect()
+    assert sum(len(r.kept) for r in rows) == 200 * 50 + 100 * 4000
+    assert size() - before < 200 * 4050 / 4
+
+
+def test_a_text_given_twice_is_no_copy_of_itself():
+    rows = {"id": [2, 1, 1, 1], "row": [2, 1, 1, 1], "start": [0, 5, 5, 9], "piece": [b"a", b"a", b"a", b"b"]}
+    first, later = first_and_later(pa.table(rows))
+    assert first.to_pydict() == {"id": [1, 1], "row": [1, 1], "start": [5, 9], "piece": [b"a", b"b"]}
+    assert later["row"].to_pylist() == [2]
